@@ -129,14 +129,16 @@ class Warehouse:
         return {r[0] for r in self.ledger().select(SYS_LOAD_ID).distinct().collect()}
 
     # ---- writes --------------------------------------------------------------------------
-    def write(self, table: str, df: DataFrame) -> None:
+    def write(self, table: str, df: DataFrame, partition_by: tuple = ()) -> None:
         """Write `df` (which carries `_sys_load_id`) into the partitions of its loads.
 
         Only the partitions of the loads present in `df` are replaced, so a retried load
-        never doubles its rows and other loads are untouched.
+        never doubles its rows and other loads are untouched. `partition_by` adds leading
+        partition columns, such as a routed table name, so many logical tables share one
+        physical table and one parallel write.
         """
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SYS_LOAD_ID).parquet(self.path(table)))
+         .partitionBy(*partition_by, SYS_LOAD_ID).parquet(self.path(table)))
 
     # ---- current views -------------------------------------------------------------------
     def _with_seq(self, df: DataFrame) -> DataFrame:
@@ -154,6 +156,21 @@ class Warehouse:
         latest = led.agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID))
         return self.raw(table, schema).join(F.broadcast(latest), SYS_LOAD_ID, "left_semi")
 
+    def replaced_by(self, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
+        """Replace disposition per value of the partition column `part` (a routed table).
+
+        For each value, the rows of the latest completed load that wrote rows for it, unless
+        a later load emptied it explicitly (its ledger row lists `<part value>` in `replaces`).
+        """
+        raw = self.raw(table, schema)
+        seq = self.completed().select(SYS_LOAD_ID, "load_seq", "replaces")
+        seq_b = checked_broadcast(seq, BROADCAST_LEDGER_MAX_ROWS)
+        written = raw.select(part, SYS_LOAD_ID).distinct().join(seq_b.drop("replaces"), SYS_LOAD_ID)
+        emptied = seq.select(F.explode("replaces").alias(part), SYS_LOAD_ID, "load_seq")
+        latest = (written.unionByName(emptied).groupBy(part)
+                  .agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID)))
+        return raw.join(latest, [part, SYS_LOAD_ID], "left_semi")
+
     def merged(self, table: str, key: list, order: list | None = None,
                schema: T.StructType | None = None) -> DataFrame:
         """One row per key: greatest `order` first (if given), then the latest load."""
