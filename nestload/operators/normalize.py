@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,12 +166,9 @@ def stamp(df: DataFrame, values: dict) -> DataFrame:
 def latest_per_key(df: DataFrame, key: list, order: list) -> DataFrame:
     """Keep one row per key: the greatest `order` (a list of columns, compared in turn).
 
-    Written as a grouped `max_by` over a struct of the row, so Spark pre-aggregates on the
-    map side: repeated versions of one key, even a hot key holding a large share of all
-    rows, collapse within each task before the shuffle instead of sorting all of them in one.
+    Planned as `row_number() = 1`, which Spark turns into a partial `WindowGroupLimit` on
+    the map side and a final one after the shuffle: repeated versions of one key, even a hot
+    key holding a large share of all rows, are cut to one row per task before they move.
     """
-    value_cols = [c for c in df.columns if c not in key]
-    order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    picked = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in value_cols]), order_struct).alias("_row"))
-    return picked.select(*[F.col(f"`{k}`") for k in key], *[F.col("_row").getField(c).alias(c) for c in value_cols]).select(
-        *df.columns)
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in key]).orderBy(*[o.desc_nulls_last() for o in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -246,16 +246,18 @@ def issues_renested(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.size("label_names").cast("bigint").alias("n_labels"))
 
 
-def lineage_report(roots: DataFrame, children: dict) -> DataFrame:
+def lineage_report(roots: DataFrame, children: dict, root_name: str = ROOT) -> DataFrame:
     """Row-id, parent-link and root-link checks of a root table and its child tables."""
-    root_name = "issues"
-    reports = []
-    dup = roots.groupBy(SYS_ID).count().filter("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("d"))
-    reports.append(roots.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(SYS_ID).isNull()).alias("n_null_ids"))
-                   .crossJoin(dup).select(F.lit(root_name).alias("table_name"), "n_rows", "n_null_ids",
-                                          F.col("d").cast("bigint").alias("n_duplicate_ids"),
-                                          F.lit(0).cast("bigint").alias("n_orphans"),
-                                          F.lit(0).cast("bigint").alias("n_root_mismatch")))
+    def duplicates(df: DataFrame, name: str) -> DataFrame:
+        return (df.groupBy(SYS_ID).count().filter("count > 1")
+                .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n_duplicate_ids"))
+                .withColumn("table_name", F.lit(name)))
+
+    cols = ["table_name", "n_rows", "n_null_ids", "n_duplicate_ids", "n_orphans", "n_root_mismatch"]
+    out = (roots.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(SYS_ID).isNull()).alias("n_null_ids"))
+           .withColumn("table_name", F.lit(root_name)).join(duplicates(roots, root_name), "table_name")
+           .withColumn("n_orphans", F.lit(0).cast("bigint")).withColumn("n_root_mismatch", F.lit(0).cast("bigint"))
+           .select(*cols))
     root_ids = roots.select(F.col(SYS_ID).alias("_pid"))
     for name, df in children.items():
         nulls = (F.col(SYS_ID).isNull() | F.col(SYS_PARENT_ID).isNull() | F.col(SYS_ROOT_ID).isNull()
@@ -265,13 +267,8 @@ def lineage_report(roots: DataFrame, children: dict) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"), F.count_if(nulls).alias("n_null_ids"),
             F.count_if(F.col("_pid").isNull()).alias("n_orphans"),
             F.count_if(F.col("_pid").isNotNull() & ~F.col(SYS_ROOT_ID).eqNullSafe(F.col("_pid"))).alias("n_root_mismatch"))
-        d = df.groupBy(SYS_ID).count().filter("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("d"))
-        reports.append(base.crossJoin(d).select(F.lit(name).alias("table_name"), "n_rows", "n_null_ids",
-                                                F.col("d").cast("bigint").alias("n_duplicate_ids"), "n_orphans",
-                                                "n_root_mismatch"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+        out = out.unionByName(base.withColumn("table_name", F.lit(name)).join(duplicates(df, name), "table_name")
+                              .select(*cols))
     return out
 
 
@@ -349,3 +346,131 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.commit([{SYS_LOAD_ID: load_id, "load_seq": seq, "n_root_rows": n, "tag": "refresh"}])
     return wh.merged(ROOT, KEY).select("id", "repository", "job_run_id", "fetched_at", "number", "title", "state",
                                        "updated_at", "closed_at", "comments", "body", SYS_LOAD_ID)
+
+
+# ---- reference SQL (DuckDB) over the flat archive, used by the tests -----------------------
+
+# Current issues after the incremental merge load: per-repository bookmarks as a running
+# maximum, rows kept at or after them, and per id the row of the latest load holding it.
+CURRENT_ISSUES_CTE = """
+WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
+pl AS (SELECT repository, job_run_id, max(u) AS m FROM r GROUP BY repository, job_run_id),
+bm AS (SELECT repository, job_run_id,
+              greatest(TIMESTAMPTZ '2026-01-01 00:00:00+00',
+                       coalesce(max(m) OVER (PARTITION BY repository ORDER BY job_run_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                TIMESTAMPTZ '2026-01-01 00:00:00+00')) AS b
+       FROM pl),
+kept AS (SELECT r.* FROM r JOIN bm USING (repository, job_run_id) WHERE r.u >= bm.b),
+survivors AS (SELECT * FROM kept
+              QUALIFY row_number() OVER (PARTITION BY job_run_id, id ORDER BY u DESC, fetched_at DESC) = 1),
+cur AS (SELECT * FROM survivors QUALIFY row_number() OVER (PARTITION BY id ORDER BY job_run_id DESC) = 1)
+"""
+
+CURSOR_FILTER_SQL = """
+SELECT id, repository, job_run_id, fetched_at, CAST(updated_at AS TIMESTAMPTZ) AS updated_at
+FROM issue_records WHERE CAST(updated_at AS TIMESTAMPTZ) >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+LATEST_VERSIONS_SQL = """
+WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
+c AS (SELECT id, count(*) AS n_rows, count(DISTINCT u) AS n_versions FROM r GROUP BY id),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+SELECT l.id, repository, u AS updated_at, fetched_at, job_run_id, state, n_rows, n_versions
+FROM l JOIN c USING (id)
+"""
+
+MERGE_BATCH_SQL = """
+WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
+t AS (SELECT * FROM r WHERE job_run_id < 1045
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1),
+b AS (SELECT * FROM r WHERE job_run_id >= 1045
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+SELECT id, u AS updated_at, fetched_at, job_run_id, state, 'batch' AS source FROM b
+UNION ALL
+SELECT id, u, fetched_at, job_run_id, state, 'target' FROM t WHERE id NOT IN (SELECT id FROM b)
+"""
+
+ASSIGNEES_UNNEST_SQL = """
+SELECT parent_id, parent_updated_at, parent_fetched_at, _sys_list_idx,
+       a.login AS login, a.id AS id, a.node_id AS node_id, a.type AS type, a.site_admin AS site_admin
+FROM (SELECT id AS parent_id, CAST(updated_at AS TIMESTAMPTZ) AS parent_updated_at, fetched_at AS parent_fetched_at,
+             unnest(assignees) AS a, unnest(range(len(assignees))) AS _sys_list_idx
+      FROM issue_records)
+"""
+
+BOOKMARKS_SQL = """
+WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
+pl AS (SELECT repository, job_run_id, max(u) AS m FROM r GROUP BY repository, job_run_id),
+bm AS (SELECT repository, job_run_id,
+              greatest(TIMESTAMPTZ '2026-01-01 00:00:00+00',
+                       coalesce(max(m) OVER (PARTITION BY repository ORDER BY job_run_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                TIMESTAMPTZ '2026-01-01 00:00:00+00')) AS b
+       FROM pl),
+kept AS (SELECT r.* FROM r JOIN bm USING (repository, job_run_id) WHERE r.u >= bm.b)
+SELECT repository, greatest(TIMESTAMPTZ '2026-01-01 00:00:00+00', max(u)) AS bookmark,
+       count(DISTINCT job_run_id) AS n_loads, count(*) AS n_kept
+FROM kept GROUP BY repository
+"""
+
+LABEL_USAGE_CURRENT_SQL = CURRENT_ISSUES_CTE + """
+SELECT repository, l.name AS label_name, count(DISTINCT id) AS n_open
+FROM (SELECT repository, id, unnest(labels) AS l FROM cur WHERE state = 'open')
+GROUP BY repository, l.name
+"""
+
+REPO_ISSUE_SUMMARY_SQL = CURRENT_ISSUES_CTE + """
+SELECT repository, count(*) AS n_issues, count_if(state = 'open') AS n_open, count_if(state = 'closed') AS n_closed,
+       count(pull_request.url) AS n_pull_requests, count(milestone.id) AS n_with_milestone,
+       sum(comments) AS total_comments, max(u) AS last_updated
+FROM cur GROUP BY repository
+"""
+
+LABELS_AFTER_MERGE_SQL = CURRENT_ISSUES_CTE + """
+SELECT root_id, _sys_list_idx, l.id AS id, l.name AS name, l.color AS color, l."default" AS "default"
+FROM (SELECT id AS root_id, unnest(labels) AS l, unnest(range(len(labels))) AS _sys_list_idx FROM cur)
+"""
+
+RENESTED_SQL = CURRENT_ISSUES_CTE + """
+SELECT id, repository, state,
+       coalesce(list_transform(labels, lambda x: x.name), []::VARCHAR[]) AS label_names,
+       coalesce(list_transform(assignees, lambda x: x.login), []::VARCHAR[]) AS assignee_logins,
+       CAST(coalesce(len(labels), 0) AS BIGINT) AS n_labels
+FROM cur
+"""
+
+LINEAGE_CHECK_SQL = CURRENT_ISSUES_CTE + """
+SELECT 'issues' AS table_name, count(*) AS n_rows, 0 AS n_null_ids, 0 AS n_duplicate_ids, 0 AS n_orphans,
+       0 AS n_root_mismatch FROM cur
+UNION ALL SELECT 'issues__labels', coalesce(sum(len(labels)), 0), 0, 0, 0, 0 FROM cur
+UNION ALL SELECT 'issues__assignees', coalesce(sum(len(assignees)), 0), 0, 0, 0, 0 FROM cur
+"""
+
+LOAD_METRICS_SQL = CURRENT_ISSUES_CTE + """
+, reads AS (SELECT r.job_run_id, count(*) AS n_read, count_if(r.u >= bm.b) AS n_kept
+            FROM r JOIN bm USING (repository, job_run_id) GROUP BY r.job_run_id),
+w AS (SELECT job_run_id, count(*) AS n_written, sum(coalesce(len(labels), 0)) AS n_label_rows,
+             sum(coalesce(len(assignees), 0)) AS n_assignee_rows FROM survivors GROUP BY job_run_id)
+SELECT job_run_id, n_read, n_kept, coalesce(n_written, 0) AS n_written, coalesce(n_label_rows, 0) AS n_label_rows,
+       coalesce(n_assignee_rows, 0) AS n_assignee_rows
+FROM reads LEFT JOIN w USING (job_run_id)
+"""
+
+LOAD_LEDGER_SQL = CURRENT_ISSUES_CTE + """
+, runs AS (SELECT DISTINCT job_run_id FROM issue_records),
+w AS (SELECT job_run_id, count(*) AS n FROM survivors GROUP BY job_run_id)
+SELECT dense_rank() OVER (ORDER BY job_run_id) AS load_seq, job_run_id, 'completed' AS status,
+       coalesce(n, 0) AS n_root_rows, 'issues-' || job_run_id AS _sys_load_id
+FROM runs LEFT JOIN w USING (job_run_id)
+"""
+
+FULL_REFRESH_SQL = """
+WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
+k AS (SELECT * FROM r WHERE u >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+SELECT id, repository, job_run_id, fetched_at, number, title, state, u AS updated_at,
+       CAST(closed_at AS TIMESTAMPTZ) AS closed_at, comments, body,
+       'issues-refresh-' || ((SELECT count(DISTINCT job_run_id) FROM issue_records) + 1) AS _sys_load_id
+FROM k
+"""

@@ -342,3 +342,22 @@ def contract_discard(spark: SparkSession, data_dir: str) -> DataFrame:
         else F.array().cast("array<string>")
     out = flat.select("line_id", "id", F.to_date("landed_at").alias("_day"), F.array_min(brought).alias("column_name"))
     return out.filter((F.col("_day") > F.lit(first_day)) & F.col("column_name").isNotNull()).drop("_day")
+
+
+# ---- reference SQL (DuckDB), used by the tests ---------------------------------------------
+
+FILE_SCAN_SQL = """
+SELECT file_path, (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz') AS read, count(*) AS n_lines,
+       count_if((file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
+                AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) AS n_records,
+       count_if((file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
+                AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) AS n_rejected
+FROM listing_lines GROUP BY file_path
+"""
+
+QUARANTINE_SQL = """
+SELECT line_id, file_path, line_no, CASE WHEN trim(payload) = '' THEN 'empty' ELSE 'malformed' END AS reason, payload
+FROM listing_lines
+WHERE (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
+  AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+"""

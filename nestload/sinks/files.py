@@ -15,7 +15,7 @@ def write_jsonl_tables(df: DataFrame, path: str, table_col: str, load_col: str)
     Rows of all tables and loads go out in one parallel write; a re-run of a load replaces
     only that load's directories.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", table_col, load_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "gzip").partitionBy(table_col, load_col).json(path))
 
 
@@ -28,8 +28,8 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType, suffixes=JS
 
 def archive_raw(df: DataFrame, path: str, load_col: str) -> None:
     """Keep raw responses untouched, partitioned by load; re-writing a load replaces it."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(load_col)
-     .parquet(path))
+    (df.hint("rebalance", load_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(load_col).parquet(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -137,8 +137,11 @@ class Warehouse:
         partition columns, such as a routed table name, so many logical tables share one
         physical table and one parallel write.
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, SYS_LOAD_ID).parquet(self.path(table)))
+        parts = [*partition_by, SYS_LOAD_ID]
+        # Rebalance by partition value: adaptive execution splits large loads into several
+        # tasks and packs small ones together, so each load gets a few well-sized files.
+        (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.path(table)))
 
     # ---- current views -------------------------------------------------------------------
     def _with_seq(self, df: DataFrame) -> DataFrame:
