@@ -1,8 +1,8 @@
 """Row ids, composite keys and payload hashes.
 
 Row ids are content-derived SHA-256 hashes, so a root table and its child tables, computed
-in separate Spark jobs, always agree on the ids that link them. Parts are joined with a
-separator that cannot occur in them after escaping, so different part lists never collide.
+in separate Spark jobs, always agree on the ids that link them. Each part is written with
+its length in front, so different part lists never give the same text.
 """
 
 from __future__ import annotations
@@ -10,19 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEP = "\u001f"
-
-
 def _part(c) -> Column:
+    # Length-prefixed text, so no separator or escaping is needed; null has its own marker.
     c = F.col(c) if isinstance(c, str) else c
-    # Escape the separator, and write null as a marker that escaped text cannot produce.
-    text = F.regexp_replace(c.cast("string"), _SEP, _SEP + _SEP)
-    return F.coalesce(text, F.lit("\u0000"))
+    text = c.cast("string")
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
-def hash_id(*parts: Column) -> Column:
+def hash_id(*parts) -> Column:
     """SHA-256 hex of the parts, null-safe and unambiguous."""
-    return F.sha2(F.concat_ws(_SEP + "|", *[_part(p) for p in parts]), 256)
+    return F.sha2(F.concat_ws("|", *[_part(p) for p in parts]), 256)
 
 
 def merged_root_id(table: str, *key: Column) -> Column:

@@ -251,6 +251,27 @@ def _order_key(first):
     return (o, tuple(first["_pos"]))
 
 
+def merge_groups(fact_rows: list, group: str, exclude=frozenset()) -> list:
+    """Combine per-group facts (for example per load) into facts over all kept groups."""
+    out: dict = {}
+    for r in fact_rows:
+        if r.get(group) in exclude:
+            continue
+        k = (r["_t"], tuple(r["_p"]) if r["_p"] is not None else None, r["_k"])
+        m = out.get(k)
+        if m is None:
+            m = dict(r)
+            m.pop(group, None)
+            out[k] = m
+            continue
+        for f in ("n", "n_frac", "n_not_int", "n_not_num"):
+            m[f] = (m[f] or 0) + (r[f] or 0)
+        for f in ("first", "first_frac", "first_not_int", "first_not_num"):
+            a, b = m.get(f), r.get(f)
+            m[f] = b if a is None else (a if b is None or _order_key(a) <= _order_key(b) else b)
+    return list(out.values())
+
+
 def discover(records: DataFrame, value: str, order: Column, table: str, max_depth: int = 8) -> RecordSchema:
     """Infer the normalized schema of the variant column `value` of `records`."""
     return build_schema(path_facts(records, value, order, table, None, max_depth), table)

@@ -152,12 +152,12 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
     norm = normalize(survivors, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("job_run_id")),
                      hints=hints_from_profile(prof), record_columns=record_cols)
     for table in (ROOT, LABELS, ASSIGNEES):
-        wh.write(table, norm[table])
+        wh.write(table, norm[table], many_loads=True)
     # Bookmark per repository after each load that kept rows.
     bm = (kept.groupBy("repository", "job_run_id")
           .agg(F.greatest(F.max("_bookmark"), F.max("_updated")).alias("bookmark"))
           .withColumn(SYS_LOAD_ID, _load_id(F.col("job_run_id"))))
-    wh.write(BOOKMARKS, bm)
+    wh.write(BOOKMARKS, bm, many_loads=True)
     runs = r.select("job_run_id").distinct()
     written = survivors.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n_root_rows"))
     ledger = (runs.join(written, "job_run_id", "left")

@@ -194,12 +194,12 @@ def drift_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     q = quarantine_rows(parsed).withColumn(SYS_LOAD_ID, _load_id(F.to_date("landed_at")))
     typed = ls.typed().withColumn("_day", F.to_date("landed_at"))
     updated = F.col("updated_at") if "updated_at" in typed.columns else F.lit(None).cast("timestamp")
-    per_load = latest_per_key(typed, ["_day", "id"], [updated, F.col("landed_at"), F.col("line_id")])
+    per_load = latest_per_key(typed, ["_day", "id"], [updated, F.col("landed_at"), F.col("line_id")]).persist()
     norm = normalize(per_load, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("_day")),
                      record_columns=LINE_COLUMNS + ls.record_fields())
     for name, df in norm.tables.items():
-        wh.write(name, df)
-    wh.write(QUARANTINE, q)
+        wh.write(name, df, many_loads=True)
+    wh.write(QUARANTINE, q, many_loads=True)
     days = parsed.select(F.to_date("landed_at").alias("_day")).distinct()
     counts = per_load.groupBy("_day").agg(F.count(F.lit(1)).alias("n_root_rows"))
     schema_hash = _hash_columns([(c, t) for (tb, c, t, *_r) in _profile_rows(ls.schema) if tb == ROOT and t != "null"])
@@ -209,6 +209,7 @@ def drift_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         F.coalesce("n_root_rows", F.lit(0)).alias("n_root_rows"),
         F.lit(schema_hash).alias("schema_hash"),
         F.date_format("_day", "yyyy-MM-dd").alias("tag")))
+    per_load.unpersist()
     return ListingLoad(wh, ls)
 
 

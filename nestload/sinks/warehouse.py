@@ -129,18 +129,22 @@ class Warehouse:
         return {r[0] for r in self.ledger().select(SYS_LOAD_ID).distinct().collect()}
 
     # ---- writes --------------------------------------------------------------------------
-    def write(self, table: str, df: DataFrame, partition_by: tuple = ()) -> None:
+    def write(self, table: str, df: DataFrame, partition_by: tuple = (), many_loads: bool = False) -> None:
         """Write `df` (which carries `_sys_load_id`) into the partitions of its loads.
 
         Only the partitions of the loads present in `df` are replaced, so a retried load
         never doubles its rows and other loads are untouched. `partition_by` adds leading
         partition columns, such as a routed table name, so many logical tables share one
         physical table and one parallel write.
+
+        `many_loads` marks a write that replays many loads at once: it is rebalanced by
+        partition value first, so adaptive execution splits large loads into several tasks
+        and packs small ones together instead of every task writing a small file per load.
+        A single load needs no extra shuffle: each task writes one file.
         """
         parts = [*partition_by, SYS_LOAD_ID]
-        # Rebalance by partition value: adaptive execution splits large loads into several
-        # tasks and packs small ones together, so each load gets a few well-sized files.
-        (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out = df.hint("rebalance", *parts) if many_loads else df
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
 
     # ---- current views -------------------------------------------------------------------
