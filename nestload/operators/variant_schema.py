@@ -200,8 +200,13 @@ def _misfits(base: str, r: dict):
     return r["n"], r["first"]
 
 
-def build_schema(fact_rows: list, root: str) -> RecordSchema:
-    """Decide tables, columns, types and variant columns from collected facts."""
+def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> RecordSchema:
+    """Decide tables, columns, types and variant columns from collected facts.
+
+    stored: {(table, column): type} of columns already stored; they keep their type and only
+    values that do not fit it go to variant columns.
+    """
+    stored = stored or {}
     schema = RecordSchema(root)
     by_col: dict = {}
     for r in fact_rows:
@@ -224,7 +229,7 @@ def build_schema(fact_rows: list, root: str) -> RecordSchema:
             cs = ColumnSchema(tname, path, col, "null")
         else:
             first = min(non_null, key=lambda r: _order_key(r["first"]))
-            base = first["_k"]
+            base = stored.get((tname, col), first["_k"])
             variants = sorted({r["_k"] for r in non_null if not _fits(base, r["_k"], r)})
             counts, firsts = {}, {}
             for r in non_null:
@@ -272,9 +277,20 @@ def merge_groups(fact_rows: list, group: str, exclude=frozenset()) -> list:
     return list(out.values())
 
 
-def discover(records: DataFrame, value: str, order: Column, table: str, max_depth: int = 8) -> RecordSchema:
+def discover(records: DataFrame, value: str, order: Column, table: str, max_depth: int = 8,
+             stored: dict | None = None) -> RecordSchema:
     """Infer the normalized schema of the variant column `value` of `records`."""
-    return build_schema(path_facts(records, value, order, table, None, max_depth), table)
+    return build_schema(path_facts(records, value, order, table, None, max_depth), table, stored)
+
+
+def stored_types(tables: dict) -> dict:
+    """{(table, column): type} from stored DataFrames, for `discover(stored=...)`."""
+    out = {}
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            if not f.name.startswith("_sys_"):
+                out[(name, f.name)] = f.dataType.simpleString()
+    return out
 
 
 # ---- conformance: variant -> typed struct ---------------------------------------------------

@@ -152,7 +152,7 @@ def _flat(ls: Listings) -> DataFrame:
     return norm[ROOT].drop(SYS_ID, SYS_LOAD_ID)
 
 
-def _with_columns(df: DataFrame, wanted: dict) -> DataFrame:
+def with_columns(df: DataFrame, wanted: dict) -> DataFrame:
     """Select `wanted` columns, typing absent ones (never seen with a value) as null."""
     return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
                        for c, t in wanted.items()])
@@ -163,7 +163,7 @@ def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ls = prepare(spark, data_dir)
     typed = ls.typed()
     norm = normalize(typed, ROOT, F.lit(None).cast("string"), carry=("line_id",), record_columns=ls.record_fields())
-    return _with_columns(norm[ROOT], {"line_id": "bigint", "id": "string", "seller__rating_average": "bigint",
+    return with_columns(norm[ROOT], {"line_id": "bigint", "id": "string", "seller__rating_average": "bigint",
                                       "seller__rating_average__v_double": "double", "fuel_consumption_urban": "double",
                                       "mileage": "bigint"})
 
@@ -223,7 +223,7 @@ ROOT_COLUMNS = {"id": "string", "title": "string", "status": "string", "mileage"
 
 def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged root table after loading every landed file."""
-    return _with_columns(drift_merge_load(spark, data_dir).roots(), ROOT_COLUMNS)
+    return with_columns(drift_merge_load(spark, data_dir).roots(), ROOT_COLUMNS)
 
 
 def _child_with_root(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -234,20 +234,20 @@ def _child_with_root(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 def images_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _child_with_root(spark, data_dir, "listedcars__images")
-    return _with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "id": "bigint", "path": "string",
+    return with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "id": "bigint", "path": "string",
                              "ordering": "bigint"})
 
 
 def features_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _child_with_root(spark, data_dir, "listedcars__catalog_features")
-    return _with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "const_key": "string", "label": "string",
+    return with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "const_key": "string", "label": "string",
                              "seo_label": "string", "category": "string", "category_label": "string",
                              SYS_PARENT_ID: "string"})
 
 
 def price_percentiles_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _child_with_root(spark, data_dir, "listedcars__price_score__uniform_price_percentiles")
-    return _with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "value": "bigint"})
+    return with_columns(t, {"root_id": "string", SYS_LIST_IDX: "bigint", "value": "bigint"})
 
 
 def price_by_make(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,10 +148,18 @@ class Warehouse:
          .partitionBy(*parts).parquet(self.path(table)))
 
     # ---- current views -------------------------------------------------------------------
-    def _with_seq(self, df: DataFrame) -> DataFrame:
+    def _with_seq(self, df: DataFrame, min_seq: int | None = None, max_seq: int | None = None) -> DataFrame:
         led = self.completed().select(SYS_LOAD_ID, "load_seq")
+        if min_seq is not None:
+            led = led.filter(F.col("load_seq") >= min_seq)
+        if max_seq is not None:
+            led = led.filter(F.col("load_seq") <= max_seq)
         return df.join(checked_broadcast(led, BROADCAST_LEDGER_MAX_ROWS), SYS_LOAD_ID)
 
+    def with_load_seq(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Stored rows of completed loads with their `load_seq`."""
+        return self._with_seq(self.raw(table, schema))
+
     def appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         raw = self.raw(table, schema)
         return raw.join(checked_broadcast(self.completed().select(SYS_LOAD_ID), BROADCAST_LEDGER_MAX_ROWS),
@@ -179,10 +187,15 @@ class Warehouse:
         return raw.join(latest, [part, SYS_LOAD_ID], "left_semi")
 
     def merged(self, table: str, key: list, order: list | None = None,
-               schema: T.StructType | None = None) -> DataFrame:
-        """One row per key: greatest `order` first (if given), then the latest load."""
+               schema: T.StructType | None = None, min_seq: int | None = None,
+               max_seq: int | None = None) -> DataFrame:
+        """One row per key: greatest `order` first (if given), then the latest load.
+
+        `min_seq` / `max_seq` restrict the view to a range of loads (as of a load, or the
+        net change of a group of loads).
+        """
         raw = self.raw(table, schema)
-        rows = self._with_seq(raw)
+        rows = self._with_seq(raw, min_seq, max_seq)
         order_cols = list(order or []) + [F.col("load_seq")]
         return latest_per_key(rows, key, order_cols).select(*raw.columns)
 
