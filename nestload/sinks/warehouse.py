@@ -166,10 +166,24 @@ class Warehouse:
                         SYS_LOAD_ID, "left_semi")
 
     def replaced(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the latest completed load that replaced `table`."""
-        led = self.completed().filter(F.array_contains(F.col("replaces"), table))
-        latest = led.agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID))
-        return self.raw(table, schema).join(F.broadcast(latest), SYS_LOAD_ID, "left_semi")
+        """Rows of the latest completed load that wrote `table`, or emptied it explicitly."""
+        raw = self.raw(table, schema)
+        seq = self.completed()
+        written = raw.select(SYS_LOAD_ID).distinct().join(seq.select(SYS_LOAD_ID, "load_seq"), SYS_LOAD_ID)
+        emptied = seq.filter(F.array_contains(F.col("replaces"), table)).select(SYS_LOAD_ID, "load_seq")
+        latest = written.unionByName(emptied).agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID))
+        return raw.join(F.broadcast(latest), SYS_LOAD_ID, "left_semi")
+
+    def current(self, table: str, disposition: str, key: list | None = None, order: list | None = None,
+                root: DataFrame | None = None) -> DataFrame:
+        """The table's contents under a write disposition (children follow `root` when given)."""
+        if root is not None and disposition == "merge":
+            return self.children_of(table, root)
+        if disposition == "merge":
+            return self.merged(table, key, order)
+        if disposition == "replace":
+            return self.replaced(table)
+        return self.appended(table)
 
     def replaced_by(self, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
         """Replace disposition per value of the partition column `part` (a routed table).
