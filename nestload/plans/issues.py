@@ -30,6 +30,10 @@ LABELS = "issues__labels"
 ASSIGNEES = "issues__assignees"
 BOOKMARKS = "sys_bookmarks"
 KEY = ["id"]
+# Order of an issue's versions: the latest update, then the latest fetch; rows that still tie
+# are told apart by their place in the response (highest page, then position).
+def version_order() -> list:
+    return [F.col("_updated"), F.col("fetched_at"), F.col("page"), F.col("position")]
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +52,10 @@ def cursor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per issue: its latest version, with row and version counts."""
-    r = records(spark, data_dir).select("id", "repository", "_updated", "fetched_at", "job_run_id", "state")
+    r = records(spark, data_dir).select("id", "repository", "_updated", "fetched_at", "job_run_id", "state", "page",
+                                        "position")
     counts = r.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_updated").alias("n_versions"))
-    latest = latest_per_key(r, ["id"], [F.col("_updated"), F.col("fetched_at")])
+    latest = latest_per_key(r, ["id"], version_order())
     return latest.join(counts, "id").select(
         "id", "repository", F.col("_updated").alias("updated_at"), "fetched_at", "job_run_id", "state",
         "n_rows", "n_versions")
@@ -65,8 +70,8 @@ def merge_batch(spark: SparkSession, data_dir: str, batch_from_run: int = MERGE_
     Batch rows replace target rows by id even when older; running the batch twice gives the
     same rows, because the result depends only on the two deduplicated sides.
     """
-    r = records(spark, data_dir).select("id", "_updated", "fetched_at", "job_run_id", "state")
-    order = [F.col("_updated"), F.col("fetched_at")]
+    r = records(spark, data_dir).select("id", "_updated", "fetched_at", "job_run_id", "state", "page", "position")
+    order = version_order()
     target = latest_per_key(r.filter(F.col("job_run_id") < batch_from_run), KEY, order)
     batch = latest_per_key(r.filter(F.col("job_run_id") >= batch_from_run), KEY, order)
     merged = (target.join(batch, "id", "left_anti").withColumn("source", F.lit("target"))
@@ -145,8 +150,7 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
     r = records(spark, data_dir)
     marked = incremental.with_bookmarks(r, ["repository"], "job_run_id", F.col("_updated"), iso_cursor(INITIAL_CURSOR))
     kept = marked.filter("_kept")
-    survivors = latest_per_key(kept.drop("_bookmark", "_kept"), ["job_run_id", "id"],
-                               [F.col("_updated"), F.col("fetched_at")]).persist()
+    survivors = latest_per_key(kept.drop("_bookmark", "_kept"), ["job_run_id", "id"], version_order()).persist()
     record_cols = [c for c in r.columns if not c.startswith("_")]
     prof = typed_profile(survivors, ROOT, record_cols)
     norm = normalize(survivors, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("job_run_id")),
@@ -330,7 +334,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = load.warehouse
     r = records(spark, data_dir)
     kept = incremental.cursor_filter(r, F.col("_updated"), iso_cursor(INITIAL_CURSOR))
-    survivors = latest_per_key(kept, KEY, [F.col("_updated"), F.col("fetched_at")])
+    survivors = latest_per_key(kept, KEY, version_order())
     seq = wh.ledger().agg(F.max("load_seq")).first()[0] + 1
     load_id = f"issues-refresh-{seq}"
     record_cols = [c for c in r.columns if not c.startswith("_")]
@@ -363,7 +367,7 @@ bm AS (SELECT repository, job_run_id,
        FROM pl),
 kept AS (SELECT r.* FROM r JOIN bm USING (repository, job_run_id) WHERE r.u >= bm.b),
 survivors AS (SELECT * FROM kept
-              QUALIFY row_number() OVER (PARTITION BY job_run_id, id ORDER BY u DESC, fetched_at DESC) = 1),
+              QUALIFY row_number() OVER (PARTITION BY job_run_id, id ORDER BY u DESC, fetched_at DESC, page DESC, position DESC) = 1),
 cur AS (SELECT * FROM survivors QUALIFY row_number() OVER (PARTITION BY id ORDER BY job_run_id DESC) = 1)
 """
 
@@ -375,7 +379,7 @@ FROM issue_records WHERE CAST(updated_at AS TIMESTAMPTZ) >= TIMESTAMPTZ '2026-01
 LATEST_VERSIONS_SQL = """
 WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
 c AS (SELECT id, count(*) AS n_rows, count(DISTINCT u) AS n_versions FROM r GROUP BY id),
-l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC, page DESC, position DESC) = 1)
 SELECT l.id, repository, u AS updated_at, fetched_at, job_run_id, state, n_rows, n_versions
 FROM l JOIN c USING (id)
 """
@@ -383,9 +387,9 @@ FROM l JOIN c USING (id)
 MERGE_BATCH_SQL = """
 WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
 t AS (SELECT * FROM r WHERE job_run_id < 1045
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1),
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC, page DESC, position DESC) = 1),
 b AS (SELECT * FROM r WHERE job_run_id >= 1045
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC, page DESC, position DESC) = 1)
 SELECT id, u AS updated_at, fetched_at, job_run_id, state, 'batch' AS source FROM b
 UNION ALL
 SELECT id, u, fetched_at, job_run_id, state, 'target' FROM t WHERE id NOT IN (SELECT id FROM b)
@@ -468,7 +472,7 @@ FROM runs LEFT JOIN w USING (job_run_id)
 FULL_REFRESH_SQL = """
 WITH r AS (SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS u FROM issue_records),
 k AS (SELECT * FROM r WHERE u >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC, page DESC, position DESC) = 1)
 SELECT id, repository, job_run_id, fetched_at, number, title, state, u AS updated_at,
        CAST(closed_at AS TIMESTAMPTZ) AS closed_at, comments, body,
        'issues-refresh-' || ((SELECT count(DISTINCT job_run_id) FROM issue_records) + 1) AS _sys_load_id

@@ -21,7 +21,7 @@ from nestload.streaming.loads import as_loads, run_available
 
 ROOT = "issues"
 CHILDREN = ("issues__labels", "issues__assignees")
-ORDER = ["updated_at", "fetched_at"]
+ORDER = ["updated_at", "fetched_at", "page", "position"]
 QUERY_NAME = "issues_stream"
 
 
@@ -35,7 +35,8 @@ def load_batch(wh: Warehouse):
     def load(batch: DataFrame, load_id: str, seq: int) -> int:
         b = batch.withColumn("_updated", F.to_timestamp("updated_at"))
         b = incremental.cursor_filter(b, F.col("_updated"), iso_cursor(INITIAL_CURSOR))
-        b = latest_per_key(b, ["id"], [F.col("_updated"), F.col("fetched_at")]).drop("_updated").persist()
+        b = latest_per_key(b, ["id"], [F.col("_updated"), F.col("fetched_at"), F.col("page"), F.col("position")])
+        b = b.drop("_updated").persist()
         cols = [c for c in b.columns]
         prof = typed_profile(b, ROOT, cols)
         hints = hints_from_profile(prof)
