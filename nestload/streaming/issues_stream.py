@@ -63,7 +63,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> Wareh
     """Run (or resume) the stream over `issue_records` until all available data is loaded."""
     root = root or new_run_dir(spark, "issues-stream")
     wh = Warehouse(spark, f"{root}/warehouse", dataset="github")
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/issue_records.parquet").schema
+    schema = spark.read.option("pathGlobFilter", "issue_records*.parquet").parquet(data_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", "issue_records*.parquet")
               .option("maxFilesPerTrigger", 1).parquet(data_dir))
     run_available(stream, as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)

@@ -51,7 +51,7 @@ def current(wh: Warehouse) -> DataFrame:
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     root = root or new_run_dir(spark, "listings-stream")
     wh = Warehouse(spark, f"{root}/warehouse", dataset="carvago")
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/listing_lines.parquet").schema
+    schema = spark.read.option("pathGlobFilter", "listing_lines*.parquet").parquet(data_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", "listing_lines*.parquet")
               .option("maxFilesPerTrigger", 1).parquet(data_dir))
     run_available(stream, as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)
