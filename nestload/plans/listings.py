@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nestload.functions import keys
 from nestload.operators import variant_schema as vs
+from nestload.operators.contracts import enforce_columns
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
                                           latest_per_key, normalize)
 from nestload.session import new_run_dir, read_table
@@ -337,28 +338,6 @@ def contract_discard(spark: SparkSession, data_dir: str) -> DataFrame:
     frozen = {c for c, _, first in _root_first_appearance(ls) if first[0][0].date() == first_day}
     flat = normalize(ls.typed(), ROOT, F.lit(None).cast("string"), carry=("line_id", "landed_at"),
                      record_columns=ls.record_fields())[ROOT]
-    new_cols = [c for c in flat.columns if c not in frozen and not c.startswith("_sys_")
-                and c not in LINE_COLUMNS]
-    brought = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in new_cols])) if new_cols \
-        else F.array().cast("array<string>")
-    out = flat.select("line_id", "id", F.to_date("landed_at").alias("_day"), F.array_min(brought).alias("column_name"))
-    return out.filter((F.col("_day") > F.lit(first_day)) & F.col("column_name").isNotNull()).drop("_day")
-
-
-# ---- reference SQL (DuckDB), used by the tests ---------------------------------------------
-
-FILE_SCAN_SQL = """
-SELECT file_path, (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz') AS read, count(*) AS n_lines,
-       count_if((file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
-                AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) AS n_records,
-       count_if((file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
-                AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) AS n_rejected
-FROM listing_lines GROUP BY file_path
-"""
-
-QUARANTINE_SQL = """
-SELECT line_id, file_path, line_no, CASE WHEN trim(payload) = '' THEN 'empty' ELSE 'malformed' END AS reason, payload
-FROM listing_lines
-WHERE (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
-  AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
-"""
+    later = flat.filter(F.to_date("landed_at") > F.lit(first_day))
+    _kept, rejected = enforce_columns(later, frozen, "discard_row", ignore=(*LINE_COLUMNS, "_sys_id", "_sys_load_id"))
+    return rejected.select("line_id", "id", "column_name")

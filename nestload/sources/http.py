@@ -88,3 +88,77 @@ def fetch(requests: DataFrame, url_col: str, policy: RetryPolicy, transport=None
             yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
     return requests.repartition(partitions).mapInPandas(run, f"{in_schema}, {RESPONSE_SCHEMA}")
+
+
+def _with_page(url_template, page):
+    from pyspark.sql import functions as F
+    return F.replace(url_template, F.lit("{page}"), page.cast("string"))
+
+
+def counted_pages(requests: DataFrame, url_col: str, policy: RetryPolicy, transport=None, timeout: float = 30.0,
+                  partitions: int = 8, sleep=time.sleep) -> DataFrame:
+    """Fetch paged XML series whose first page declares how many pages there are.
+
+    `url_col` holds a URL template with `{page}`. Round one fetches page 1 of every request;
+    round two fetches every further page its `pages` attribute announces, all in parallel
+    (one row per page, spread over `partitions` tasks). The reading rule decides later
+    which fetched pages count.
+    """
+    from pyspark.sql import functions as F
+
+    first = fetch(requests.withColumn("page", F.lit(1)).withColumn("_url", _with_page(F.col(url_col), F.lit(1))),
+                  "_url", policy, transport, timeout, partitions, sleep)
+    declared = F.regexp_extract(F.col("body"), r"<[A-Za-z_:]*data\b[^>]*\bpages=\"(\d+)\"", 1).try_cast("int")
+    more = (first.filter((F.col("status") == 200) & (declared > 1))
+            .select(*requests.columns, F.explode(F.sequence(F.lit(2), declared)).alias("page")))
+    rest = fetch(more.withColumn("_url", _with_page(F.col(url_col), F.col("page"))), "_url", policy, transport,
+                 timeout, partitions, sleep)
+    return first.unionByName(rest).drop("_url")
+
+
+def open_pages(requests: DataFrame, url_col: str, per_page_col: str, policy: RetryPolicy, transport=None,
+               timeout: float = 30.0, partitions: int = 8, cap_col: str | None = None, max_pages: int = 10_000,
+               sleep=time.sleep) -> DataFrame:
+    """Walk JSON-array pages 1, 2, ... for every request until a page is empty, short or fails.
+
+    The number of pages is unknown in advance, so each request's walk runs in one task; the
+    requests themselves are spread over `partitions` tasks. With `cap_col`, a walk stops
+    once it has yielded that many records (the exact cap is applied to the records later).
+    Returns one row per fetched page.
+    """
+    import datetime as dt
+    import json as _json
+
+    import pandas as pd
+
+    transport = transport or UrllibTransport()
+    in_schema = requests.schema.simpleString()[len("struct<"):-1]
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                per_page = int(row[per_page_col])
+                cap = row.get(cap_col) if cap_col else None
+                seen = 0
+                for page in range(1, max_pages + 1):
+                    url = row[url_col].replace("{page}", str(page))
+                    status, body, attempts, error = fetch_one(url, transport, policy, timeout, sleep)
+                    fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    out.append({**row, "page": page, "status": status, "body": body, "attempts": attempts,
+                                "error": error, "fetched_at": fetched})
+                    if status != 200:
+                        break
+                    try:
+                        n = len(_json.loads(body))
+                    except (ValueError, TypeError):
+                        break
+                    seen += n
+                    if n == 0 or n < per_page or (cap is not None and not pd.isna(cap) and seen >= int(cap)):
+                        break
+            res = pd.DataFrame(out, columns=[*pdf.columns, "page", "status", "body", "attempts", "error", "fetched_at"])
+            res["status"] = res["status"].astype("Int32")
+            yield res
+
+    out_schema = f"{in_schema}, page int, {RESPONSE_SCHEMA}"
+    return requests.repartition(partitions).mapInPandas(run, out_schema)

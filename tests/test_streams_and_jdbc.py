@@ -89,3 +89,41 @@ def test_fetch_with_backoff_and_fixed_policies(spark):
     waits = []
     http.fetch_one("https://api.example.test/a", FakeTransport(), http.BACKOFF, 30, waits.append)
     assert waits == [5, 10]
+
+
+class PagedApi:
+    """Made-up API: `n` records served `per_page` at a time as JSON arrays, or as XML pages."""
+
+    def __init__(self, n, per_page):
+        self.n, self.per_page = n, per_page
+
+    def __call__(self, url, timeout):
+        page = int(url.rsplit("page=", 1)[1])
+        lo = (page - 1) * self.per_page
+        if "xml" in url:
+            pages = -(-self.n // self.per_page)
+            recs = "".join("<wb:data><wb:value>1</wb:value></wb:data>" for _ in range(lo, min(self.n, lo + self.per_page)))
+            return 200, f'<wb:data page="{page}" pages="{pages}">{recs}</wb:data>'
+        return 200, "[" + ",".join(str(i) for i in range(lo, min(self.n, lo + self.per_page))) + "]"
+
+
+def test_open_pages_stop_rules(spark):
+    reqs = spark.createDataFrame([("short", "https://api.example.test/a?page={page}", 2, None),
+                                  ("empty", "https://api.example.test/b?page={page}", 2, None),
+                                  ("capped", "https://api.example.test/c?page={page}", 2, 3)],
+                                 "name string, url string, per_page int, cap int")
+    apis = {"short": PagedApi(5, 2), "empty": PagedApi(4, 2), "capped": PagedApi(10, 2)}
+
+    def transport(url, timeout):
+        key = {"a": "short", "b": "empty", "c": "capped"}[url.split("/")[-1][0]]
+        return apis[key](url, timeout)
+
+    pages = http.open_pages(reqs, "url", "per_page", http.FIXED, transport, partitions=2, cap_col="cap",
+                            sleep=no_sleep).groupBy("name").count().collect()
+    assert {r.name: r["count"] for r in pages} == {"short": 3, "empty": 3, "capped": 2}
+
+
+def test_counted_pages_second_round(spark):
+    reqs = spark.createDataFrame([("s", "https://data.example.test/xml?page={page}")], "name string, url string")
+    got = http.counted_pages(reqs, "url", http.FIXED, PagedApi(5, 2), partitions=2, sleep=no_sleep)
+    assert sorted(r.page for r in got.collect()) == [1, 2, 3]

@@ -66,3 +66,21 @@ def test_replace_per_partition_with_explicit_empty(spark, tmp_path):
     got = sorted((r.t, r.v) for r in wh.replaced_by("tbl", "t").collect())
     assert got == [("a", 9)]
     assert os.path.isdir(wh.path("tbl"))
+
+
+def test_column_contract_modes(spark):
+    from nestload.operators.contracts import ContractViolation, enforce_columns
+    df = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, None, 6)], "id int, old string, extra int")
+    kept, rej = enforce_columns(df, {"id", "old"}, "discard_row")
+    assert sorted(r.id for r in kept.collect()) == [1] and kept.columns == ["id", "old"]
+    assert sorted((r.id, r.column_name) for r in rej.collect()) == [(2, "extra"), (3, "extra")]
+    kept, rej = enforce_columns(df, {"id", "old"}, "discard_value")
+    assert kept.count() == 3 and "extra" not in kept.columns and rej.count() == 0
+    kept, _ = enforce_columns(df, {"id", "old"}, "evolve")
+    assert kept.columns == df.columns
+    try:
+        enforce_columns(df, {"id", "old"}, "freeze")
+    except ContractViolation:
+        pass
+    else:
+        raise AssertionError("frozen columns must stop the load")
