@@ -149,19 +149,17 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
     wh = warehouse or Warehouse(spark, new_run_dir(spark, "issues"), dataset="github")
     r = records(spark, data_dir)
     marked = incremental.with_bookmarks(r, ["repository"], "job_run_id", F.col("_updated"), iso_cursor(INITIAL_CURSOR))
-    kept = marked.filter("_kept")
+    kept = marked.filter("_kept").persist()
     survivors = latest_per_key(kept.drop("_bookmark", "_kept"), ["job_run_id", "id"], version_order()).persist()
     record_cols = [c for c in r.columns if not c.startswith("_")]
     prof = typed_profile(survivors, ROOT, record_cols)
     norm = normalize(survivors, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("job_run_id")),
                      hints=hints_from_profile(prof), record_columns=record_cols)
-    for table in (ROOT, LABELS, ASSIGNEES):
-        wh.write(table, norm[table], many_loads=True)
     # Bookmark per repository after each load that kept rows.
     bm = (kept.groupBy("repository", "job_run_id")
           .agg(F.greatest(F.max("_bookmark"), F.max("_updated")).alias("bookmark"))
           .withColumn(SYS_LOAD_ID, _load_id(F.col("job_run_id"))))
-    wh.write(BOOKMARKS, bm, many_loads=True)
+    wh.write_all({ROOT: norm[ROOT], LABELS: norm[LABELS], ASSIGNEES: norm[ASSIGNEES], BOOKMARKS: bm}, many_loads=True)
     runs = r.select("job_run_id").distinct()
     written = survivors.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n_root_rows"))
     ledger = (runs.join(written, "job_run_id", "left")
@@ -170,7 +168,7 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
                       F.coalesce("n_root_rows", F.lit(0)).cast("bigint").alias("n_root_rows"),
                       F.col("job_run_id").cast("string").alias("tag")))
     wh.commit(ledger)
-    survivors.unpersist()
+    kept.unpersist()
     return IssueLoad(wh, marked, survivors, prof)
 
 
@@ -341,11 +339,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = typed_profile(survivors, ROOT, record_cols)
     norm = normalize(survivors, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=F.lit(load_id),
                      hints=hints_from_profile(prof), record_columns=record_cols)
-    for table in (ROOT, LABELS, ASSIGNEES):
-        wh.write(table, norm[table])
     bm = (kept.groupBy("repository").agg(F.greatest(iso_cursor(INITIAL_CURSOR), F.max("_updated")).alias("bookmark"))
           .withColumn("job_run_id", F.lit(None).cast("bigint")).withColumn(SYS_LOAD_ID, F.lit(load_id)))
-    wh.write(BOOKMARKS, bm)
+    wh.write_all({ROOT: norm[ROOT], LABELS: norm[LABELS], ASSIGNEES: norm[ASSIGNEES], BOOKMARKS: bm})
     n = survivors.count()
     wh.commit([{SYS_LOAD_ID: load_id, "load_seq": seq, "n_root_rows": n, "tag": "refresh"}])
     return wh.merged(ROOT, KEY).select("id", "repository", "job_run_id", "fetched_at", "number", "title", "state",

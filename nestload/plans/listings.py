@@ -198,9 +198,7 @@ def drift_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     per_load = latest_per_key(typed, ["_day", "id"], [updated, F.col("landed_at"), F.col("line_id")]).persist()
     norm = normalize(per_load, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("_day")),
                      record_columns=LINE_COLUMNS + ls.record_fields())
-    for name, df in norm.tables.items():
-        wh.write(name, df, many_loads=True)
-    wh.write(QUARANTINE, q, many_loads=True)
+    wh.write_all({**norm.tables, QUARANTINE: q}, many_loads=True)
     days = parsed.select(F.to_date("landed_at").alias("_day")).distinct()
     counts = per_load.groupBy("_day").agg(F.count(F.lit(1)).alias("n_root_rows"))
     schema_hash = _hash_columns([(c, t) for (tb, c, t, *_r) in _profile_rows(ls.schema) if tb == ROOT and t != "null"])

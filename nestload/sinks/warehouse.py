@@ -147,6 +147,19 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
 
+    def write_all(self, tables: dict, partition_by: tuple = (), many_loads: bool = False, parallel: int = 4) -> None:
+        """Write several tables of the same loads as concurrent Spark jobs.
+
+        The tables are independent projections of one (persisted) batch, so their jobs can
+        share the cluster instead of running one after another. The ledger row still comes
+        after all of them.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = [pool.submit(self.write, name, df, partition_by, many_loads) for name, df in tables.items()]
+            for f in futures:
+                f.result()
+
     # ---- current views -------------------------------------------------------------------
     def _with_seq(self, df: DataFrame, min_seq: int | None = None, max_seq: int | None = None) -> DataFrame:
         led = self.completed().select(SYS_LOAD_ID, "load_seq")

@@ -47,8 +47,7 @@ def load_batch(wh: Warehouse):
                 hints.drop.discard(p["_path"])
         norm = normalize(b, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=F.lit(load_id), hints=hints,
                          record_columns=cols)
-        for name in (ROOT, *CHILDREN):
-            wh.write(name, norm[name])
+        wh.write_all({name: norm[name] for name in (ROOT, *CHILDREN)})
         n = b.count()
         b.unpersist()
         return n

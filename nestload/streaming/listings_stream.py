@@ -35,8 +35,7 @@ def load_batch(wh: Warehouse):
         survivors = latest_per_key(typed, ["id"], [upd, F.col("landed_at"), F.col("line_id")]).persist()
         norm = normalize(survivors, L.ROOT, keys.merged_root_id(L.ROOT, F.col("id")), load_id=F.lit(load_id),
                          record_columns=L.LINE_COLUMNS + fields)
-        for name, df in norm.tables.items():
-            wh.write(name, df)
+        wh.write_all(norm.tables)
         n = survivors.count()
         survivors.unpersist()
         parsed.unpersist()
