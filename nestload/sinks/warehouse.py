@@ -185,6 +185,7 @@ class Warehouse:
         written = raw.select(SYS_LOAD_ID).distinct().join(seq.select(SYS_LOAD_ID, "load_seq"), SYS_LOAD_ID)
         emptied = seq.filter(F.array_contains(F.col("replaces"), table)).select(SYS_LOAD_ID, "load_seq")
         latest = written.unionByName(emptied).agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID))
+        # A global aggregate: exactly one row to broadcast.
         return raw.join(F.broadcast(latest), SYS_LOAD_ID, "left_semi")
 
     def current(self, table: str, disposition: str, key: list | None = None, order: list | None = None,
