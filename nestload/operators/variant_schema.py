@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from nestload.functions import names
 from nestload.functions.dates import DATETIME_PATTERN
 
-SCALAR_KINDS = ("bigint", "double", "boolean", "string", "timestamp")
 INT_TEXT = r"^\s*[-+]?\d+\s*$"
 NUM_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 

@@ -146,13 +146,6 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "n_nulls bigint")
 
 
-def _flat(ls: Listings) -> DataFrame:
-    """The root table's columns, one row per record (no dedup)."""
-    typed = ls.typed()
-    norm = normalize(typed, ROOT, F.lit(None).cast("string"), record_columns=ls.record_fields())
-    return norm[ROOT].drop(SYS_ID, SYS_LOAD_ID)
-
-
 def with_columns(df: DataFrame, wanted: dict) -> DataFrame:
     """Select `wanted` columns, typing absent ones (never seen with a value) as null."""
     return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
