@@ -132,3 +132,63 @@ def test_listing_variant_columns_match_python(spark, sf):
         assert g.mileage == (int(m) if m is not None and str(m).strip().lstrip("-").isdigit() else None)
         fu = o.get("fuel_consumption_urban")
         assert g.fuel_consumption_urban == (float(fu) if fu is not None else None)
+
+
+def _kind(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "bigint"
+    if isinstance(v, float):
+        return "double"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def test_trend_contract_violations_match_python(spark, sf):
+    from nestload.plans import trends
+    df = pd.read_parquet(os.path.join(sf, "trend_responses.parquet"))
+    stored_root = {"date": "string", "timestamp": "string"}
+    stored_values = {"query": "string", "value": "string", "extracted_value": "bigint"}
+    want = set()
+    for r in df.itertuples():
+        if r.status != 200:
+            continue
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        tl = body.get("interest_over_time", {}).get("timeline_data") if isinstance(body, dict) else None
+        if not isinstance(tl, list):
+            continue
+        for point in tl:
+            for k, v in point.items():
+                kind = _kind(v)
+                if kind is None or k == "values":
+                    continue
+                if k not in stored_root:
+                    want.add((r.response_id, "trends", k, "new_column", True))
+                elif kind != "string":
+                    want.add((r.response_id, "trends", k, "data_type", False))
+            for e in point.get("values") or []:
+                for k, v in e.items():
+                    kind = _kind(v)
+                    if kind is None:
+                        continue
+                    if kind == "array":
+                        if v:
+                            want.add((r.response_id, f"trends__values__{k}", None, "new_table", True))
+                    elif k not in stored_values:
+                        want.add((r.response_id, "trends__values", k, "new_column", True))
+                    elif stored_values[k] == "bigint" and not (kind == "bigint" or (kind == "double" and float(v).is_integer())):
+                        want.add((r.response_id, "trends__values", k, "data_type", False))
+                    elif stored_values[k] == "string" and kind != "string":
+                        want.add((r.response_id, "trends__values", k, "data_type", False))
+    got = {(r.response_id, r.table_name, r.column_name, r.kind, r.allowed)
+           for r in trends.contract_violations(spark, sf).collect()}
+    assert got == want
