@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from nestload.operators.normalize import SYS_ID, SYS_LOAD_ID, SYS_ROOT_ID, latest_per_key
 
 LEDGER = "_sys_loads"
+SCHEMA_ONLY = "schema-only"
 LEDGER_SCHEMA = T.StructType([
     T.StructField(SYS_LOAD_ID, T.StringType(), False),
     T.StructField("load_seq", T.LongType(), False),
@@ -143,6 +144,11 @@ class Warehouse:
         A single load needs no extra shuffle: each task writes one file.
         """
         parts = [*partition_by, SYS_LOAD_ID]
+        if not self._exists(table):
+            # A schema-only file in a partition no ledger row names, so the table can be read
+            # even when no load has written a row to it yet.
+            sub = "/".join(f"{p}={SCHEMA_ONLY}" for p in parts)
+            df.limit(0).drop(*parts).coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/{sub}")
         out = df.hint("rebalance", *parts) if many_loads else df
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
