@@ -319,21 +319,24 @@ def fits_expr(x: Column, base: str) -> Column:
     return k == base
 
 
-def _scalar_fields(x: Column, c: ColumnSchema, key: str) -> list[Column]:
+def _scalar_fields(x: Column, c: ColumnSchema, key: str) -> list[tuple[str, Column]]:
     if c.data_type == "null":
         return []
-    out = []
-    if c.variants:
-        out.append(F.when(fits_expr(x, c.data_type), convert(x, c.data_type)).alias(key))
-        for v in c.variants:
-            out.append(F.when(~fits_expr(x, c.data_type) & (kind_of(x) == v), convert(x, v)).alias(f"{key}__v_{v}"))
-    else:
-        out.append(convert(x, c.data_type).alias(key))
+    if not c.variants:
+        return [(key, convert(x, c.data_type))]
+    out = [(key, F.when(fits_expr(x, c.data_type), convert(x, c.data_type)))]
+    for v in c.variants:
+        out.append((f"{key}__v_{v}", F.when(~fits_expr(x, c.data_type) & (kind_of(x) == v), convert(x, v))))
     return out
 
 
-def _struct_for(elem: Column, table: TableSchema, schema: RecordSchema, prefix: tuple = ()) -> list[Column]:
-    """Fields of the typed struct for the part of `table`'s element below `prefix`."""
+def _struct_for(elem: Column, table: TableSchema, schema: RecordSchema, prefix: tuple = ()) -> list[tuple[str, Column]]:
+    """(name, column) fields of the typed struct for the part of `table`'s element below `prefix`.
+
+    A key whose values are sometimes scalars and sometimes objects gives both the scalar
+    column `key` and the object's columns `key__*`; a key that is sometimes an array keeps
+    the array (its child table) and sends scalar values to `key__v_<kind>` columns.
+    """
     fields = []
     direct = {}
     for path, c in table.columns.items():
@@ -350,13 +353,19 @@ def _struct_for(elem: Column, table: TableSchema, schema: RecordSchema, prefix:
         tables = [e for e in entries if e[0] == "table" and len(e[1]) == len(prefix) + 1]
         nested_tables = [e for e in entries if e[0] == "table" and len(e[1]) > len(prefix) + 1]
         for _, _, c in leaf:
-            fields.extend(_scalar_fields(x, c, key))
+            if tables:
+                for k in ([c.data_type] if c.data_type != "null" else []) + list(c.variants):
+                    fields.append((f"{key}__v_{k}", F.when(kind_of(x) == k, convert(x, k))))
+            else:
+                fields.extend(_scalar_fields(x, c, key))
         if deeper or nested_tables:
             inner = _struct_for(x, table, schema, prefix + (key,))
-            if inner:
-                fields.append(F.struct(*inner).alias(key))
+            if inner and leaf:
+                fields.extend((f"{key}__{n}", col) for n, col in inner)
+            elif inner:
+                fields.append((key, F.struct(*[col.alias(n) for n, col in inner])))
         for _, _, child in tables:
-            fields.append(_array_for(x, child, schema).alias(key))
+            fields.append((key, _array_for(x, child, schema)))
     return fields
 
 
@@ -379,17 +388,17 @@ def _array_for(x: Column, child: TableSchema, schema: RecordSchema) -> Column:
     scalar = child.columns.get(())
     if scalar is not None and scalar.data_type != "null" and not any(len(p) for p in child.columns):
         return F.transform(arr, lambda e: convert(e, scalar.data_type))
-    return F.transform(arr, lambda e: F.struct(*_element_fields(e, child, schema)))
+    return F.transform(arr, lambda e: F.struct(*[c.alias(n) for n, c in _element_fields(e, child, schema)]))
 
 
-def _element_fields(e: Column, child: TableSchema, schema: RecordSchema) -> list[Column]:
+def _element_fields(e: Column, child: TableSchema, schema: RecordSchema) -> list[tuple[str, Column]]:
     fields = []
     scalar = child.columns.get(())
     if scalar is not None and scalar.data_type != "null":
         fields.extend(_scalar_fields(e, scalar, "value"))
     fields.extend(_struct_for(e, child, schema, ()))
     if not fields:
-        fields.append(F.lit(None).cast("string").alias("value"))
+        fields.append(("value", F.lit(None).cast("string")))
     return fields
 
 
@@ -397,4 +406,4 @@ def to_struct(records: DataFrame, value: str, schema: RecordSchema, keep: list)
     """Records as typed columns (one per top-level field) following `schema`, plus `keep`."""
     root = schema.tables[schema.root]
     fields = _struct_for(F.col(value), root, schema, ())
-    return records.select(*keep, *fields)
+    return records.select(*keep, *[c.alias(n) for n, c in fields])

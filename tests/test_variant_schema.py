@@ -54,3 +54,17 @@ def test_conformed_values(spark):
     pct = sorted((r._sys_list_idx, r.value) for r in norm["cars__p__pct"].collect())
     assert pct == [(0, 10), (1, 20)]
     assert norm["cars__images"].count() == 2
+
+
+def test_shape_changes_feed_column_subcolumns_and_table(spark):
+    # Made-up records: `f` is a scalar, then an object, then an array.
+    lines = ['{"id": 1, "f": 5}', '{"id": 2, "f": {"a": "x"}}', '{"id": 3, "f": [{"b": true}]}']
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "n int, payload string")
+    recs = df.select("n", F.parse_json("payload").alias("rec"))
+    schema = vs.discover(recs, "rec", F.struct("n"), "t")
+    typed = vs.to_struct(recs, "rec", schema, ["n"])
+    norm = normalize(typed, "t", keys.merged_root_id("t", F.col("id")), carry=("n",),
+                     record_columns=[c for c in typed.columns if c != "n"])
+    root = {r.n: r.asDict() for r in norm["t"].collect()}
+    assert root[0]["f__v_bigint"] == 5 and root[1]["f__a"] == "x"
+    assert [r.b for r in norm["t__f"].collect()] == [True]
