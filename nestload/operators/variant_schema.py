@@ -199,7 +199,17 @@ def _misfits(base: str, r: dict):
     return r["n"], r["first"]
 
 
-def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> RecordSchema:
+# Most columns one table may get. Objects keyed by data (ids, dates) would otherwise create a
+# column per distinct key; such a field should be read as a map instead.
+MAX_COLUMNS_PER_TABLE = 5000
+
+
+class TooManyColumns(ValueError):
+    """A table would get more columns than `MAX_COLUMNS_PER_TABLE`."""
+
+
+def build_schema(fact_rows: list, root: str, stored: dict | None = None,
+                 max_columns: int = MAX_COLUMNS_PER_TABLE) -> RecordSchema:
     """Decide tables, columns, types and variant columns from collected facts.
 
     stored: {(table, column): type} of columns already stored; they keep their type and only
@@ -242,6 +252,8 @@ def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> Reco
                               first=_order_key(first["first"]), variant_counts=counts, variant_first=firsts)
         schema.tables[tname].columns[path] = cs
     for t in schema.tables.values():
+        if len(t.columns) > max_columns:
+            raise TooManyColumns(f"{t.name} would get {len(t.columns)} columns; read its keyed objects as maps")
         for c in t.columns.values():
             c.n_nulls = t.n_rows - c.n_values
     return schema
