@@ -51,6 +51,29 @@ class Words:
         back = _power_table(_BASE_INVERSE, len(self.data))
         return mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
 
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of `size` words, and where each text's runs begin and end.
+
+        A shorter text is one run as a whole; a text without words has none.
+        """
+        words = self.hashes()
+        total = np.full(len(words), size, np.uint64)
+        for j in range(size):
+            total *= np.uint64(_BASE)
+            total[:len(words) - j] += words[j:]
+        whole = np.ones(len(words), bool)
+        for back in range(1, size):
+            cut = self.of_text[1:] - back
+            whole[cut[cut >= self.of_text[:-1]]] = False
+        for text in np.flatnonzero((self.counts > 0) & (self.counts < size)):
+            first, value = self.of_text[text], np.uint64(self.counts[text])
+            with np.errstate(over="ignore"):
+                for word in words[first:self.of_text[text + 1]]:
+                    value = value * np.uint64(_BASE) + word
+            total[first], whole[first] = value, True
+        before = np.concatenate([[0], np.cumsum(whole)])
+        return mix(total[whole]), before[self.of_text]
+
 
 def _power_table(base: int, n: int) -> np.ndarray:
     """base ** i modulo 2 ** 64 for i below n; kept for blocks of the usual size."""
@@ -110,18 +133,3 @@ def _block(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
     starts = np.flatnonzero(begin)
     return Words(first, _LOWER[data], bounds, starts, np.flatnonzero(end) + 1,
                  np.searchsorted(starts, bounds))
-
-
-def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the distinct runs of `size` words of one text, sorted.
-
-    A shorter text is one run as a whole; a text without words has none.
-    """
-    if not len(hashes):
-        return hashes
-    size = min(size, len(hashes))
-    runs = len(hashes) - size + 1
-    total = np.full(runs, size, np.uint64)
-    for j in range(size):
-        total = total * np.uint64(_BASE) + hashes[j:j + runs]
-    return np.unique(mix(total))
