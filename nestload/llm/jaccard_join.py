@@ -229,6 +229,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "doc_id", "n_shingles", "component_id", "n_links", "text_key")
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` without near-duplicates, with all their columns.
+
+    Of each group of linked documents the one with the smallest doc_id stays, of repeated rows
+    one. Different texts under one doc_id count as versions of one document and share its fate.
+    """
+    names = [F.col(f"`{n}`") for n in docs.columns]
+    special = (similar_documents(docs, size, percent).groupBy("doc_id", "text_key")
+               .agg(F.min("component_id").alias("lowest"), F.count("*").alias("rows"))
+               .withColumn("dropped", ~F.col("lowest").eqNullSafe(F.col("doc_id"))).where("dropped or rows > 1")
+               .select(F.col("doc_id").alias("_near_id"), F.col("text_key").alias("_near_key"), F.col("dropped").alias("_near_dropped")))
+    same = (F.xxhash64(docs["text"]) == F.col("_near_key")) & docs["doc_id"].eqNullSafe(F.col("_near_id"))
+    marked = docs.join(small_side(cut_lineage(special), 24), same, "left")
+    repeated = marked.where("not _near_dropped").select(*names)
+    return marked.where("_near_dropped is null").select(*names).union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"), 3, 90).drop("text_key")

@@ -26,13 +26,13 @@ from nestload.llm.linking import stored
 from nestload.llm.textspans import mix, split_words
 from nestload.session import read_table
 
-CLASSES = 64
+CLASSES = 32
 BUCKETS = 2048              # per kind of feature
 KINDS = 3
 ROUNDS = 3
 FREQUENT_WORDS = 1 << 18
 END = np.uint64(0x5EED)     # hash of the token that ends a text
-AT_ONCE = 8192              # tokens per gradient step
+AT_ONCE = 2048              # tokens per gradient step
 COUNTS = "token bigint, class int, n bigint"
 
 
@@ -62,30 +62,34 @@ class Tokens:
                          for i, k in enumerate(kinds)], 1)
 
 
-def class_chances(weights: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Class distribution of each token; the last row of `weights` is the bias."""
+def class_weights(weights: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised chances of the classes for each token, and their sums; the last row of `weights` is the bias."""
     raw = weights[active[:, 0]]
     for kind in range(1, KINDS):
         raw += weights[active[:, kind]]
     raw += weights[-1]
-    raw -= raw.max(1, keepdims=True)
+    np.clip(raw, -40, 40, out=raw)
     np.exp(raw, out=raw)
-    raw /= raw.sum(1, keepdims=True)
-    return raw
+    return raw, raw.sum(1)
 
 
 def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
-    """Gradient steps over all tokens of a block; a feature moves by its mean gradient in the step."""
+    """Gradient steps over all tokens of a block, each for one kind of feature in turn.
+
+    A feature moves by its mean gradient in the step.
+    """
     features = tokens.features()
     for lo in range(0, len(features), AT_ONCE):
         active, classes = features[lo:lo + AT_ONCE], tokens.classes[lo:lo + AT_ONCE]
-        error = class_chances(weights, active)
+        error, total = class_weights(weights, active)
+        error /= total[:, None]
         error[np.arange(len(active)), classes] -= 1
-        for kind in range(KINDS):
-            order = np.argsort(active[:, kind], kind="stable")
-            rows, first, counts = np.unique(active[order, kind], return_index=True, return_counts=True)
-            step = np.add.reduceat(error[order], first)
-            weights[rows] -= rate / (counts[:, None] + 4) * step
+        kind = lo // AT_ONCE % KINDS
+        order = np.argsort(active[:, kind])
+        rows = active[order, kind]
+        last = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]]))
+        sums = np.diff(np.cumsum(error[order], 0)[last], axis=0, prepend=np.float32(0))
+        weights[rows[last]] -= rate / (np.diff(last, prepend=-1)[:, None] + 1).astype(np.float32) * sums
         weights[-1] -= rate * error.mean(0)
 
 
@@ -125,7 +129,7 @@ def _counts(parts: tuple[np.ndarray, ...]) -> pa.RecordBatch:
                                        pa.array(parts[2])], names=["token", "class", "n"])
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = 0.8) -> np.ndarray:
+def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = 2.0) -> np.ndarray:
     """Weights learned from the texts of `docs`, every one of them once."""
     spark = docs.sparkSession
     weights = np.zeros((KINDS * BUCKETS + 1, CLASSES), np.float32)
@@ -167,17 +171,21 @@ def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = 0.8) -> np.ndarra
 
 
 class FrequentWords:
-    """Counts of the most frequent tokens, searched by hash."""
+    """Counts of the most frequent tokens, found by hash."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray):
         order = np.argsort(tokens)
         self.tokens, self.counts = tokens[order], counts[order]
+        self.slots = np.zeros(1 << 20, np.int32)
+        self.slots[self.tokens >> np.uint64(44)] = np.arange(len(tokens))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The count of each token, 0 where it is not frequent."""
         if not len(self.tokens):
             return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
+        at = self.slots[hashes >> np.uint64(44)]        # right unless tokens share a slot
+        other = np.flatnonzero(self.tokens[at] != hashes)
+        at[other] = np.minimum(np.searchsorted(self.tokens, hashes[other]), len(self.tokens) - 1)
         return np.where(self.tokens[at] == hashes, self.counts[at], 0)
 
 
@@ -222,8 +230,8 @@ def score(docs: DataFrame, counts: DataFrame, weights: np.ndarray) -> DataFrame:
                 features, own = tokens.features(), np.empty(len(text))
                 for lo in range(0, len(text), AT_ONCE):
                     part = slice(lo, lo + AT_ONCE)
-                    chances = class_chances(table, features[part])
-                    own[part] = np.log10(np.maximum(chances[np.arange(len(chances)), tokens.classes[part]], 1e-30))
+                    chances, total = class_weights(table, features[part])
+                    own[part] = np.log10(chances[np.arange(len(chances)), tokens.classes[part]] / total)
                 found = common.find(tokens.hashes)
                 rare = found == 0
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=size))]).astype(np.int32)
