@@ -5,8 +5,8 @@ enough, their smallest members have a known number of hashes in common. So:
 
 1. Each distinct set gives its smallest hashes. A set that shares too few of them with
    other sets is finished: it links with nothing. Most documents end here.
-2. The others are connected over the hashes they share, rarest first, into families that
-   hold all possible links.
+2. The others are tested again with more of their hashes, and connected over the rarest that
+   they share, into families that hold all possible links.
 3. Within a family the sets are stored in a prefix tree and searched in it. Overlaps of a
    path are computed once for all sets below it, and a subtree is left when what remains of
    its sets cannot reach the threshold.
@@ -39,16 +39,20 @@ class Threshold:
         """How many of the smallest hashes of a set of n hold one in common with any partner."""
         return n - -(-self.percent * n // 100) + 1
 
-    def shared(self, n):
-        """Common hashes that two sets of n or more have in the prefixes that are looked at."""
-        return np.maximum(1, self.reach(n) * 3 // 4)
+    def shared(self, n, wide: bool):
+        """Common hashes that two sets of n or more have among the smallest that are looked at.
 
-    def prefix(self, n):
-        return self.reach(n) + self.shared(n) - 1
+        A wide look takes about four times as many as `reach`, and short sets as a whole.
+        """
+        reach = self.reach(n)
+        return min(n - reach + 1, max(24, 3 * reach)) if wide else max(1, reach // 2)
 
-    def least_shared(self, n):
+    def prefix(self, n, wide: bool):
+        return self.reach(n) + self.shared(n, wide) - 1
+
+    def least_shared(self, n, wide: bool):
         """The same for a set of n and its smallest possible partner."""
-        return self.shared(-(-self.percent * n // 100))
+        return self.shared(-(-self.percent * n // 100), wide)
 
     def met(self, common, total):
         """Whether `common` of two sets with `total` members together suffice."""
@@ -67,7 +71,7 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
-    """doc_id, text_key, n_shingles, sig (null without words), the smallest hashes and how many must be shared.
+    """doc_id, text_key, n_shingles, sig (null without words), smallest hashes and how many must be shared.
 
     A task gives the hashes of equal sets once.
     """
@@ -80,31 +84,52 @@ def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
                 sig = _signature(members) if n else None
                 counts.append(n)
                 sigs.append(sig)
-                needs.append(int(threshold.least_shared(n)) if n else 0)
-                lists.append(None if sig is None or sig in seen else members[:threshold.prefix(n)].view(np.int64))
+                needs.append(threshold.least_shared(n, False) if n else 0)
+                lists.append(None if sig is None or sig in seen else members[:threshold.prefix(n, False)])
                 seen.add(sig)
-            ends = np.cumsum([0, *(0 if x is None else len(x) for x in lists)]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int64), *(x for x in lists if x is not None)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(sigs, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(needs, pa.int64())],
+                 _hash_lists(lists), pa.array(needs, pa.int64())],
                 names=["doc_id", "text_key", "n_shingles", "sig", "hashes", "need"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         run, "doc_id bigint, text_key bigint, n_shingles bigint, sig bigint, hashes array<bigint>, need bigint")
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """(sig, family) of the sets that may link; links never cross families."""
-    rows = sets.where("size(hashes) > 0").select("sig", "need", F.explode("hashes").alias("hash"))
-    shared = (rows.groupBy("hash").agg(F.min("sig").alias("first"), F.max("sig").alias("last"), F.count("*").alias("n"))
+def _hash_lists(lists: list[np.ndarray | None]) -> pa.ListArray:
+    ends = np.cumsum([0, *(0 if x is None else len(x) for x in lists)]).astype(np.int32)
+    flat = np.concatenate([np.zeros(0, np.uint64), *(x for x in lists if x is not None)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+
+
+def shared_hashes(sets: DataFrame) -> DataFrame:
+    """(hash, sig, first): the hashes that other sets have too, with the smallest signature that has them."""
+    rows = sets.select(F.explode("hashes").alias("hash"), "sig")
+    shared = (rows.groupBy("hash").agg(F.min("sig").alias("first"), F.max("sig").alias("last"))
               .where("first != last").drop("last"))
-    # Both partners may do without their most frequent hashes, as long as one in common is left.
-    spare = F.expr("slice(places, 1, cast(size(places) - (need - 1) div 2 as int))")
-    near = (rows.join(shared, "hash").groupBy("sig", "need")
-            .agg(F.array_sort(F.collect_set(F.struct("n", "hash", "first"))).alias("places"))
-            .where("size(places) >= need")
-            .select("sig", F.explode(F.array_distinct(F.transform(spare, lambda p: p["first"]))).alias("first")))
+    return rows.join(shared, "hash")
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """sig, text_key, doc_id and copies of the sets that share enough of their smallest hashes."""
+    known = (sets.where("sig is not null").groupBy("sig")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("row"), F.first("need").alias("need")))
+    counts = shared_hashes(sets).groupBy("sig").agg(F.count_distinct("hash").alias("found"))
+    return known.join(counts, "sig").where("found >= need").select("sig", "row.text_key", "row.doc_id", "copies")
+
+
+def families(sets: DataFrame) -> DataFrame:
+    """(sig, family) of the sets (sig, hashes, need) that may link; links never cross families.
+
+    Hashes are ordered by how many sets have them. Two linked sets have `need` or more in
+    common, so both keep the rarest of those when they leave out their last `need` - 1.
+    """
+    rows = cut_lineage(shared_hashes(sets))
+    often = rows.groupBy("hash").agg(F.count("*").alias("n"))
+    kept = F.expr("slice(places, 1, cast(size(places) - need + 1 as int))")
+    near = (rows.join(often, "hash").groupBy("sig").agg(F.array_sort(F.collect_set(F.struct("n", "hash", "first"))).alias("places"))
+            .join(sets.select("sig", "need").distinct(), "sig").where("size(places) >= need")
+            .select("sig", F.explode(F.array_distinct(F.transform(kept, lambda p: p["first"]))).alias("first")))
     near = cut_lineage(near)
     roots = components(near.select(F.col("sig").alias("a"), F.col("first").alias("b")))
     return (near.select("sig").distinct().join(roots, F.col("sig") == F.col("node"), "left")
@@ -170,6 +195,8 @@ def link_sets(left: list[np.ndarray], right: list[np.ndarray] | None, threshold:
 def _join_family(size_threshold: Threshold):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
+        _, first = np.unique(table.column("sig").to_numpy(), return_index=True)     # repeated rows
+        table = table.take(pa.array(first))
         sigs, copies, blocks = (table.column(n).to_numpy() for n in ("sig", "copies", "block"))
         sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table.column("members").combine_chunks()]
         order = np.argsort(blocks != left, kind="stable")
@@ -207,22 +234,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     threshold = Threshold(percent)
     sets = stored(prefixes(docs, size, threshold), "shingle-sets")
-    family = cut_lineage(families(sets))
-    copies = sets.where("sig is not null").groupBy("sig").agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"))
-    wanted = cut_lineage(copies.join(family, "sig").select("text_key", "sig", "family", "copies"))
+    wanted = cut_lineage(candidates(sets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [m.tobytes() for m in _sets(batch.column("text"), size)]
+            members = list(_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in ("sig", "family", "copies")), pa.array(members, pa.binary())],
-                names=["sig", "family", "copies", "members"])
-
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(small_side(wanted, 32), "text_key")
-    members = (texts.select("text", "sig", "family", "copies")
-               .mapInArrow(run, "sig bigint, family bigint, copies bigint, members binary")
-               .dropDuplicates(["sig"]))
-    blocks = in_block_pairs(stored(members, "family-sets"), ["family"], F.length("members") / 8, FAMILY_HASHES)
+                [batch.column("sig"), batch.column("copies"), pa.array([m.tobytes() for m in members], pa.binary()),
+                 _hash_lists([m[:threshold.prefix(len(m), True)] for m in members]),
+                 pa.array([threshold.least_shared(len(m), True) for m in members], pa.int64())],
+                names=["sig", "copies", "members", "hashes", "need"])
+
+    right = small_side(wanted.withColumnRenamed("doc_id", "of"), 40)
+    texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(right, "text_key")
+             .where(F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "sig", "copies"))
+    members = stored(texts.mapInArrow(
+        run, "sig bigint, copies bigint, members binary, hashes array<bigint>, need bigint"), "family-sets")
+    family = cut_lineage(families(members))
+    members = members.select("sig", "copies", "members").join(small_side(family, 16), "sig")
+    blocks = in_block_pairs(members, ["family"], F.length("members") / 8, FAMILY_HASHES)
     found = blocks.groupBy("family", "left_block", "right_block").applyInArrow(
         _join_family(threshold), "sig bigint, root bigint, links bigint")
     return classes(sets.select("doc_id", "text_key", "n_shingles", "sig"), found, "doc_id").select(
