@@ -171,25 +171,41 @@ class PrefixTree:
 
 
 def link_sets(left: list[np.ndarray], right: list[np.ndarray] | None, threshold: Threshold,
-              at_once: int = 256) -> Iterator[tuple[int, int]]:
+              at_once: int = 256, cells: int = 1 << 25) -> Iterator[tuple[int, int]]:
     """Linked pairs between two lists of hash sets, or (right is None) within one, i < j.
 
-    Frequent members come first in the tree, so that similar sets share long beginnings.
+    The left sets are stored in trees of `at_once` sets of similar size. Only right sets of a
+    fitting size, with enough members known to the tree, are searched in it. Frequent members
+    come first in a tree, so that similar sets share long beginnings.
     """
-    members = left + (right or [])
-    values, ids, counts = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
-    rank = np.empty(len(values), np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    ranked = [np.sort(part) for part in np.split(rank[ids], np.cumsum([len(m) for m in members])[:-1])]
-    tree = PrefixTree(ranked[:len(left)])
-    probes = ranked if right is None else ranked[len(left):]
-    for lo in range(0, len(probes), at_once):
-        part = probes[lo:lo + at_once]
-        queries = np.zeros((len(values), len(part)), bool)
-        for q, members_of in enumerate(part):
-            queries[members_of, q] = True
-        for i, found in tree.search(queries, np.array([len(p) for p in part]), threshold):
-            yield from ((i, lo + q) for q in found.tolist() if right is not None or i < lo + q)
+    probes = left if right is None else right
+    sizes = np.array([len(p) for p in probes])
+    by_size = sorted(range(len(left)), key=lambda i: len(left[i]))
+    for lo in range(0, len(left), at_once):
+        chunk = by_size[lo:lo + at_once]
+        least, most = len(left[chunk[0]]), len(left[chunk[-1]])
+        values, ids, counts = np.unique(np.concatenate([left[i] for i in chunk]), return_inverse=True, return_counts=True)
+        rank = np.empty(len(values), np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
+        cuts = np.cumsum([len(left[i]) for i in chunk])[:-1]
+        tree = PrefixTree([np.sort(part) for part in np.split(rank[ids], cuts)])
+        fitting = np.flatnonzero((100 * sizes >= threshold.percent * least) & (threshold.percent * sizes <= 100 * most))
+        known, numbers = [], []
+        for q in fitting.tolist():
+            at = np.minimum(np.searchsorted(values, probes[q]), len(values) - 1)
+            members = rank[at[values[at] == probes[q]]]
+            if threshold.met(len(members), sizes[q] + max(least, len(members))):
+                known.append(members)
+                numbers.append(q)
+        width = max(1, cells // len(values))
+        for first in range(0, len(known), width):
+            part = known[first:first + width]
+            queries = np.zeros((len(values), len(part)), bool)
+            for column, members in enumerate(part):
+                queries[members, column] = True
+            for i, found in tree.search(queries, sizes[numbers[first:first + width]], threshold):
+                i = chunk[i]
+                yield from ((i, numbers[first + q]) for q in found.tolist() if right is not None or i < numbers[first + q])
 
 
 def _join_family(size_threshold: Threshold):
