@@ -31,11 +31,22 @@ from pyspark.sql import functions as F
 
 from nestload.functions import names
 from nestload.functions.dates import DATETIME_PATTERN
+from nestload.session import cut_lineage
 
 INT_TEXT = r"^\s*[-+]?\d+\s*$"
 NUM_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
+def _is_datetime(text: Column) -> Column:
+    """Date-time text that names a real moment (not, say, February 30)."""
+    return text.rlike(DATETIME_PATTERN) & F.try_to_timestamp(text).isNotNull()
+
+
+def _is_number(text: Column, kind: str) -> Column:
+    """Text that a column of `kind` can hold; digits beyond its range are none."""
+    return F.coalesce(text.rlike(INT_TEXT if kind == "bigint" else NUM_TEXT) & text.try_cast(kind).isNotNull(), F.lit(False))
+
+
 def kind_of(x: Column) -> Column:
     """The kind of a variant value: object, array, null, bigint, double, boolean, string or timestamp."""
     s = F.schema_of_variant(x)
@@ -44,9 +55,10 @@ def kind_of(x: Column) -> Column:
             .when(s.startswith("ARRAY"), F.lit("array"))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
+            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"),   # whole numbers beyond bigint keep their digits as text
+                  F.when(F.try_variant_get(x, "$", "bigint").isNotNull(), F.lit("bigint")).otherwise(F.lit("string")))
             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
-            .when(s == "STRING", F.when(F.try_variant_get(x, "$", "string").rlike(DATETIME_PATTERN), F.lit("timestamp"))
+            .when(s == "STRING", F.when(_is_datetime(F.try_variant_get(x, "$", "string")), F.lit("timestamp"))
                   .otherwise(F.lit("string")))
             .otherwise(F.lit("string")))
 
@@ -85,8 +97,7 @@ class RecordSchema:
                 yield t, c
 
 
-def explode_levels(records: DataFrame, value: str, order: Column, table: str, group: list | None = None,
-                   max_depth: int = 8) -> tuple[DataFrame, list]:
+def explode_levels(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> tuple[DataFrame, list]:
     """All (table, path, value) pairs of the records, level by level.
 
     Returns rows (group..., _t, _p, _ord, _pos, _k, _x): `_t` the encoded table (root name,
@@ -100,7 +111,7 @@ def explode_levels(records: DataFrame, value: str, order: Column, table: str, gr
                          order.alias("_ord"), F.array().cast("array<int>").alias("_pos"), F.col(value).alias("_x"))
     lvl = lvl.withColumn("_k", kind_of(F.col("_x"))).persist()
     levels = [lvl]
-    for _ in range(max_depth):
+    while True:
         containers = lvl.filter(F.col("_k").isin("object", "array"))
         if containers.isEmpty():
             break
@@ -114,7 +125,9 @@ def explode_levels(records: DataFrame, value: str, order: Column, table: str, gr
             F.posexplode(F.try_variant_get(F.col("_x"), "$", "array<variant>")).alias("_i", "_v"))
         arrs = arrs.select(*group, "_t", F.array().cast("array<string>").alias("_p"), "_ord",
                            F.concat("_pos", F.array(F.col("_i").cast("int"))).alias("_pos"), F.col("_v").alias("_x"))
-        lvl = objs.unionByName(arrs).withColumn("_k", kind_of(F.col("_x"))).persist()
+        lvl = objs.unionByName(arrs).withColumn("_k", kind_of(F.col("_x")))
+        # A level reads the one above twice, so deep records need their plan cut now and then.
+        lvl = cut_lineage(lvl) if len(levels) % 4 == 0 else lvl.persist()
         levels.append(lvl)
     out = levels[0]
     for x in levels[1:]:
@@ -128,11 +141,10 @@ def _decode_table(t: str):
     return parts[0], [tuple(p.split("\u0002")) if p else () for p in parts[1:]]
 
 
-def path_facts(records: DataFrame, value: str, order: Column, table: str, group: list | None = None,
-               max_depth: int = 8) -> list[dict]:
+def path_facts(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> list[dict]:
     """Facts per (group..., encoded table, path, kind), collected: schema-sized rows."""
     group = group or []
-    lv, persisted = explode_levels(records, value, order, table, group, max_depth)
+    lv, persisted = explode_levels(records, value, order, table, group)
     is_elem_row = F.size("_p") == 0
     dbl = F.try_variant_get(F.col("_x"), "$", "double")
     txt = F.try_variant_get(F.col("_x"), "$", "string")
@@ -150,11 +162,11 @@ def path_facts(records: DataFrame, value: str, order: Column, table: str, group:
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("_ord", "_pos")).alias("first"),
         F.count_if((F.col("_k") == "double") & (dbl % 1 != 0)).alias("n_frac"),
-        F.count_if(F.col("_k").isin("string", "timestamp") & ~txt.rlike(INT_TEXT)).alias("n_not_int"),
-        F.count_if(F.col("_k").isin("string", "timestamp") & ~txt.rlike(NUM_TEXT)).alias("n_not_num"),
+        F.count_if(F.col("_k").isin("string", "timestamp") & ~_is_number(txt, "bigint")).alias("n_not_int"),
+        F.count_if(F.col("_k").isin("string", "timestamp") & ~_is_number(txt, "double")).alias("n_not_num"),
         F.min(F.when((F.col("_k") == "double") & (dbl % 1 != 0), F.struct("_ord", "_pos"))).alias("first_frac"),
-        F.min(F.when(~txt.rlike(INT_TEXT), F.struct("_ord", "_pos"))).alias("first_not_int"),
-        F.min(F.when(~txt.rlike(NUM_TEXT), F.struct("_ord", "_pos"))).alias("first_not_num"),
+        F.min(F.when(~_is_number(txt, "bigint"), F.struct("_ord", "_pos"))).alias("first_not_int"),
+        F.min(F.when(~_is_number(txt, "double"), F.struct("_ord", "_pos"))).alias("first_not_num"),
     )
     st = facts.schema["first"].dataType
     table_rows = table_rows.select(*[F.col(c).cast(st).alias(c) if c.startswith("first") else F.col(c)
@@ -199,17 +211,7 @@ def _misfits(base: str, r: dict):
     return r["n"], r["first"]
 
 
-# Most columns one table may get. Objects keyed by data (ids, dates) would otherwise create a
-# column per distinct key; such a field should be read as a map instead.
-MAX_COLUMNS_PER_TABLE = 5000
-
-
-class TooManyColumns(ValueError):
-    """A table would get more columns than `MAX_COLUMNS_PER_TABLE`."""
-
-
-def build_schema(fact_rows: list, root: str, stored: dict | None = None,
-                 max_columns: int = MAX_COLUMNS_PER_TABLE) -> RecordSchema:
+def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> RecordSchema:
     """Decide tables, columns, types and variant columns from collected facts.
 
     stored: {(table, column): type} of columns already stored; they keep their type and only
@@ -252,8 +254,6 @@ def build_schema(fact_rows: list, root: str, stored: dict | None = None,
                               first=_order_key(first["first"]), variant_counts=counts, variant_first=firsts)
         schema.tables[tname].columns[path] = cs
     for t in schema.tables.values():
-        if len(t.columns) > max_columns:
-            raise TooManyColumns(f"{t.name} would get {len(t.columns)} columns; read its keyed objects as maps")
         for c in t.columns.values():
             c.n_nulls = t.n_rows - c.n_values
     return schema
@@ -288,10 +288,10 @@ def merge_groups(fact_rows: list, group: str, exclude=frozenset()) -> list:
     return list(out.values())
 
 
-def discover(records: DataFrame, value: str, order: Column, table: str, max_depth: int = 8,
+def discover(records: DataFrame, value: str, order: Column, table: str,
              stored: dict | None = None) -> RecordSchema:
     """Infer the normalized schema of the variant column `value` of `records`."""
-    return build_schema(path_facts(records, value, order, table, None, max_depth), table, stored)
+    return build_schema(path_facts(records, value, order, table), table, stored)
 
 
 def stored_types(tables: dict) -> dict:
@@ -322,10 +322,10 @@ def fits_expr(x: Column, base: str) -> Column:
     k = kind_of(x)
     if base == "bigint":
         return (k == "bigint") | ((k == "double") & (F.try_variant_get(x, "$", "double") % 1 == 0)) | (
-            k.isin("string", "timestamp") & F.try_variant_get(x, "$", "string").rlike(INT_TEXT))
+            k.isin("string", "timestamp") & _is_number(F.try_variant_get(x, "$", "string"), base))
     if base == "double":
         return k.isin("bigint", "double") | (k.isin("string", "timestamp")
-                                             & F.try_variant_get(x, "$", "string").rlike(NUM_TEXT))
+                                             & _is_number(F.try_variant_get(x, "$", "string"), base))
     if base == "string":
         return k.isin("string", "timestamp")
     return k == base
@@ -387,18 +387,17 @@ def _first_of(e):
     return ((),)
 
 
-def _json_key(key: str) -> str:
-    return "['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
-
-
 def _get(x: Column, key: str) -> Column:
-    return F.try_variant_get(x, "$" + _json_key(key), "variant")
+    if "'" in key or "\\" in key:   # a path cannot name every key
+        return F.try_variant_get(x, "$", "map<string,variant>")[key]
+    return F.try_variant_get(x, f"$['{key}']", "variant")
 
 
 def _array_for(x: Column, child: TableSchema, schema: RecordSchema) -> Column:
     arr = F.try_variant_get(x, "$", "array<variant>")
     scalar = child.columns.get(())
-    if scalar is not None and scalar.data_type != "null" and not any(len(p) for p in child.columns):
+    if scalar is not None and scalar.data_type != "null" and not scalar.variants and not any(
+            len(p) for p in child.columns):
         return F.transform(arr, lambda e: convert(e, scalar.data_type))
     return F.transform(arr, lambda e: F.struct(*[c.alias(n) for n, c in _element_fields(e, child, schema)]))
 

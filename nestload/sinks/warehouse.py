@@ -16,11 +16,6 @@ The current contents of a table follow from its write disposition:
 
 The ledger is one row per load and stays small (loads are days or micro-batches, not rows),
 so it is broadcast behind a row-count check.
-
-Compaction bounds the reads of a long merge history: `compact` writes the current view of a
-root table and its child tables as one more load (a base load, listed in the ledger's
-`compacts`), and merged reads start from the latest base instead of the first load. The
-older partitions stay in place, so views as of an earlier load still work.
 """
 
 from __future__ import annotations
@@ -45,8 +40,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("n_root_rows", T.LongType(), True),
     T.StructField("schema_hash", T.StringType(), True),
     T.StructField("tag", T.StringType(), True),
-    # Tables this load rewrote as their compacted current view (null for ordinary loads).
-    T.StructField("compacts", T.ArrayType(T.StringType()), True),
 ])
 # The ledger is broadcast to table scans only while it holds at most this many loads.
 BROADCAST_LEDGER_MAX_ROWS = 1_000_000
@@ -116,8 +109,7 @@ class Warehouse:
             for e in entries:
                 rows.append((e[SYS_LOAD_ID], int(e["load_seq"]), e.get("dataset", self.dataset),
                              e.get("status", "completed"), e.get("inserted_at", now), e.get("replaces"),
-                             e.get("n_root_rows"), e.get("schema_hash"), e.get("tag"),
-                             e.get("compacts")))
+                             e.get("n_root_rows"), e.get("schema_hash"), e.get("tag")))
             entries = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
         cols = []
         for f in LEDGER_SCHEMA.fields:
@@ -175,13 +167,9 @@ class Warehouse:
                 f.result()
 
     # ---- current views -------------------------------------------------------------------
-    def _with_seq(self, df: DataFrame, min_seq: int | None = None, max_seq: int | None = None,
-                  bases: bool = False) -> DataFrame:
-        """Join the load order onto stored rows; base loads only when `bases` (their rows
-        repeat what earlier loads wrote)."""
+    def _with_seq(self, df: DataFrame, min_seq: int | None = None, max_seq: int | None = None) -> DataFrame:
+        """Join the load order onto stored rows."""
         led = self.ledger().filter(F.col("status") == "completed")
-        if not bases:
-            led = led.filter(F.col("compacts").isNull())
         led = led.groupBy(SYS_LOAD_ID).agg(F.max("load_seq").alias("load_seq"))
         if min_seq is not None:
             led = led.filter(F.col("load_seq") >= min_seq)
@@ -195,9 +183,7 @@ class Warehouse:
 
     def appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         raw = self.raw(table, schema)
-        loads = self.completed().join(self.ledger().filter(F.col("compacts").isNotNull()).select(SYS_LOAD_ID),
-                                      SYS_LOAD_ID, "left_anti")
-        return raw.join(checked_broadcast(loads.select(SYS_LOAD_ID), BROADCAST_LEDGER_MAX_ROWS),
+        return raw.join(checked_broadcast(self.completed().select(SYS_LOAD_ID), BROADCAST_LEDGER_MAX_ROWS),
                         SYS_LOAD_ID, "left_semi")
 
     def replaced(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -242,50 +228,13 @@ class Warehouse:
         """One row per key: greatest `order` first (if given), then the latest load.
 
         `min_seq` / `max_seq` restrict the view to a range of loads (as of a load, or the
-        net change of a group of loads). Without `min_seq` the view starts at the latest
-        base load of `table` at or before `max_seq`, so only its partition and those of later
-        loads are read (the literal bound lets Spark prune the older partitions).
+        net change of a group of loads).
         """
         raw = self.raw(table, schema)
-        if min_seq is None:
-            base = self.base_seq(table, max_seq)
-            rows = self._with_seq(raw, base, max_seq, bases=True) if base is not None \
-                else self._with_seq(raw, None, max_seq)
-        else:
-            rows = self._with_seq(raw, min_seq, max_seq)
+        rows = self._with_seq(raw, min_seq, max_seq)
         order_cols = list(order or []) + [F.col("load_seq")]
         return latest_per_key(rows, key, order_cols).select(*raw.columns)
 
-    def base_seq(self, table: str, max_seq: int | None = None) -> int | None:
-        """`load_seq` of the latest completed base load of `table` (one ledger aggregate)."""
-        led = self.ledger().filter((F.col("status") == "completed") & F.array_contains(F.col("compacts"), table))
-        if max_seq is not None:
-            led = led.filter(F.col("load_seq") <= max_seq)
-        return led.agg(F.max("load_seq")).first()[0]
-
-    def compact(self, table: str, key: list, order: list | None = None, children: tuple = (),
-                load_id: str | None = None) -> str:
-        """Write the current merged view of root `table` and its `children` as one base load.
-
-        The surviving root rows and the child rows that follow them are rewritten under the
-        new load id, so children keep following their root after compaction. Both views are
-        checkpointed to the shared folder first: the writes then read stable files rather
-        than the table folders they write into, and a lost executor recomputes nothing
-        older. The ledger row comes last, as for every load; until then the base is
-        invisible. Returns the base load's id.
-        """
-        from nestload.session import cut_lineage
-        seq = (self.ledger().agg(F.max("load_seq")).first()[0] or 0) + 1
-        load_id = load_id or f"compact-{seq}"
-        roots = cut_lineage(self.merged(table, key, order))
-        outputs = {table: roots}
-        for child in children:
-            outputs[child] = cut_lineage(self.children_of(child, roots))
-        self.write_all({name: df.withColumn(SYS_LOAD_ID, F.lit(load_id)) for name, df in outputs.items()})
-        self.commit([{SYS_LOAD_ID: load_id, "load_seq": seq, "tag": "compaction",
-                      "compacts": [table, *children]}])
-        return load_id
-
     def children_of(self, child_table: str, roots: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Rows of a child table written together with the surviving version of their root."""
         live = roots.select(F.col(SYS_ID).alias(SYS_ROOT_ID), F.col(SYS_LOAD_ID))

@@ -106,8 +106,11 @@ def counted_pages(requests: DataFrame, url_col: str, policy: RetryPolicy, transp
     """
     from pyspark.sql import functions as F
 
-    first = fetch(requests.withColumn("page", F.lit(1)).withColumn("_url", _with_page(F.col(url_col), F.lit(1))),
-                  "_url", policy, transport, timeout, partitions, sleep)
+    from nestload.session import cut_lineage
+
+    # Kept, as both the result and round two read it and a page must be fetched once.
+    first = cut_lineage(fetch(requests.withColumn("page", F.lit(1)).withColumn("_url", _with_page(F.col(url_col), F.lit(1))),
+                              "_url", policy, transport, timeout, partitions, sleep))
     declared = F.regexp_extract(F.col("body"), r"<[A-Za-z_:]*data\b[^>]*\bpages=\"(\d+)\"", 1).try_cast("int")
     more = (first.filter((F.col("status") == 200) & (declared > 1))
             .select(*requests.columns, F.explode(F.sequence(F.lit(2), declared)).alias("page")))
@@ -117,8 +120,7 @@ def counted_pages(requests: DataFrame, url_col: str, policy: RetryPolicy, transp
 
 
 def open_pages(requests: DataFrame, url_col: str, per_page_col: str, policy: RetryPolicy, transport=None,
-               timeout: float = 30.0, partitions: int = 8, cap_col: str | None = None, max_pages: int = 10_000,
-               sleep=time.sleep) -> DataFrame:
+               timeout: float = 30.0, partitions: int = 8, cap_col: str | None = None, sleep=time.sleep) -> DataFrame:
     """Walk JSON-array pages 1, 2, ... for every request until a page is empty, short or fails.
 
     The number of pages is unknown in advance, so each request's walk runs in one task; the
@@ -127,6 +129,7 @@ def open_pages(requests: DataFrame, url_col: str, per_page_col: str, policy: Ret
     Returns one row per fetched page.
     """
     import datetime as dt
+    import itertools
     import json as _json
 
     import pandas as pd
@@ -141,7 +144,7 @@ def open_pages(requests: DataFrame, url_col: str, per_page_col: str, policy: Ret
                 per_page = int(row[per_page_col])
                 cap = row.get(cap_col) if cap_col else None
                 seen = 0
-                for page in range(1, max_pages + 1):
+                for page in itertools.count(1):
                     url = row[url_col].replace("{page}", str(page))
                     status, body, attempts, error = fetch_one(url, transport, policy, timeout, sleep)
                     fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

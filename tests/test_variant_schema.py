@@ -68,3 +68,23 @@ def test_shape_changes_feed_column_subcolumns_and_table(spark):
     root = {r.n: r.asDict() for r in norm["t"].collect()}
     assert root[0]["f__v_bigint"] == 5 and root[1]["f__a"] == "x"
     assert [r.b for r in norm["t__f"].collect()] == [True]
+
+
+def test_no_value_is_lost_to_range_calendar_depth_or_names(spark):
+    """Made-up records: each later value misfits the column that the first one opened."""
+    deep = '{"a":' * 12 + "7" + "}" * 12
+    rows = [(1, '{"n": 1, "t": "2026-01-02T00:00:00Z", "xs": [1, 2], "driver\'s": "x", "d": %s}' % deep),
+            (2, '{"n": 99999999999999999999, "t": "2026-02-30T00:00:00Z", "xs": [4.5, "x"]}'),
+            (3, '{"n": "99999999999999999999"}')]
+    records = spark.createDataFrame(rows, "id int, body string").selectExpr("id", "parse_json(body) as v")
+    schema = vs.discover(records, "v", F.col("id"), "r")
+    out = {r["id"]: r for r in vs.to_struct(records, "v", schema, ["id"]).collect()}
+    assert out[1]["n"] == 1 and out[1]["driver's"] == "x"
+    assert out[2]["n__v_string"] == out[3]["n__v_string"] == "99999999999999999999"
+    assert out[2]["t"] is None and out[2]["t__v_string"] == "2026-02-30T00:00:00Z"
+    assert [x["value"] for x in out[1]["xs"]] == [1, 2]
+    assert (out[2]["xs"][0]["value__v_double"], out[2]["xs"][1]["value__v_string"]) == (4.5, "x")
+    inner = out[1]["d"]
+    for _ in range(12):
+        inner = inner["a"]
+    assert inner == 7

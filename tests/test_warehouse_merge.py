@@ -91,25 +91,3 @@ def _view(wh, max_seq=None):
     got_roots = sorted((r.id, r.updated_at) for r in roots.collect())
     got_labels = sorted((r._sys_root_id, r.name) for r in wh.children_of("issues__labels", roots).collect())
     return got_roots, got_labels
-
-
-def test_compaction_keeps_current_and_earlier_views(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    _load(spark, wh, LOAD1, "l1", 1)
-    _load(spark, wh, LOAD2, "l2", 2)
-    before, as_of_1 = _view(wh), _view(wh, max_seq=1)
-    base = wh.compact("issues", ["id"], children=("issues__labels",))
-    assert wh.base_seq("issues") == 3
-    assert _view(wh) == before
-    assert _view(wh, max_seq=1) == as_of_1
-    # Base rows are not counted again by append reads.
-    assert wh.appended("issues").count() == 4
-    # A later load still replaces a compacted row and its children.
-    load3 = [(2, "2026-01-09T00:00:00Z", [("new",)]), (4, "2026-01-09T00:00:00Z", [])]
-    _load(spark, wh, load3, "l3", 4)
-    roots, labels = _view(wh)
-    assert [r[0] for r in roots] == [1, 2, 3, 4]
-    assert sorted(n for _, n in labels) == ["new", "tie"]
-    # The current view reads only the base and later loads.
-    survivors = wh.merged("issues", ["id"])
-    assert {r._sys_load_id for r in survivors.collect()} == {base, "l3"}
