@@ -36,7 +36,8 @@ def in_block_pairs(items: DataFrame, group: list[str], weight: Column, limit: in
 
     Adds `block` (the item's own) and `left_block` <= `right_block` (the pair a row is for).
     Every two items of a group meet in exactly one pair, so a group of any size is complete
-    while a task holds two blocks at most. Small groups are one block.
+    while a task holds two blocks at most. Small groups are one block. Rows are dealt by pair:
+    a partitioning by group alone, which the join may leave, would put all its pairs in one task.
     """
     sizes = (items.groupBy(*group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
              .where("blocks > 1"))
@@ -44,7 +45,8 @@ def in_block_pairs(items: DataFrame, group: list[str], weight: Column, limit: in
     known = known.withColumn("block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
     return (known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("left_block", F.least("block", "other"))
-            .withColumn("right_block", F.greatest("block", "other")).drop("other", "blocks"))
+            .withColumn("right_block", F.greatest("block", "other")).drop("other", "blocks")
+            .repartition(*group, "left_block", "right_block"))
 
 
 def components(edges: DataFrame) -> DataFrame:
