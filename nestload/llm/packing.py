@@ -9,13 +9,14 @@ partition stays short. There is no shuffle, and a lost task gives the same seque
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,45 +29,29 @@ _PIECE = pa.struct([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_
 _ARROW = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))])
 
 
-class WordTokenizer:
-    """Ids of whole texts from a byte-level BPE tokenizer, with the ids of words remembered.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""      # of byte-level BPE
 
-    Such a tokenizer never merges across a space between two words, so a text may be cut
-    there and each part looked up. The memory is emptied when it holds `max_words` parts.
-    """
-
-    _unsafe = re.compile(r"\s (?!\S)")          # white space that must stay together
-    _safe_cut = re.compile(r"(?<=\S)(?= \S)")
-
-    def __init__(self, path: str, max_words: int = 250_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a `tokenizers` JSON file, for the faster tiktoken library.
 
-    def _parts(self, text: str) -> list[str]:
-        if self._unsafe.search(text):
-            return self._safe_cut.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self._safe_cut.split(text)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        for lo in range(0, len(texts), 64):
-            split = [self._parts(t) for t in texts[lo:lo + 64]]
-            new = list(set().union(*split).difference(self.known))
-            if len(self.known) + len(new) > self.max_words:
-                self.known.clear()
-                new = list(set().union(*split))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            for parts in split:
-                yield b"".join(map(self.known.__getitem__, parts))
+    Gives the same ids, as the file numbers its tokens in the order of their merges. Special
+    tokens that occur in a text are ordinary text.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    if (content.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or content.get("normalizer"):
+        raise ValueError(f"{path} is not a byte-level BPE tokenizer")
+    special = {token["content"] for token in content["added_tokens"]}
+    # The file writes a byte as its Latin-1 character, or from U+0100 on if that is not printable.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+_encodings: dict[str, tiktoken.Encoding] = {}
 
 
 class WindowPacker:
@@ -127,19 +112,20 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
     `tokenizer_path` must exist on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _tokenizers:
-            _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
-        tokenizer = _tokenizers[tokenizer_path]
+        if tokenizer_path not in _encodings:
+            _encodings[tokenizer_path] = load_encoding(tokenizer_path)
+        encoding = _encodings[tokenizer_path]
         packer = WindowPacker(length, open_windows, max_gap)
         next_id = TaskContext.get().partitionId() << 36
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
 
         def closed() -> Iterator[list[tuple]]:
             for batch in batches:
                 for lo in range(0, batch.num_rows, 256):
                     ids, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
-                    for doc_id, tokens in zip(ids, tokenizer.encode([t or "" for t in texts])):
-                        yield from packer.add(doc_id, np.frombuffer(tokens + end, "<u4"))
+                    for doc_id, text in zip(ids, texts):
+                        tokens = encoding.encode_to_numpy(text or "", disallowed_special=())
+                        yield from packer.add(doc_id, np.concatenate([tokens, end]))
             yield from packer.finish()
 
         rows: list[tuple] = []
