@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nestload.llm.linking import stored
 from nestload.session import cut_lineage, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,9 +76,9 @@ def plan_mix(measured: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
     sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     budget = F.round("target").cast("long")
     whole = F.greatest("source_size", F.lit(1))
-    targets = cut_lineage(source_targets(sources, weights, most).select(
+    targets = stored(source_targets(sources, weights, most).select(
         "source", "source_size", "target", ((budget - budget % whole) / whole).cast("long").alias("epochs"),
-        (budget % whole).alias("rest"), F.ceil(F.col("docs") / RANGE_ROWS).alias("ranges")))
+        (budget % whole).alias("rest"), F.ceil(F.col("docs") / RANGE_ROWS).alias("ranges")), "mix-targets")
     right = targets.select(F.col("source").alias("of"), "rest", "ranges")
     ranged = (measured.join(right, F.col("source").eqNullSafe(F.col("of"))).where("rest > 0 and size > 0")
               .withColumn("range", F.floor((1 - F.exp(-F.col("key") * 0.9)) * F.col("ranges"))))
@@ -92,8 +93,9 @@ def plan_mix(measured: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
             .withColumn("room", F.col("rest") - F.col("before") - F.coalesce(F.sum("words").over(keys), F.lit(0)))
             .where("room > 0 and room <= words")
             .select("of", F.col("key").alias("cut_key"), F.expr("room div rows").alias("cut_words")))
-    return (targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select("source", "source_size", "target", "epochs", "cut_key", "cut_words"))
+    # Stored, so that Spark knows its size and need not shuffle the documents to join it.
+    return stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+                  .select("source", "source_size", "target", "epochs", "cut_key", "cut_words"), "mix-plan")
 
 
 def apply_mix(measured: DataFrame, plan: DataFrame) -> DataFrame:
