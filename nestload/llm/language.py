@@ -188,6 +188,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     fails = (F.col("language") == NO_LANGUAGE) | (F.col("confidence") < least)
     dropped = (told.groupBy("text_key").agg(F.min(fails).alias("bad"))
                .where("bad").select(F.col("text_key").alias("dropped_key")))
+    dropped = stored(dropped, "dropped-texts")      # of a known size, so that documents are shuffled only if it is large
     return docs.where("trim(text) != ''").join(dropped, F.xxhash64(docs["text"]) == F.col("dropped_key"), "left_anti")
 
 
