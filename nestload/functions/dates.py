@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
-STAMP14_FORMAT = "yyyyMMddHHmmss"
-FILE_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 
 def shift_date(d: Column, days=0, weeks=0, months=0, years=0) -> Column:
@@ -27,16 +25,25 @@ def date_range_label(as_of: Column, days_overlap: Column) -> Column:
     return F.concat_ws(" ", F.date_format(start, DATE_FORMAT), F.date_format(as_of, DATE_FORMAT))
 
 
+def utc_text(ts: Column) -> Column:
+    """A timestamp in UTC as `yyyy-MM-dd HH:mm:ss`, whatever the session's time zone."""
+    since = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("string")
+
+
 def run_date(ts: Column) -> Column:
-    return F.date_format(ts, DATE_FORMAT)
+    """`yyyy-MM-dd` in UTC."""
+    return F.substring(utc_text(ts), 1, 10)
 
 
 def stamp14(ts: Column) -> Column:
-    return F.date_format(ts, STAMP14_FORMAT)
+    """`yyyyMMddHHmmss` in UTC."""
+    return F.translate(utc_text(ts), "- :", "")
 
 
 def file_stamp(ts: Column) -> Column:
-    return F.date_format(ts, FILE_STAMP_FORMAT)
+    """`yyyyMMdd_HHmmss` in UTC."""
+    return F.translate(utc_text(ts), " -:", "_")
 
 
 # Date-time text: a date, 'T' or a space, a time, an optional fraction and an optional offset.

@@ -25,6 +25,7 @@ from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS
 from nestload.session import new_run_dir, read_table
 from nestload.sinks.files import JSONL_SUFFIXES
 from nestload.sinks.warehouse import Warehouse
+from nestload.sources.json_pages import allow_repeated_keys, parsed
 
 ROOT = "listedcars"
 CHILD_TABLES = ["listedcars__images", "listedcars__catalog_features", "listedcars__vehicle_tags",
@@ -34,6 +35,7 @@ QUARANTINE = "listedcars_quarantine"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_table(spark, data_dir, "listing_lines")
 
 
@@ -52,14 +54,14 @@ def record_order() -> Column:
 def parsed_lines(df: DataFrame) -> DataFrame:
     """Read lines with `rec` (the payload as VARIANT) and `is_record` (a JSON object)."""
     read = df.filter(is_read_file(F.col("file_path")))
-    v = F.try_parse_json(F.col("payload"))
+    v = parsed(F.col("payload"))
     return read.select("*", v.alias("rec")).withColumn(
         "is_record", F.coalesce(F.schema_of_variant("rec").startswith("OBJECT"), F.lit(False)))
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Lines of read files that are not JSON objects, with a reason."""
-    reason = F.when(F.trim(F.col("payload")) == "", F.lit("empty")).otherwise(F.lit("malformed"))
+    reason = F.when(F.col("payload").rlike(r"^\s*$"), F.lit("empty")).otherwise(F.lit("malformed"))
     return parsed.filter(~F.col("is_record")).select("line_id", "file_path", "line_no", reason.alias("reason"),
                                                      "payload", "landed_at")
 
@@ -68,7 +70,7 @@ def file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: whether the scan reads it, and its lines, records and rejects."""
     df = lines(spark, data_dir)
     read = is_read_file(F.col("file_path"))
-    ok = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
+    ok = F.coalesce(F.schema_of_variant(parsed(F.col("payload"))).startswith("OBJECT"), F.lit(False))
     return df.groupBy("file_path").agg(
         F.first(read).alias("read"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -346,7 +348,7 @@ FROM listing_lines GROUP BY file_path
 """
 
 QUARANTINE_SQL = """
-SELECT line_id, file_path, line_no, CASE WHEN trim(payload) = '' THEN 'empty' ELSE 'malformed' END AS reason, payload
+SELECT line_id, file_path, line_no, CASE WHEN regexp_full_match(payload, '\\s*') THEN 'empty' ELSE 'malformed' END AS reason, payload
 FROM listing_lines
 WHERE (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
   AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END

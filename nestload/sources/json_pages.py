@@ -8,12 +8,27 @@ status-200 JSON array are rejects with a reason, never silent failures.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, which valid JSON may; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+_END = "end of the parsed text"
+
+
 def parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The text as VARIANT, or null unless all of it is one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed
+    as the first of two array elements, and the second one must be found right behind it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
+    whole = F.filter(F.array(pair), lambda v: F.try_variant_get(v, "$[1]", "string") == _END)
+    return F.get(F.transform(whole, lambda v: F.variant_get(v, "$[0]", "variant")), F.lit(0))
 
 
 def as_array(v: Column) -> Column:

@@ -37,7 +37,7 @@ def _records(data_dir):
         for pos, rec in enumerate(root.findall(NS + "data")):
             def text(name):
                 el = rec.find(NS + name)
-                return None if el is None or (el.text or "").strip() == "" else el.text.strip()
+                return None if el is None or not el.text else el.text
             ind, cty = rec.find(NS + "indicator"), rec.find(NS + "country")
             row = {"page_id": p.page_id, "position": pos, "indicator_id": ind.get("id"),
                    "indicator_text_text": text("indicator"), "country_id": cty.get("id"),

@@ -45,6 +45,19 @@ def test_date_range_label(spark):
     assert df.select(dates.date_range_label(F.col("as_of"), F.col("n"))).first()[0] == "2025-07-21 2026-01-17"
 
 
+def test_stamps_are_utc_in_any_session(spark):
+    # 02:30 on this day does not exist in New York, whose clocks skip it.
+    df = spark.createDataFrame([(1772937005,)], "s bigint").select(F.timestamp_seconds("s").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = df.select(dates.run_date(F.col("t")), dates.stamp14(F.col("t")), dates.file_stamp(F.col("t"))).first()
+            assert tuple(row) == ("2026-03-08", "20260308023005", "20260308_023005")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_datetime_text_rule(spark):
     texts = ["2026-01-05T10:00:00Z", "2026-01-01 01:03:34.497952", "2026-01-01T01:03:34+00:00", "2026-01-05", "2020",
              "Jan 5, 2026"]
