@@ -39,8 +39,8 @@ def in_block_pairs(items: DataFrame, group: list[str], weight: Column, limit: in
     while a task holds two blocks at most. Small groups are one block. Rows are dealt by pair:
     a partitioning by group alone, which the join may leave, would put all its pairs in one task.
     """
-    sizes = (items.groupBy(*group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
-             .where("blocks > 1"))
+    sizes = stored(items.groupBy(*group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+                   .where("blocks > 1"), "group-blocks")      # few rows: joined without a shuffle of items
     known = items.join(sizes, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     known = known.withColumn("block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
     return (known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
