@@ -20,18 +20,21 @@ def cursor_filter(df: DataFrame, cursor: Column, start: Column) -> DataFrame:
     return df.filter(cursor >= start)
 
 
-def with_bookmarks(records: DataFrame, scope: list, load: str, cursor: Column, initial: Column) -> DataFrame:
+def with_bookmarks(records: DataFrame, scope: list, load: str, cursor: Column, initial: Column,
+                   saved: DataFrame | None = None) -> DataFrame:
     """Add `_bookmark` (the bookmark in force when the row's load ran) and `_kept`.
 
     scope: the columns one bookmark belongs to (for example the repository).
     load: the column ordering the loads (for example the run id).
+    saved: (scope..., bookmark) left by earlier loads; scopes without one start at `initial`.
     """
     per_load = records.groupBy(*scope, load).agg(F.max(cursor).alias("_load_max"))
     before = Window.partitionBy(*scope).orderBy(load).rowsBetween(Window.unboundedPreceding, -1)
-    per_load = per_load.select(
-        *scope, load,
-        F.greatest(initial, F.coalesce(F.max("_load_max").over(before), initial)).alias("_bookmark"),
-    )
+    start = initial
+    if saved is not None:
+        per_load = per_load.join(saved.select(*scope, F.col("bookmark").alias("_saved")), scope, "left")
+        start = F.coalesce("_saved", initial)
+    per_load = per_load.select(*scope, load, F.greatest(start, F.max("_load_max").over(before)).alias("_bookmark"))
     out = records.join(per_load, [*scope, load])
     return out.withColumn("_kept", cursor >= F.col("_bookmark"))
 

@@ -2,10 +2,9 @@
 
 Records whose shape drifts (a field sent as 5 in one record and 4.5 or "7" in another, a
 field appearing mid-stream, arrays appearing inside arrays) are parsed once into VARIANT.
-`discover` walks them level by level with ordinary generators (objects are read as
-`map<string, variant>` and exploded, arrays are pos-exploded) and aggregates, per table,
-column path and value kind, the first position where the kind occurs and the counts that
-decide which values fit. The aggregation pre-aggregates on every task; only one small row
+`discover` walks them level by level (`variant_explode` opens objects and arrays alike) and
+aggregates, per table, column path and value kind, the first position where the kind occurs
+and the counts that decide which values fit. The aggregation pre-aggregates on every task; only one small row
 per (table, path, kind) reaches the driver.
 
 The type rules, applied in record order:
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 
 from nestload.functions import names
 from nestload.functions.dates import DATETIME_PATTERN
-from nestload.session import cut_lineage
 
 INT_TEXT = r"^\s*[-+]?\d+\s*$"
 NUM_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
@@ -97,42 +95,16 @@ class RecordSchema:
                 yield t, c
 
 
-def explode_levels(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> tuple[DataFrame, list]:
-    """All (table, path, value) pairs of the records, level by level.
-
-    Returns rows (group..., _t, _p, _ord, _pos, _k, _x): `_t` the encoded table (root name,
-    then the key path of each array), `_p` the column path inside the table's element,
-    `_ord` the record order, `_pos` the element positions, `_k` the kind, `_x` the value.
-    Each level is persisted so the next one starts from it; the caller unpersists the
-    returned frames once it has aggregated the union.
-    """
-    group = group or []
-    lvl = records.select(*group, F.lit(table).alias("_t"), F.array().cast("array<string>").alias("_p"),
-                         order.alias("_ord"), F.array().cast("array<int>").alias("_pos"), F.col(value).alias("_x"))
-    lvl = lvl.withColumn("_k", kind_of(F.col("_x"))).persist()
-    levels = [lvl]
-    while True:
-        containers = lvl.filter(F.col("_k").isin("object", "array"))
-        if containers.isEmpty():
-            break
-        objs = containers.filter(F.col("_k") == "object").select(
-            *group, "_t", "_p", "_ord", "_pos",
-            F.explode(F.try_variant_get(F.col("_x"), "$", "map<string,variant>")).alias("_key", "_v"))
-        objs = objs.select(*group, "_t", F.concat("_p", F.array("_key")).alias("_p"), "_ord", "_pos",
-                           F.col("_v").alias("_x"))
-        arrs = containers.filter(F.col("_k") == "array").select(
-            *group, F.concat_ws("\u0001", "_t", F.array_join("_p", "\u0002")).alias("_t"), "_ord", "_pos",
-            F.posexplode(F.try_variant_get(F.col("_x"), "$", "array<variant>")).alias("_i", "_v"))
-        arrs = arrs.select(*group, "_t", F.array().cast("array<string>").alias("_p"), "_ord",
-                           F.concat("_pos", F.array(F.col("_i").cast("int"))).alias("_pos"), F.col("_v").alias("_x"))
-        lvl = objs.unionByName(arrs).withColumn("_k", kind_of(F.col("_x")))
-        # A level reads the one above twice, so deep records need their plan cut now and then.
-        lvl = cut_lineage(lvl) if len(levels) % 4 == 0 else lvl.persist()
-        levels.append(lvl)
-    out = levels[0]
-    for x in levels[1:]:
-        out = out.unionByName(x)
-    return out, levels
+def _one_level_down(containers: DataFrame, group: list) -> DataFrame:
+    """The fields and elements directly inside objects and arrays, with their table and path."""
+    inside = containers.lateralJoin(containers.sparkSession.tvf.variant_explode(F.col("_x").outer()))
+    in_array = F.col("_k") == "array"
+    return inside.select(
+        *group,
+        F.when(in_array, F.concat_ws("\u0001", "_t", F.array_join("_p", "\u0002"))).otherwise(F.col("_t")).alias("_t"),
+        F.when(in_array, F.array().cast("array<string>")).otherwise(F.concat("_p", F.array("key"))).alias("_p"),
+        "_ord", F.when(in_array, F.concat("_pos", F.array("pos"))).otherwise(F.col("_pos")).alias("_pos"),
+        F.col("value").alias("_x"), kind_of(F.col("value")).alias("_k"))
 
 
 def _decode_table(t: str):
@@ -141,41 +113,47 @@ def _decode_table(t: str):
     return parts[0], [tuple(p.split("\u0002")) if p else () for p in parts[1:]]
 
 
-def path_facts(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> list[dict]:
-    """Facts per (group..., encoded table, path, kind), collected: schema-sized rows."""
-    group = group or []
-    lv, persisted = explode_levels(records, value, order, table, group)
-    is_elem_row = F.size("_p") == 0
+def _level_facts(level: DataFrame, group: list) -> list[dict]:
+    """One row per (group..., table, path, kind) of a level, pre-aggregated on every task."""
+    place = F.struct("_ord", "_pos")
     dbl = F.try_variant_get(F.col("_x"), "$", "double")
     txt = F.try_variant_get(F.col("_x"), "$", "string")
-    table_rows = (lv.filter(is_elem_row).groupBy(*group, "_t")
-                  .agg(F.count(F.lit(1)).alias("n")).select(*group, "_t", F.lit(None).cast("array<string>").alias("_p"),
-                                                           F.lit("_rows").alias("_k"), "n",
-                                                           F.lit(None).alias("first"), F.lit(0).cast("bigint").alias("n_frac"),
-                                                           F.lit(0).cast("bigint").alias("n_not_int"),
-                                                           F.lit(0).cast("bigint").alias("n_not_num"),
-                                                           F.lit(None).alias("first_frac"),
-                                                           F.lit(None).alias("first_not_int"),
-                                                           F.lit(None).alias("first_not_num")))
-    leaves = lv.filter(~F.col("_k").isin("object", "array") | (F.col("_k").isNull()))
-    facts = leaves.groupBy(*group, "_t", "_p", "_k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("_ord", "_pos")).alias("first"),
-        F.count_if((F.col("_k") == "double") & (dbl % 1 != 0)).alias("n_frac"),
-        F.count_if(F.col("_k").isin("string", "timestamp") & ~_is_number(txt, "bigint")).alias("n_not_int"),
-        F.count_if(F.col("_k").isin("string", "timestamp") & ~_is_number(txt, "double")).alias("n_not_num"),
-        F.min(F.when((F.col("_k") == "double") & (dbl % 1 != 0), F.struct("_ord", "_pos"))).alias("first_frac"),
-        F.min(F.when(~_is_number(txt, "bigint"), F.struct("_ord", "_pos"))).alias("first_not_int"),
-        F.min(F.when(~_is_number(txt, "double"), F.struct("_ord", "_pos"))).alias("first_not_num"),
-    )
-    st = facts.schema["first"].dataType
-    table_rows = table_rows.select(*[F.col(c).cast(st).alias(c) if c.startswith("first") else F.col(c)
-                                     for c in table_rows.columns])
-    out = facts.unionByName(table_rows)
-    rows = [r.asDict(recursive=False) for r in out.collect()]
-    for p in persisted:
-        p.unpersist()
-    return rows
+    is_text = F.col("_k").isin("string", "timestamp")
+    frac = (F.col("_k") == "double") & (dbl % 1 != 0)
+    not_int, not_num = is_text & ~_is_number(txt, "bigint"), is_text & ~_is_number(txt, "double")
+    return [r.asDict(recursive=False) for r in level.groupBy(*group, "_t", "_p", "_k").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
+        F.count_if(frac).alias("n_frac"), F.min(F.when(frac, place)).alias("first_frac"),
+        F.count_if(not_int).alias("n_not_int"), F.min(F.when(not_int, place)).alias("first_not_int"),
+        F.count_if(not_num).alias("n_not_num"), F.min(F.when(not_num, place)).alias("first_not_num")).collect()]
+
+
+def path_facts(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> list[dict]:
+    """Facts per (group..., encoded table, path, kind), collected: schema-sized rows.
+
+    The records are walked one nesting level at a time, however deep they go. Only objects and
+    arrays are kept for the next level; plain values are aggregated where they are found. A
+    table's elements are counted in rows of kind `_rows`.
+    """
+    group = group or []
+    level = records.select(*group, F.lit(table).alias("_t"), F.array().cast("array<string>").alias("_p"),
+                           order.alias("_ord"), F.array().cast("array<int>").alias("_pos"), F.col(value).alias("_x"),
+                           kind_of(F.col(value)).alias("_k"))
+    rows, held = [], []
+    while True:
+        found = _level_facts(level, group)
+        for r in found:
+            if not r["_p"]:
+                rows.append({**r, "_p": None, "_k": "_rows"})
+            if r["_k"] not in ("object", "array"):
+                rows.append(r)
+        deeper = any(r["_k"] in ("object", "array") for r in found)
+        while len(held) > (1 if deeper else 0):     # the next level still reads the last one
+            held.pop(0).unpersist()
+        if not deeper:
+            return rows
+        held.append(level.filter(F.col("_k").isin("object", "array")).persist())
+        level = _one_level_down(held[-1], group)
 
 
 def _fits(base: str, kind: str, f: dict) -> bool:
@@ -218,7 +196,7 @@ def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> Reco
     values that do not fit it go to variant columns.
     """
     stored = stored or {}
-    schema = RecordSchema(root)
+    schema = RecordSchema(root, {root: TableSchema(root, None, ())})
     by_col: dict = {}
     for r in fact_rows:
         root_name, arrays = _decode_table(r["_t"])
@@ -253,6 +231,7 @@ def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> Reco
             cs = ColumnSchema(tname, path, col, base, variants, sum(r["n"] for r in non_null) - sum(counts.values()),
                               first=_order_key(first["first"]), variant_counts=counts, variant_first=firsts)
         schema.tables[tname].columns[path] = cs
+    names.check_unique((c.path, t.name, c.column) for t, c in schema.column_rows() if c.data_type != "null")
     for t in schema.tables.values():
         for c in t.columns.values():
             c.n_nulls = t.n_rows - c.n_values

@@ -5,15 +5,16 @@ id. Each repository carries its own bookmark from the initial cursor; a load kee
 changed at or after the bookmark, deduplicates them to the latest version per issue and
 merges them by issue id into `issues`, `issues__labels` and `issues__assignees`. All loads
 are computed as one set of Spark jobs (bookmarks by a running-maximum window, dedup by a
-pre-aggregating `max_by`), written to their own load partitions, and then committed to the
-ledger in run order.
+pre-aggregating rank), written to their own load partitions, and then committed to the
+ledger in run order. A later call on the same warehouse resumes: it skips the runs that the
+ledger holds, starts from the saved bookmarks and numbers its loads on.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestload.functions import keys
@@ -144,11 +145,25 @@ def _load_id(run):
     return F.concat(F.lit("issues-"), run.cast("string"))
 
 
-def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> IssueLoad:
-    """Replay every archived run as one incremental merge load, in ascending run id."""
+def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                           before_run: int | None = None) -> IssueLoad:
+    """Load every archived run that `warehouse` does not hold yet, in ascending run id.
+
+    Each run is one incremental merge load. `before_run` leaves that run and later ones for
+    another call.
+    """
     wh = warehouse or Warehouse(spark, new_run_dir(spark, "issues"), dataset="github")
     r = records(spark, data_dir)
-    marked = incremental.with_bookmarks(r, ["repository"], "job_run_id", F.col("_updated"), iso_cursor(INITIAL_CURSOR))
+    if before_run is not None:
+        r = r.filter(F.col("job_run_id") < before_run)
+    saved, last_seq = None, wh.last_seq()
+    if last_seq:
+        # Both reads are evaluated again after this call's commit, so they name the loads they mean.
+        loaded = wh.ledger().filter(F.col("load_seq") <= last_seq)
+        r = r.join(loaded.select(F.col("tag").try_cast("bigint").alias("job_run_id")), "job_run_id", "left_anti")
+        saved = wh.merged(BOOKMARKS, ["repository"], max_seq=last_seq)
+    marked = incremental.with_bookmarks(r, ["repository"], "job_run_id", F.col("_updated"), iso_cursor(INITIAL_CURSOR),
+                                        saved)
     kept = marked.filter("_kept").persist()
     survivors = latest_per_key(kept.drop("_bookmark", "_kept"), ["job_run_id", "id"], version_order()).persist()
     record_cols = [c for c in r.columns if not c.startswith("_")]
@@ -164,7 +179,7 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
     written = survivors.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n_root_rows"))
     ledger = (runs.join(written, "job_run_id", "left")
               .select(_load_id(F.col("job_run_id")).alias(SYS_LOAD_ID),
-                      F.dense_rank().over(_run_order()).cast("bigint").alias("load_seq"),
+                      (F.lit(last_seq) + F.dense_rank().over(_run_order())).cast("bigint").alias("load_seq"),
                       F.coalesce("n_root_rows", F.lit(0)).cast("bigint").alias("n_root_rows"),
                       F.col("job_run_id").cast("string").alias("tag")))
     wh.commit(ledger)
@@ -173,7 +188,6 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def _run_order():
-    from pyspark.sql import Window
     return Window.orderBy("job_run_id")
 
 
@@ -333,7 +347,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     r = records(spark, data_dir)
     kept = incremental.cursor_filter(r, F.col("_updated"), iso_cursor(INITIAL_CURSOR))
     survivors = latest_per_key(kept, KEY, version_order())
-    seq = wh.ledger().agg(F.max("load_seq")).first()[0] + 1
+    seq = wh.last_seq() + 1
     load_id = f"issues-refresh-{seq}"
     record_cols = [c for c in r.columns if not c.startswith("_")]
     prof = typed_profile(survivors, ROOT, record_cols)
@@ -348,6 +362,42 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "updated_at", "closed_at", "comments", "body", SYS_LOAD_ID)
 
 
+def resumed_load(spark: SparkSession, data_dir: str, second_call_from: int = MERGE_BATCH_FROM_RUN) -> DataFrame:
+    """Load the archive in two calls and report what each run asked for, inserted and replaced.
+
+    The second call knows only the tables, bookmarks and ledger that the first one left.
+    """
+    root = new_run_dir(spark, "issues-resumed")
+    calls = [incremental_merge_load(spark, data_dir, Warehouse(spark, root, dataset="github"), before_run)
+             for before_run in (second_call_from, None)]
+    wh = calls[-1].warehouse
+    marked = calls[0].kept.withColumn("call", F.lit(1)).unionByName(calls[1].kept.withColumn("call", F.lit(2)))
+    by_run = marked.groupBy("job_run_id", "repository", "call").agg(
+        F.first("_bookmark").alias("since"), F.count(F.lit(1)).alias("n_read"), F.count_if("_kept").alias("n_kept"),
+        F.max(F.when(F.col("_kept"), F.col("_updated"))).alias("_last"))
+    inserted_by = wh.with_load_seq(ROOT).groupBy("id").agg(F.min_by("job_run_id", "load_seq").alias("_first_run"))
+    merged = (marked.filter("_kept").select("job_run_id", "repository", "id").distinct().join(inserted_by, "id")
+              .groupBy("job_run_id", "repository")
+              .agg(F.count_if(F.col("_first_run") == F.col("job_run_id")).alias("n_inserted"),
+                   F.count_if(F.col("_first_run") != F.col("job_run_id")).alias("n_replaced")))
+    return by_run.join(merged, ["job_run_id", "repository"], "left").select(
+        "job_run_id", "repository", "call", "since", "n_read", "n_kept",
+        F.coalesce("n_inserted", F.lit(0)).alias("n_inserted"), F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"),
+        F.greatest("since", "_last").alias("bookmark"))
+
+
+def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every issue with the span in which it was current.
+
+    Repeats and later fetches of a version are merged before the versions of an issue meet.
+    """
+    versions = records(spark, data_dir).groupBy("id", F.col("_updated").alias("valid_from")).agg(
+        F.max_by("state", "fetched_at").alias("state"), F.min("fetched_at").alias("first_fetched_at"))
+    next_from = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", next_from).select(
+        "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "state", "first_fetched_at")
+
+
 # ---- reference SQL (DuckDB) over the flat archive, used by the tests -----------------------
 
 # Current issues after the incremental merge load: per-repository bookmarks as a running
@@ -367,6 +417,28 @@ survivors AS (SELECT * FROM kept
 cur AS (SELECT * FROM survivors QUALIFY row_number() OVER (PARTITION BY id ORDER BY job_run_id DESC) = 1)
 """
 
+RESUMED_LOAD_SQL = CURRENT_ISSUES_CTE + """
+, firsts AS (SELECT id, min(job_run_id) AS first_run FROM kept GROUP BY id),
+k AS (SELECT job_run_id, repository, count(*) AS n_kept, max(u) AS last_u,
+             count(DISTINCT CASE WHEN first_run = job_run_id THEN id END) AS n_inserted,
+             count(DISTINCT CASE WHEN first_run < job_run_id THEN id END) AS n_replaced
+      FROM kept JOIN firsts USING (id) GROUP BY job_run_id, repository),
+n AS (SELECT job_run_id, repository, count(*) AS n_read FROM r GROUP BY job_run_id, repository)
+SELECT job_run_id, repository, CASE WHEN job_run_id < 1045 THEN 1 ELSE 2 END AS call, b AS since, n_read,
+       coalesce(n_kept, 0) AS n_kept, coalesce(n_inserted, 0) AS n_inserted, coalesce(n_replaced, 0) AS n_replaced,
+       greatest(b, coalesce(last_u, b)) AS bookmark
+FROM n JOIN bm USING (job_run_id, repository) LEFT JOIN k USING (job_run_id, repository)
+"""
+
+VERSION_HISTORY_SQL = """
+WITH v AS (SELECT id, CAST(updated_at AS TIMESTAMPTZ) AS valid_from, arg_max(state, fetched_at) AS state,
+                  min(fetched_at) AS first_fetched_at
+           FROM issue_records GROUP BY ALL)
+SELECT id, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, state,
+       first_fetched_at
+FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+"""
+
 CURSOR_FILTER_SQL = """
 SELECT id, repository, job_run_id, fetched_at, CAST(updated_at AS TIMESTAMPTZ) AS updated_at
 FROM issue_records WHERE CAST(updated_at AS TIMESTAMPTZ) >= TIMESTAMPTZ '2026-01-01 00:00:00+00'

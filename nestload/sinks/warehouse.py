@@ -125,6 +125,10 @@ class Warehouse:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         entries.select(*cols).coalesce(1).write.mode("append").parquet(self.path(LEDGER))
 
+    def last_seq(self) -> int:
+        """Number of the latest load in the ledger, failed ones included; 0 before the first."""
+        return self.ledger().agg(F.max("load_seq")).first()[0] or 0
+
     def committed_ids(self) -> set:
         """Load ids already in the ledger (schema-sized: one small row per load)."""
         return {r[0] for r in self.ledger().select(SYS_LOAD_ID).distinct().collect()}

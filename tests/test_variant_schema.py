@@ -72,7 +72,7 @@ def test_shape_changes_feed_column_subcolumns_and_table(spark):
 
 def test_no_value_is_lost_to_range_calendar_or_names(spark):
     """Made-up records: each later value misfits the column that the first one opened."""
-    deep = '{"a":' * 2 + "7" + "}" * 2
+    deep = '{"a":' * 12 + "7" + "}" * 12
     rows = [(1, '{"n": 1, "t": "2026-01-02T00:00:00Z", "xs": [1, 2], "driver\'s": "x", "d": %s}' % deep),
             (2, '{"n": 99999999999999999999, "t": "2026-02-30T00:00:00Z", "xs": [4.5, "x"]}'),
             (3, '{"n": "99999999999999999999"}')]
@@ -85,6 +85,6 @@ def test_no_value_is_lost_to_range_calendar_or_names(spark):
     assert [x["value"] for x in out[1]["xs"]] == [1, 2]
     assert (out[2]["xs"][0]["value__v_double"], out[2]["xs"][1]["value__v_string"]) == (4.5, "x")
     inner = out[1]["d"]
-    for _ in range(2):
+    for _ in range(12):
         inner = inner["a"]
     assert inner == 7
