@@ -74,6 +74,10 @@ class ColumnSchema:
     variant_counts: dict = field(default_factory=dict)   # kind -> values moved to `__v_<kind>`
     variant_first: dict = field(default_factory=dict)    # kind -> order of the first such value
 
+    def flat_names(self) -> list:
+        """Names of the column and its variant columns in the flattened table."""
+        return [self.column, *[names.join_path((*self.path[:-1], f"{self.path[-1]}__v_{k}")) for k in self.variants]]
+
 
 @dataclass
 class TableSchema:
@@ -338,7 +342,7 @@ def _struct_for(elem: Column, table: TableSchema, schema: RecordSchema, prefix:
             direct.setdefault(child.path[len(prefix)], []).append(("table", child.path, child))
     for key in sorted(direct, key=lambda k: min(_first_of(e) for e in direct[k])):
         entries = direct[key]
-        x = _get(elem, key)
+        x = value_at(elem, key)
         leaf = [e for e in entries if e[0] == "col" and len(e[1]) == len(prefix) + 1]
         deeper = [e for e in entries if e[0] == "col" and len(e[1]) > len(prefix) + 1]
         tables = [e for e in entries if e[0] == "table" and len(e[1]) == len(prefix) + 1]
@@ -366,7 +370,8 @@ def _first_of(e):
     return ((),)
 
 
-def _get(x: Column, key: str) -> Column:
+def value_at(x: Column, key: str) -> Column:
+    """The value of an object's field, whatever the field is called."""
     if "'" in key or "\\" in key:   # a path cannot name every key
         return F.try_variant_get(x, "$", "map<string,variant>")[key]
     return F.try_variant_get(x, f"$['{key}']", "variant")

@@ -23,7 +23,7 @@ from nestload.operators import incremental
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
                                           latest_per_key, normalize)
 from nestload.operators.profile import hints_from_profile, typed_profile
-from nestload.session import INITIAL_CURSOR, new_run_dir, read_table
+from nestload.session import INITIAL_CURSOR, cut_lineage, new_run_dir, read_table
 from nestload.sinks.warehouse import Warehouse
 
 ROOT = "issues"
@@ -158,10 +158,11 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, warehouse: Wareho
         r = r.filter(F.col("job_run_id") < before_run)
     saved, last_seq = None, wh.last_seq()
     if last_seq:
-        # Both reads are evaluated again after this call's commit, so they name the loads they mean.
-        loaded = wh.ledger().filter(F.col("load_seq") <= last_seq)
-        r = r.join(loaded.select(F.col("tag").try_cast("bigint").alias("job_run_id")), "job_run_id", "left_anti")
-        saved = wh.merged(BOOKMARKS, ["repository"], max_seq=last_seq)
+        # Checkpointed as they are now: Spark takes scans of one path for the same, before and after a
+        # commit. Both are small, with a row per run and one per repository.
+        loaded = cut_lineage(wh.ledger().select(F.col("tag").try_cast("bigint").alias("job_run_id")))
+        r = r.join(loaded, "job_run_id", "left_anti")
+        saved = cut_lineage(wh.merged(BOOKMARKS, ["repository"]).select("repository", "bookmark"))
     marked = incremental.with_bookmarks(r, ["repository"], "job_run_id", F.col("_updated"), iso_cursor(INITIAL_CURSOR),
                                         saved)
     kept = marked.filter("_kept").persist()

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestload.functions import keys
+from nestload.functions import dates, keys
 from nestload.operators import variant_schema as vs
-from nestload.operators.contracts import enforce_columns
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
                                           latest_per_key, normalize)
 from nestload.session import new_run_dir, read_table
@@ -32,6 +31,7 @@ CHILD_TABLES = ["listedcars__images", "listedcars__catalog_features", "listedcar
                 "listedcars__advertising_rules", "listedcars__price_score__uniform_price_percentiles"]
 LINE_COLUMNS = ["line_id", "file_path", "line_no", "landed_at"]
 QUARANTINE = "listedcars_quarantine"
+SET_ASIDE = "listedcars_set_aside"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,14 @@ def is_read_file(path: Column) -> Column:
     return cond
 
 
+def load_day() -> Column:
+    """The load of a line: its landing date in UTC, whatever the session's time zone."""
+    return dates.run_date(F.col("landed_at")).cast("date")
+
+
 def record_order() -> Column:
-    return F.struct("landed_at", "file_path", "line_no")
+    """Records in landing order; the load day comes first so that reports can read it off."""
+    return F.struct(load_day().alias("day"), "landed_at", "file_path", "line_no")
 
 
 def parsed_lines(df: DataFrame) -> DataFrame:
@@ -182,19 +188,60 @@ def _load_id(day: Column) -> Column:
     return F.concat(F.lit("listings-"), F.date_format(day, "yyyyMMdd"))
 
 
-def drift_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> ListingLoad:
-    """Load all landed lines: quarantine, per-day loads, merge by id, children replaced."""
+def new_root_columns(ls: Listings) -> dict:
+    """{column: path} of root columns without a value in the first load.
+
+    The first load freezes the columns it fills. A value of a new type in one of them goes to
+    a variant column, which is no new column.
+    """
+    first_day = ls.records.agg(F.min(load_day())).first()[0]
+    return {c.column: c for c in ls.schema.tables[ROOT].columns.values()
+            if c.data_type != "null" and c.first[0][0] != first_day}
+
+
+def values_of(rec: Column, new: dict) -> Column:
+    """(column_name, value) of the record's non-null values in the columns `new`, by name."""
+    found = []
+    for name in sorted(new):
+        x = rec
+        for key in new[name].path:
+            x = vs.value_at(x, key)
+        found.append(F.when(~vs.kind_of(x).isin("null", "object", "array"),
+                            F.struct(F.lit(name).alias("column_name"), F.try_variant_get(x, "$", "string").alias("value"))))
+    return F.array_compact(F.array(*found)).cast("array<struct<column_name:string,value:string>>")
+
+
+def drift_merge_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                     new_columns: str = "evolve") -> ListingLoad:
+    """Load all landed lines: quarantine, per-day loads, merge by id, children replaced.
+
+    `new_columns` says what happens to root columns that the first load did not fill: `evolve`
+    adds them; `discard_value` loads records without those values, `discard_row` does not load
+    such records. The discarding modes write the values to the table `SET_ASIDE` and load no
+    record without an id.
+    """
     wh = warehouse or Warehouse(spark, new_run_dir(spark, "listings"), dataset="carvago")
     ls = prepare(spark, data_dir)
     parsed = parsed_lines(lines(spark, data_dir))
-    q = quarantine_rows(parsed).withColumn(SYS_LOAD_ID, _load_id(F.to_date("landed_at")))
-    typed = ls.typed().withColumn("_day", F.to_date("landed_at"))
+    q = quarantine_rows(parsed).withColumn(SYS_LOAD_ID, _load_id(load_day()))
+    typed = ls.typed().withColumn("_day", load_day())
+    extra, dropped = {QUARANTINE: q}, []
+    if new_columns != "evolve":
+        new = new_root_columns(ls)
+        dropped = [name for c in new.values() for name in c.flat_names()]
+        marked = ls.records.withColumn("_new", values_of(F.col("rec"), new))
+        extra[SET_ASIDE] = marked.select("line_id", F.try_variant_get("rec", "$.id", "string").alias("id"),
+                                         _load_id(load_day()).alias(SYS_LOAD_ID), F.inline("_new"))
+        if new_columns == "discard_row":
+            marked = marked.filter(F.size("_new") == 0)
+        typed = vs.to_struct(marked, "rec", ls.schema, LINE_COLUMNS).withColumn("_day", load_day())
+        typed = typed.filter(F.col("id").isNotNull()) if "id" in typed.columns else typed.limit(0)
     updated = F.col("updated_at") if "updated_at" in typed.columns else F.lit(None).cast("timestamp")
     per_load = latest_per_key(typed, ["_day", "id"], [updated, F.col("landed_at"), F.col("line_id")]).persist()
     norm = normalize(per_load, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=_load_id(F.col("_day")),
                      record_columns=LINE_COLUMNS + ls.record_fields())
-    wh.write_all({**norm.tables, QUARANTINE: q}, many_loads=True)
-    days = parsed.select(F.to_date("landed_at").alias("_day")).distinct()
+    wh.write_all({**norm.tables, ROOT: norm[ROOT].drop(*dropped), **extra}, many_loads=True)
+    days = parsed.select(load_day().alias("_day")).distinct()
     counts = per_load.groupBy("_day").agg(F.count(F.lit(1)).alias("n_root_rows"))
     schema_hash = _hash_columns([(c, t) for (tb, c, t, *_r) in _profile_rows(ls.schema) if tb == ROOT and t != "null"])
     wh.commit(days.join(counts, "_day", "left").select(
@@ -300,8 +347,7 @@ def _root_first_appearance(ls: Listings):
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root column, the load (UTC landing date) where it first has a value, and its type."""
     ls = prepare(spark, data_dir)
-    rows = [(c, first[0][0].date() if hasattr(first[0][0], "date") else first[0][0], dtype)
-            for c, dtype, first in _root_first_appearance(ls)]
+    rows = [(c, first[0][0], dtype) for c, dtype, first in _root_first_appearance(ls)]
     ls.records.unpersist()
     return spark.createDataFrame(rows, "column_name string, load_date date, data_type string")
 
@@ -309,8 +355,8 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per load date: schema version, column count, whether it changed, and a hash."""
     ls = prepare(spark, data_dir)
-    cols = [(c, dtype, first[0][0].date()) for c, dtype, first in _root_first_appearance(ls)]
-    days = sorted(r[0] for r in ls.records.select(F.to_date("landed_at")).distinct().collect())
+    cols = [(c, dtype, first[0][0]) for c, dtype, first in _root_first_appearance(ls)]
+    days = sorted(r[0] for r in ls.records.select(load_day()).distinct().collect())
     ls.records.unpersist()
     rows, version, known = [], 0, []
     for i, d in enumerate(days):
@@ -325,15 +371,21 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_discard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frozen columns from the first load; later records bringing a new root column are discarded."""
-    ls = prepare(spark, data_dir)
-    first_day = min(first[0][0].date() for _, _, first in _root_first_appearance(ls))
-    frozen = {c for c, _, first in _root_first_appearance(ls) if first[0][0].date() == first_day}
-    flat = normalize(ls.typed(), ROOT, F.lit(None).cast("string"), carry=("line_id", "landed_at"),
-                     record_columns=ls.record_fields())[ROOT]
-    later = flat.filter(F.to_date("landed_at") > F.lit(first_day))
-    _kept, rejected = enforce_columns(later, frozen, "discard_row", ignore=(*LINE_COLUMNS, "_sys_id", "_sys_load_id"))
-    return rejected.select("line_id", "id", "column_name")
+    """Load with columns frozen by the first load; the records discarded for bringing new ones."""
+    rejects = drift_merge_load(spark, data_dir, new_columns="discard_row").warehouse.appended(SET_ASIDE)
+    return rejects.groupBy("line_id", "id").agg(F.min("column_name").alias("column_name"))
+
+
+def discard_values_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with columns frozen by the first load; current listings with what was set aside from them."""
+    load = drift_merge_load(spark, data_dir, new_columns="discard_value")
+    aside = load.warehouse.appended(SET_ASIDE).groupBy("line_id").agg(
+        F.array_sort(F.collect_set("column_name")).alias("dropped_columns"))
+    current = with_columns(load.roots(), {"id": "string", "line_id": "bigint", "updated_at": "timestamp",
+                                          "landed_at": "timestamp"})
+    return current.join(aside, "line_id", "left").select(
+        "id", "line_id", "updated_at", load_day().alias("load_date"),
+        F.coalesce("dropped_columns", F.array().cast("array<string>")).alias("dropped_columns"))
 
 
 # ---- reference SQL (DuckDB), used by the tests ---------------------------------------------
