@@ -22,7 +22,8 @@ from nestload.llm.textspans import split_words
 from nestload.session import cut_lineage, read_table
 
 BUCKETS = 1 << 16
-SAMPLE_ROWS = 4000      # labelled texts that the n-gram model reads, give or take their random draw
+SAMPLE_ROWS = 4000      # texts of each language that the n-gram model reads, give or take their random draw
+DRAWS = 1 << 40
 NO_LANGUAGE = "und"     # noise: every n-gram equally likely
 EVIDENCE = 20.0         # n-grams overlap, so a text counts as so many independent ones at most
 SMOOTHING = 5.0         # pseudo-rows that a level of the hierarchy takes from the level above
@@ -69,13 +70,19 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Count n-grams of (text, lang) by language; of more rows about `sample_rows` are drawn.
+    """Count n-grams of (text, lang) by language.
 
-    Counting runs in the tasks; one small row per task and language comes back.
+    Of a language with more than `sample_rows` texts about that many are drawn, of the others
+    all are read, so every labelled language is in the model. Counting runs in the tasks; one
+    small row per task and language comes back.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) < int(share * (1 << 20))
+    labelled = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(DRAWS)).alias("draw"))
+    # Equal texts share a draw, so the lowest one always counts: it may be the only one.
+    share = F.least(F.lit(1.0), sample_rows / F.count("*"))
+    limits = labelled.groupBy(F.col("lang").alias("of")).agg(
+        F.greatest(F.min("draw"), (share * DRAWS).cast("long")).alias("highest"))
+    drawn = labelled.join(F.broadcast(limits), (F.col("lang") == F.col("of")) & (F.col("draw") <= F.col("highest")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -90,7 +97,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
                                          names=["lang", "counts"])
 
     total: dict[str, np.ndarray] = {}
-    for row in labelled.where(draw).coalesce(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
+    for row in drawn.select("text", "lang").coalesce(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
         total[row["lang"]] = total.get(row["lang"], 0) + np.frombuffer(row["counts"])
     languages = sorted(total)
     return LanguageModel(languages, np.array([total[k] for k in languages]).reshape(-1, BUCKETS))

@@ -190,6 +190,18 @@ def test_language_of_labelled_documents(spark, sf, docs):
     assert told.where("language = declared").count() > 0.95 * told.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rng = np.random.default_rng(4)
+    greek = "η γρήγορη αλεπού πηδάει πάνω από τον τεμπέλη σκύλο κοντά στο ποτάμι".split()
+    texts = [(" ".join(rng.permutation(PROSE.split())), "en") for _ in range(3000)]
+    texts += [(" ".join(rng.permutation(greek)), "el") for _ in range(3)] + [("jeden dwa trzy cztery", "pl")] * 50
+    docs = spark.createDataFrame([(i, t, k, "web") for i, (t, k) in enumerate(texts)],
+                                 "doc_id int, text string, lang string, source string")
+    model = language.fit(docs, sample_rows=20)
+    assert model.languages == ["el", "en", "pl", "und"]
+    assert language.keep_identified(docs, model).count() == len(texts)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
