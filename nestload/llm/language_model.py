@@ -73,23 +73,25 @@ def class_weights(weights: np.ndarray, active: np.ndarray) -> tuple[np.ndarray,
     return raw, raw.sum(1)
 
 
-def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
-    """Gradient steps over all tokens of a block, each for one kind of feature in turn.
+def move(weights: np.ndarray, active: np.ndarray, error: np.ndarray, rate: float) -> None:
+    """Move every active row of each kind of feature by its mean gradient."""
+    for rows in active.T:
+        order = np.argsort(rows.astype(np.uint16), kind="stable")       # a radix sort; equal rows stay together
+        rows = rows[order]
+        last = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]]))
+        sums = np.diff(np.cumsum(error[order], 0)[last], axis=0, prepend=np.float32(0))
+        weights[rows[last]] -= rate / np.diff(last, prepend=-1)[:, None].astype(np.float32) * sums
 
-    A feature moves by its mean gradient in the step.
-    """
+
+def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
+    """Gradient steps over all tokens of a block; each step moves all kinds of feature, which share its length."""
     features = tokens.features()
     for lo in range(0, len(features), AT_ONCE):
         active, classes = features[lo:lo + AT_ONCE], tokens.classes[lo:lo + AT_ONCE]
         error, total = class_weights(weights, active)
         error /= total[:, None]
         error[np.arange(len(active)), classes] -= 1
-        kind = lo // AT_ONCE % KINDS
-        order = np.argsort(active[:, kind])
-        rows = active[order, kind]
-        last = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]]))
-        sums = np.diff(np.cumsum(error[order], 0)[last], axis=0, prepend=np.float32(0))
-        weights[rows[last]] -= rate / (np.diff(last, prepend=-1)[:, None] + 1).astype(np.float32) * sums
+        move(weights, active, error, rate / KINDS)
         weights[-1] -= rate * error.mean(0)
 
 

@@ -226,3 +226,12 @@ def test_base_scores_equal_plain_counts(docs, empty):
     expected = sorted(round(sum(np.log10((tokens[w] + 1) / room) for w in [*words(r[1]), None]), 6) for r in rows())
     assert sorted(round(r["base_score"], 6) for r in found) == pytest.approx(expected)
     assert all(r["score"] < 0 and r["n_known"] <= r["n_tokens"] for r in found)
+
+
+def test_every_kind_of_feature_learns_from_a_short_text():
+    import pyarrow as pa
+
+    tokens = language_model.Tokens(next(language_model.split_words(pa.array([PROSE]))))
+    weights = np.zeros((language_model.KINDS * language_model.BUCKETS + 1, language_model.CLASSES), np.float32)
+    language_model.descend(weights, tokens, 1.0)
+    assert weights[tokens.features()].any(2).all()
