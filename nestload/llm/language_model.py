@@ -5,8 +5,10 @@ the word within its class. Classes are hashed word endings. The class softmax ha
 hashed features: the last word, the word before it (a skip) and both together. Weights are
 learned by stochastic gradient descent in all tasks at once: each round, every task starts
 from the same weights, goes through its documents, and the results are averaged by tokens.
-Each document is used in one round. Within a class, words follow their corpus counts; that
-factor has its maximum-entropy solution in closed form.
+Each document is used in one round. Within a class, the words form a tree by their hashes. At
+each node the corpus counts below the branches are the bias, and weights for the same kinds of
+feature let the context favour single words. The few words that share a leaf, and words
+unknown in training, are told apart by their counts alone.
 
 Word counts cover all training texts. Frequent words, of a fixed number, go to every task; the
 rest are looked up by a join.
@@ -15,6 +17,7 @@ rest are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,9 @@ ROUNDS = 3
 FREQUENT_WORDS = 1 << 18
 END = np.uint64(0x5EED)     # hash of the token that ends a text
 AT_ONCE = 2048              # tokens per gradient step
+FAN_BITS = 4                # a node of a class's word tree has 2 ** FAN_BITS branches
+FAN = 1 << FAN_BITS
+WORD_BUCKETS = 1 << 14      # per kind of feature, for the branches
 COUNTS = "token bigint, class int, n bigint"
 
 
@@ -51,15 +57,112 @@ class Tokens:
         last, before = words.data[words.ends - 1].astype(np.uint64), words.data[np.maximum(words.ends - 2, words.starts)]
         self.classes[word] = 1 + (mix(last << np.uint64(8) | before) % np.uint64(CLASSES - 1)).astype(np.int64)
 
-    def features(self) -> np.ndarray:
-        """Rows of the weight table that are active for each token, (tokens, KINDS)."""
+    def contexts(self) -> np.ndarray:
+        """Hashes of the last word, the one before it and both, for each token, (tokens, KINDS)."""
         start = np.repeat(self.bounds[:-1], np.diff(self.bounds))
         at = np.arange(len(self.hashes))
         last = np.where(at - 1 >= start, np.roll(self.hashes, 1), np.uint64(1))
         skip = np.where(at - 2 >= start, np.roll(self.hashes, 2), np.uint64(2))
         kinds = (last, skip, last * np.uint64(31) + skip)
-        return np.stack([(mix(k + np.uint64(i)) % np.uint64(BUCKETS)).astype(np.int32) + i * BUCKETS
-                         for i, k in enumerate(kinds)], 1)
+        return np.stack([mix(k + np.uint64(i)) for i, k in enumerate(kinds)], 1)
+
+    def features(self) -> np.ndarray:
+        """Rows of the class table that are active for each token, (tokens, KINDS)."""
+        return _rows(self.contexts(), BUCKETS)
+
+
+def _rows(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes % np.uint64(buckets)).astype(np.int32) + np.arange(KINDS, dtype=np.int32) * buckets
+
+
+class WordTree:
+    """The words of each class as a tree over the leading bits of their hashes.
+
+    `sizes` holds, for every leaf of every class, the counts of its words plus one for each.
+    The chance of a word within its class is that of the branches that lead to it: a softmax at
+    every node, with the sizes below the branches as bias and weights for hashed features.
+    """
+
+    def __init__(self, sizes: np.ndarray):
+        levels = [sizes.reshape(-1, FAN)]
+        while len(levels[0]) > CLASSES:
+            levels.insert(0, levels[0].sum(1).reshape(-1, FAN))
+        self.depth = len(levels)
+        self.first = np.cumsum([0, *map(len, levels[:-1])])
+        self.branches = np.concatenate(levels).astype(np.float32)
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return self.branches[self.first[-1]:].ravel()
+
+    def leaf(self, tokens: Tokens) -> np.ndarray:
+        bits = FAN_BITS * self.depth
+        return (tokens.classes << bits) | (tokens.hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+    def path(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes from the class to each leaf and the branches taken, (leaves, depth)."""
+        down = leaves[:, None] >> (FAN_BITS * np.arange(self.depth - 1, -1, -1))
+        return (down >> FAN_BITS) + self.first, down & (FAN - 1)
+
+    def chances(self, weights: np.ndarray, contexts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chances of all branches of the nodes, (leaves * depth, FAN), and the active rows of `weights`."""
+        at = nodes.astype(np.uint64)[:, :, None] * np.uint64(0x9E3779B97F4A7C15)
+        active = _rows(((contexts[:, None] ^ at) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(40), WORD_BUCKETS).reshape(-1, KINDS)
+        raw = weights[active[:, 0]]
+        for kind in range(1, KINDS):
+            raw += weights[active[:, kind]]
+        np.clip(raw, -20, 20, out=raw)
+        np.exp(raw, out=raw)
+        raw *= self.branches[nodes.ravel()]
+        raw /= np.maximum(raw.sum(1, keepdims=True), np.float32(1e-30))
+        return raw, active
+
+    def descend(self, weights: np.ndarray, tokens: Tokens, rate: float) -> None:
+        """Gradient steps over all tokens of a block."""
+        contexts, leaves = tokens.contexts(), self.leaf(tokens)
+        for lo in range(0, len(leaves), AT_ONCE):
+            nodes, taken = self.path(leaves[lo:lo + AT_ONCE])
+            error, active = self.chances(weights, contexts[lo:lo + AT_ONCE], nodes)
+            error[np.arange(len(error)), taken.ravel()] -= 1
+            move(weights, active, error, rate / KINDS)
+
+    def score(self, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """log10 chance of each token's leaf within its class, less the log10 size of the leaf."""
+        contexts, leaves = tokens.contexts(), self.leaf(tokens)
+        found = np.empty(len(leaves))
+        for lo in range(0, len(leaves), AT_ONCE):
+            nodes, taken = self.path(leaves[lo:lo + AT_ONCE])
+            chances, _ = self.chances(weights, contexts[lo:lo + AT_ONCE], nodes)
+            own = np.maximum(chances[np.arange(len(chances)), taken.ravel()], 1e-30).reshape(nodes.shape)
+            found[lo:lo + AT_ONCE] = np.log10(own).sum(1)
+        return found - np.log10(np.maximum(self.leaves[leaves], 1))
+
+
+def word_tree(counts: DataFrame) -> WordTree:
+    """The tree of all counted words, with about as many leaves as words."""
+    depth = max(2, round(np.log2(max(1, counts.count()) / CLASSES) / FAN_BITS))
+    bits = FAN_BITS * depth
+    leaf = F.shiftleft(F.col("class").cast("long"), bits).bitwiseOR(F.shiftrightunsigned("token", 64 - bits))
+    found = counts.groupBy(leaf.alias("leaf")).agg(F.sum(F.col("n") + 1).alias("size")).toArrow()
+    sizes = np.zeros(CLASSES << bits)
+    sizes[found["leaf"].to_numpy()] = found["size"].to_numpy()
+    return WordTree(sizes)
+
+
+@dataclass
+class Model:
+    """The word tree, and the weights for classes and branches in one vector."""
+
+    tree: WordTree
+    weights: np.ndarray
+
+    @property
+    def classes(self) -> np.ndarray:
+        return self.weights[:(KINDS * BUCKETS + 1) * CLASSES].reshape(-1, CLASSES)
+
+    @property
+    def branches(self) -> np.ndarray:
+        return self.weights[(KINDS * BUCKETS + 1) * CLASSES:].reshape(-1, FAN)
 
 
 def class_weights(weights: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,23 +234,26 @@ def _counts(parts: tuple[np.ndarray, ...]) -> pa.RecordBatch:
                                        pa.array(parts[2])], names=["token", "class", "n"])
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = 2.0) -> np.ndarray:
-    """Weights learned from the texts of `docs`, every one of them once."""
+def train(docs: DataFrame, counts: DataFrame | None = None, rounds: int = ROUNDS, rate: float = 2.0,
+          word_rate: float = 0.3) -> Model:
+    """A model learned from the texts of `docs`, every one of them once; `counts` are their words."""
     spark = docs.sparkSession
-    weights = np.zeros((KINDS * BUCKETS + 1, CLASSES), np.float32)
+    tree = word_tree(stored(count_words(docs), "word-counts") if counts is None else counts)
+    weights = np.zeros((KINDS * BUCKETS + 1) * CLASSES + KINDS * WORD_BUCKETS * FAN, np.float32)
     parts = 16
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast(Model(tree, weights))
 
-        def learn(batches: Iterator[pa.RecordBatch], speed: float = rate / (1 + number)) -> Iterator[pa.RecordBatch]:
-            own, seen = shared.value.copy(), 0
+        def learn(batches: Iterator[pa.RecordBatch], slower: int = 1 + number) -> Iterator[pa.RecordBatch]:
+            own, seen = Model(shared.value.tree, shared.value.weights.copy()), 0
             for batch in batches:
                 for words in split_words(batch.column(0)):
                     tokens = Tokens(words)
-                    descend(own, tokens, speed)
+                    descend(own.classes, tokens, rate / slower)
+                    own.tree.descend(own.branches, tokens, word_rate / slower)
                     seen += len(tokens.hashes)
             if seen:
-                pieces = [(p * seen).astype(np.float32).tobytes() for p in np.array_split(own, parts)]
+                pieces = [(p * seen).astype(np.float32).tobytes() for p in np.array_split(own.weights, parts)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(pieces, pa.binary()),
                                                   pa.array([seen] * parts, pa.int64())], names=["part", "weights", "seen"])
 
@@ -167,9 +273,9 @@ def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = 2.0) -> np.ndarra
         found = turn.mapInArrow(learn, kind).repartition(parts, "part").mapInArrow(add, kind).collect()
         if found:
             found.sort(key=lambda r: r["part"])
-            weights = np.concatenate([np.frombuffer(r["weights"]) / r["seen"] for r in found]).reshape(weights.shape).astype(np.float32)
+            weights = np.concatenate([np.frombuffer(r["weights"]) / r["seen"] for r in found]).astype(np.float32)
         shared.unpersist()
-    return weights
+    return Model(tree, weights)
 
 
 class FrequentWords:
@@ -206,7 +312,7 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> tuple[Frequ
     return FrequentWords(found["token"].to_numpy().view(np.uint64), found["n"].to_numpy()), limit
 
 
-def score(docs: DataFrame, counts: DataFrame, weights: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row of `docs`.
 
     Scores are log10 probabilities of the whole text and its end: `score` by the model,
@@ -219,11 +325,11 @@ def score(docs: DataFrame, counts: DataFrame, weights: np.ndarray) -> DataFrame:
         room[row["class"]] += row["n"] + row["tokens"]
     n, distinct = (sum(row[k] for row in totals) for k in ("n", "tokens"))
     frequent, limit = frequent_words(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, np.log10(room), frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(room), np.log10(np.maximum(room - 1, 1) / room), frequent))
     names = ["row", "doc_id", "n_tokens", "known", "log_counts", "log_classes", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, log_room, common = shared.value
+        model, log_room, log_known, common = shared.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for words in split_words(batch.column(1)):
@@ -232,30 +338,36 @@ def score(docs: DataFrame, counts: DataFrame, weights: np.ndarray) -> DataFrame:
                 features, own = tokens.features(), np.empty(len(text))
                 for lo in range(0, len(text), AT_ONCE):
                     part = slice(lo, lo + AT_ONCE)
-                    chances, total = class_weights(table, features[part])
+                    chances, total = class_weights(model.classes, features[part])
                     own[part] = np.log10(chances[np.arange(len(chances)), tokens.classes[part]] / total)
                 found = common.find(tokens.hashes)
                 rare = found == 0
+                unknown = -log_room[tokens.classes]
+                known = log_known[tokens.classes] + model.tree.score(model.branches, tokens)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=size))]).astype(np.int32)
-                sums = [np.bincount(text, v, size) for v in (~rare, np.log10(found + 1), own - log_room[tokens.classes])]
+                sums = [np.bincount(text, v, size) for v in (~rare, np.log10(found + 1), own + np.where(rare, unknown, known))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + size)), batch.column(0).slice(words.first_text, size),
                      pa.array(np.diff(tokens.bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.hashes[rare].view(np.int64)))], names=names)
+                     pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+                         [pa.array(tokens.hashes[rare].view(np.int64)), pa.array((known - unknown)[rare].astype(np.float32))],
+                         names=["token", "if_known"]))], names=names)
                 row += size
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(
         run, "row bigint, doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_classes double, "
-             "rare array<bigint>"), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
+             "rare array<struct<token: bigint, if_known: float>>"), "text-scores")
+    rare = scored.select("row", F.inline("rare")).groupBy("row", "token").agg(
+        F.count("*").alias("times"), F.sum("if_known").alias("if_known"))
     looked_up = (rare.join(counts.where(F.col("n") < limit).select("token", "n"), "token").groupBy("row")
-                 .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log")))
+                 .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"),
+                      F.sum("if_known").alias("if_known")))
     log_counts = F.col("log_counts") + F.coalesce("more_log", F.lit(0.0))
     return scored.drop("rare").join(looked_up, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * float(np.log10(n + distinct + 1))).alias("base_score"),
-        (log_counts + F.col("log_classes")).alias("score"))
+        (log_counts + F.col("log_classes") + F.coalesce("if_known", F.lit(0.0))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +375,6 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     known = docs.where(in_training(F.col("doc_id")))
     counts = stored(count_words(known), "word-counts")
-    scored = score(docs, counts, train(known))
+    scored = score(docs, counts, train(known, counts))
     return scored.select("doc_id", (~in_training(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")

@@ -235,3 +235,13 @@ def test_every_kind_of_feature_learns_from_a_short_text():
     weights = np.zeros((language_model.KINDS * language_model.BUCKETS + 1, language_model.CLASSES), np.float32)
     language_model.descend(weights, tokens, 1.0)
     assert weights[tokens.features()].any(2).all()
+
+
+def test_context_chooses_between_words_of_a_class(spark):
+    """`ran` and `gran` end alike, so they share a class; only the word before tells them apart."""
+    texts = ["red ran", "blue gran"] * 3000
+    known = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = language_model.count_words(known)
+    docs = spark.createDataFrame(list(enumerate(["red ran", "red gran", "blue ran", "blue gran"])), known.schema)
+    score = {r["doc_id"]: r["score"] for r in language_model.score(docs, counts, language_model.train(known)).collect()}
+    assert score[0] > score[1] + 0.01 and score[3] > score[2] + 0.01
