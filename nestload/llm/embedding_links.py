@@ -85,14 +85,16 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, rounds: i
     return centres
 
 
-def unit_vectors(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that hold a finite vector other than zero, and those vectors at length one.
+def usual_length(embeddings: DataFrame) -> int:
+    """The length that most vectors of the table have, the greater one of equally frequent ones."""
+    lengths = embeddings.select(F.size("embedding").alias("length")).where("length > 0").groupBy("length").count()
+    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return most["length"] if most else 0
 
-    All vectors of a table have the same length; rows of another length than the first count
-    as having none.
-    """
+
+def unit_vectors(lists: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that hold a finite vector of length `size` other than zero, and those vectors at norm one."""
     values = lists.to_pylist()
-    size = next((len(v) for v in values if v), 0)
     good = np.array([i for i, v in enumerate(values) if v and len(v) == size and None not in v], np.int64)
     vectors = np.array([values[i] for i in good], np.float64).reshape(len(good), size)
     norms = np.linalg.norm(vectors, axis=1)
@@ -139,14 +141,16 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98, recall: float = REC
     """vec_id, n_links and component_id of every row of `embeddings` (vec_id, embedding, label).
 
     Two rows link if their labels are equal and the cosine of their vectors is at least
-    `least`. A row with a null label, or whose vector is null, empty, zero or holds a null or
-    non-finite number, links with nothing. Repeated rows and equal vectors link with each
+    `least`. A row with a null label, or whose vector is null, empty, zero, of another length
+    than most or holds a null or non-finite number, links with nothing. Repeated rows and equal vectors link with each
     other and are compared with others once. `component_id` is the smallest vec_id that links
     reach. Other columns are ignored.
     """
+    size = usual_length(embeddings)
+
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good, vectors = unit_vectors(batch.column(1))
+            good, vectors = unit_vectors(batch.column(1), size)
             data: list[bytes | None] = [None] * batch.num_rows
             for i, v in zip(good.tolist(), vectors):
                 data[i] = v.tobytes()

@@ -217,6 +217,13 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(found[i] == 0 for i in range(900, 905))
 
 
+def test_a_malformed_vector_costs_no_other_links(spark):
+    data = [(0, [1.0, 2.0], 1), *((i, [1.0, 2.0, 3.0], 1) for i in range(1, 5))]      # made up: row 0 is too short
+    table = spark.createDataFrame(data, "vec_id bigint, embedding array<double>, label int").coalesce(1)
+    found = {r["vec_id"]: r["n_links"] for r in embedding_links.near_vectors(table).collect()}
+    assert found == {0: 0, 1: 3, 2: 3, 3: 3, 4: 3}
+
+
 def test_base_scores_equal_plain_counts(docs, empty):
     known = docs.where(language_model.in_training(F.col("doc_id")))
     counts = language_model.count_words(known)
