@@ -2,16 +2,16 @@
 
 Records whose shape drifts (a field sent as 5 in one record and 4.5 or "7" in another, a
 field appearing mid-stream, arrays appearing inside arrays) are parsed once into VARIANT.
-`discover` walks them level by level (`variant_explode` opens objects and arrays alike) and
-aggregates, per table, column path and value kind, the first position where the kind occurs
-and the counts that decide which values fit. The aggregation pre-aggregates on every task; only one small row
-per (table, path, kind) reaches the driver.
+`discover` first merges the records' own schemas, which tells every place where a value can
+stand, and then measures all places in one aggregate: how many values there are, of which
+classes, and which comes first. Columns whose values do not all fit are counted once more.
+Values never become rows, and only one small row per place reaches the driver.
 
 The type rules, applied in record order:
   * a column takes the kind of its first non-null value;
-  * an integral double fits a bigint column, a bigint fits a double column, and numeric
-    text fits a number column when it converts exactly; date-time text fits a timestamp
-    column and any text fits a text column;
+  * a value fits a column if the column can hold it unchanged: whole decimals and the text of
+    whole numbers fit a bigint column, whole numbers and numeric text a double column, and
+    any text fits a text column; digits beyond the column's range or precision do not fit;
   * values that do not fit go to a sibling column `<column>__v_<kind>`;
   * ISO date-time text (date, 'T' or a space, time, optional fraction and offset) is a
     timestamp; a date alone stays text;
@@ -23,10 +23,12 @@ ordinary normalizer can split it into root and child tables.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestload.functions import names
 from nestload.functions.dates import DATETIME_PATTERN
@@ -34,31 +36,55 @@ from nestload.functions.dates import DATETIME_PATTERN
 INT_TEXT = r"^\s*[-+]?\d+\s*$"
 NUM_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
+# Classes of values, as bits: what a column must be able to hold for the value to survive.
+BOOLEAN, INT, LONG, WHOLE, FRACTION, TEXT, INT_AS_TEXT, LONG_AS_TEXT, NUMBER_AS_TEXT, MOMENT = (1 << i for i in range(10))
+# The kind each class belongs to; LONG and its text have more digits than a double keeps.
+OF_KIND = {"boolean": BOOLEAN, "bigint": INT | LONG, "double": WHOLE | FRACTION,
+           "string": TEXT | INT_AS_TEXT | LONG_AS_TEXT | NUMBER_AS_TEXT, "timestamp": MOMENT}
+# The classes that a column of each type holds unchanged.
+HOLDS = {"boolean": BOOLEAN, "bigint": INT | LONG | WHOLE | INT_AS_TEXT | LONG_AS_TEXT,
+         "double": INT | WHOLE | FRACTION | INT_AS_TEXT | NUMBER_AS_TEXT, "string": OF_KIND["string"] | MOMENT,
+         "timestamp": MOMENT}
+# The classes that are of a column's own type, so that storing them converts nothing.
+SAME_TYPE = {**HOLDS, "bigint": INT | LONG | WHOLE, "double": INT | WHOLE | FRACTION}
+ANY = (1 << 10) - 1
+NULL = 1 << 10      # a null that is written out, unlike a missing field
+
 
 def _is_datetime(text: Column) -> Column:
     """Date-time text that names a real moment (not, say, February 30)."""
     return text.rlike(DATETIME_PATTERN) & F.try_to_timestamp(text).isNotNull()
 
 
-def _is_number(text: Column, kind: str) -> Column:
-    """Text that a column of `kind` can hold; digits beyond its range are none."""
-    return F.coalesce(text.rlike(INT_TEXT if kind == "bigint" else NUM_TEXT) & text.try_cast(kind).isNotNull(), F.lit(False))
-
-
 def kind_of(x: Column) -> Column:
     """The kind of a variant value: object, array, null, bigint, double, boolean, string or timestamp."""
+    s, c = F.schema_of_variant(x), class_of(x)
+    kind = F.when(s.startswith("OBJECT"), F.lit("object")).when(s.startswith("ARRAY"), F.lit("array"))
+    for name, classes in OF_KIND.items():
+        kind = kind.when(c.bitwiseAND(classes) != 0, F.lit(name))
+    return kind.otherwise(F.lit("null"))
+
+
+def class_of(x: Column) -> Column:
+    """The class of a variant value; 0 if it is missing, an object or an array."""
     s = F.schema_of_variant(x)
-    return (F.when(x.isNull() | (s == "VOID"), F.lit("null"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"),   # whole numbers beyond bigint keep their digits as text
-                  F.when(F.try_variant_get(x, "$", "bigint").isNotNull(), F.lit("bigint")).otherwise(F.lit("string")))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
-            .when(s == "STRING", F.when(_is_datetime(F.try_variant_get(x, "$", "string")), F.lit("timestamp"))
-                  .otherwise(F.lit("string")))
-            .otherwise(F.lit("string")))
+    text, whole, number = (F.try_variant_get(x, "$", t) for t in ("string", "bigint", "double"))
+    exact = text.try_cast("double").try_cast("decimal(38,0)") == text.try_cast("decimal(38,0)")
+    digits = (F.when(text.try_cast("bigint").isNotNull(), F.when(exact, INT_AS_TEXT).otherwise(LONG_AS_TEXT))
+              .when(exact, NUMBER_AS_TEXT).otherwise(TEXT))
+    return (F.when(x.isNull() | s.startswith("OBJECT") | s.startswith("ARRAY"), 0)
+            .when(s == "VOID", NULL)
+            .when(s == "BOOLEAN", BOOLEAN)
+            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"),
+                  F.when(whole.isNull(), digits)    # whole numbers beyond bigint keep their digits as text
+                  .when(exact, INT).otherwise(LONG))
+            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"),
+                  F.when((number % 1 == 0) & whole.isNotNull(), WHOLE).otherwise(FRACTION))
+            .when(s != "STRING", TEXT)
+            .when(_is_datetime(text), MOMENT)
+            .when(text.rlike(INT_TEXT), digits)
+            .when(text.rlike(NUM_TEXT) & (F.abs(text.try_cast("double")) < float("inf")), NUMBER_AS_TEXT)
+            .otherwise(TEXT))
 
 
 @dataclass
@@ -99,182 +125,205 @@ class RecordSchema:
                 yield t, c
 
 
-def _one_level_down(containers: DataFrame, group: list) -> DataFrame:
-    """The fields and elements directly inside objects and arrays, with their table and path."""
-    inside = containers.lateralJoin(containers.sparkSession.tvf.variant_explode(F.col("_x").outer()))
-    in_array = F.col("_k") == "array"
-    return inside.select(
-        *group,
-        F.when(in_array, F.concat_ws("\u0001", "_t", F.array_join("_p", "\u0002"))).otherwise(F.col("_t")).alias("_t"),
-        F.when(in_array, F.array().cast("array<string>")).otherwise(F.concat("_p", F.array("key"))).alias("_p"),
-        "_ord", F.when(in_array, F.concat("_pos", F.array("pos"))).otherwise(F.col("_pos")).alias("_pos"),
-        F.col("value").alias("_x"), kind_of(F.col("value")).alias("_k"))
-
-
-def _decode_table(t: str):
-    """Table paths are encoded as root \x01 keys(\x02-joined) \x01 keys ..."""
-    parts = t.split("\u0001")
-    return parts[0], [tuple(p.split("\u0002")) if p else () for p in parts[1:]]
-
-
-def _level_facts(level: DataFrame, group: list) -> list[dict]:
-    """One row per (group..., table, path, kind) of a level, pre-aggregated on every task."""
-    place = F.struct("_ord", "_pos")
-    dbl = F.try_variant_get(F.col("_x"), "$", "double")
-    txt = F.try_variant_get(F.col("_x"), "$", "string")
-    is_text = F.col("_k").isin("string", "timestamp")
-    frac = (F.col("_k") == "double") & (dbl % 1 != 0)
-    not_int, not_num = is_text & ~_is_number(txt, "bigint"), is_text & ~_is_number(txt, "double")
-    return [r.asDict(recursive=False) for r in level.groupBy(*group, "_t", "_p", "_k").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
-        F.count_if(frac).alias("n_frac"), F.min(F.when(frac, place)).alias("first_frac"),
-        F.count_if(not_int).alias("n_not_int"), F.min(F.when(not_int, place)).alias("first_not_int"),
-        F.count_if(not_num).alias("n_not_num"), F.min(F.when(not_num, place)).alias("first_not_num")).collect()]
-
-
-def path_facts(records: DataFrame, value: str, order: Column, table: str, group: list | None = None) -> list[dict]:
-    """Facts per (group..., encoded table, path, kind), collected: schema-sized rows.
-
-    The records are walked one nesting level at a time, however deep they go. Only objects and
-    arrays are kept for the next level; plain values are aggregated where they are found. A
-    table's elements are counted in rows of kind `_rows`.
+@dataclass(frozen=True)
+class Place:
+    """Where values stand: the keys to each array around them, then those within its elements.
+
+    `keys` is None for the elements themselves, that is, for the rows of a table. At a place
+    that is `opened` stand objects or arrays, whose values have places of their own, or nulls.
     """
-    group = group or []
-    level = records.select(*group, F.lit(table).alias("_t"), F.array().cast("array<string>").alias("_p"),
-                           order.alias("_ord"), F.array().cast("array<int>").alias("_pos"), F.col(value).alias("_x"),
-                           kind_of(F.col(value)).alias("_k"))
-    rows, held = [], []
-    while True:
-        found = _level_facts(level, group)
-        for r in found:
-            if not r["_p"]:
-                rows.append({**r, "_p": None, "_k": "_rows"})
-            if r["_k"] not in ("object", "array"):
-                rows.append(r)
-        deeper = any(r["_k"] in ("object", "array") for r in found)
-        while len(held) > (1 if deeper else 0):     # the next level still reads the last one
-            held.pop(0).unpersist()
-        if not deeper:
-            return rows
-        held.append(level.filter(F.col("_k").isin("object", "array")).persist())
-        level = _one_level_down(held[-1], group)
-
-
-def _fits(base: str, kind: str, f: dict) -> bool:
-    """Whether every value of `kind` (facts `f`) fits a column of type `base`."""
-    if kind == base:
-        return True
-    if base == "bigint":
-        if kind == "double":
-            return f["n_frac"] == 0
-        if kind in ("string", "timestamp"):
-            return f["n_not_int"] == 0
-        return False
-    if base == "double":
-        if kind == "bigint":
-            return True
-        if kind in ("string", "timestamp"):
-            return f["n_not_num"] == 0
-        return False
-    if base == "string":
-        return kind == "timestamp"
-    return False
-
-
-def _misfits(base: str, r: dict):
-    """(count, first order) of the values of one kind that do not fit `base`."""
-    k = r["_k"]
-    if base == "bigint" and k == "double":
-        return r["n_frac"], r["first_frac"]
-    if base == "bigint" and k in ("string", "timestamp"):
-        return r["n_not_int"], r["first_not_int"]
-    if base == "double" and k in ("string", "timestamp"):
-        return r["n_not_num"], r["first_not_num"]
-    return r["n"], r["first"]
-
-
-def build_schema(fact_rows: list, root: str, stored: dict | None = None) -> RecordSchema:
-    """Decide tables, columns, types and variant columns from collected facts.
+
+    arrays: tuple
+    keys: tuple | None
+    opened: bool = False
+
+    def table(self, root: str) -> str:
+        for keys in self.arrays:
+            root = names.child_table_name(root, keys or ("list",))
+        return root
+
+    def column(self) -> str:
+        return names.join_path(self.keys) if self.keys else "value"
+
+
+def _with_elements(records: DataFrame, value: str, keep: list, arrays: set) -> tuple[DataFrame, dict]:
+    """Add a column for each chain of arrays: all elements found in a record, in order. Returns their names."""
+    of = {(): value}
+    df = records.select(*keep, value)
+    for level in range(1, 1 + max(map(len, arrays), default=0)):
+        added = {}
+        for chain in sorted({a[:level] for a in arrays if len(a) >= level}):
+            parent, name = F.col(of[chain[:-1]]), f"_e{len(of)}"
+            inner = (_elements(parent, chain[-1]) if level == 1
+                     else F.flatten(F.transform(parent, lambda e: _elements(e, chain[-1]))))
+            added[name], of[chain] = inner, name
+        df = df.withColumns(added)
+    return df, of
+
+
+def _elements(x: Column, keys: tuple) -> Column:
+    return F.coalesce(F.try_variant_get(at_path(x, keys), "$", "array<variant>"), F.array().cast("array<variant>"))
+
+
+def places(records: DataFrame, value: str) -> list[Place]:
+    """Every place of the records where a value stands, and the rows of every array.
+
+    The merged schema of all records names them. Where it cannot merge (a field is text in one
+    record and an object in another), the objects and arrays found there are merged by
+    themselves, which takes another scan for each level of such fields.
+    """
+    found: dict = {}
+    mixed: list = []
+
+    def visit(dtype: T.DataType, arrays: tuple, keys: tuple) -> None:
+        if keys and isinstance(dtype, (T.StructType, T.ArrayType)) and Place(arrays, keys) not in found:
+            found[Place(arrays, keys, opened=True)] = True
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                visit(f.dataType, arrays, (*keys, f.name))
+        elif isinstance(dtype, T.ArrayType):
+            found[Place((*arrays, keys), None)] = True
+            visit(dtype.elementType, (*arrays, keys), ())
+        else:
+            found[Place(arrays, keys)] = True
+            if isinstance(dtype, T.VariantType):
+                mixed.append((arrays, keys))
+
+    def merged(text: str | None) -> T.DataType:
+        """A schema as Spark writes it for variants; names stand in backticks."""
+        parts = re.split(r"(`(?:[^`]|``)*`)", text or "VOID")
+        parts[::2] = [p.replace("OBJECT<", "STRUCT<") for p in parts[::2]]
+        return T.DataType.fromDDL("".join(parts))
+
+    found[Place((), None)] = True
+    visit(merged(records.agg(F.schema_of_variant_agg(value)).first()[0]), (), ())
+    while mixed:
+        df, of = _with_elements(records, value, [], {arrays for arrays, _ in mixed})
+        sought = []
+        for arrays, keys in mixed:
+            x = (F.transform(of[arrays], lambda e: at_path(e, keys)) if arrays
+                 else F.array(at_path(F.col(value), keys)))
+            for shape in ("OBJECT", "ARRAY"):
+                some = F.filter(x, lambda e: F.schema_of_variant(e).startswith(shape))
+                sought.append(F.schema_of_variant_agg(F.when(F.size(some) > 0, F.to_variant_object(some))))
+        row, opened, mixed = df.agg(*[c.alias(f"_{i}") for i, c in enumerate(sought)]).first(), mixed, []
+        for i, text in enumerate(row):
+            dtype = merged(text)
+            if isinstance(dtype, T.ArrayType):
+                visit(dtype.elementType, *opened[i // 2])
+    return list(found)
+
+
+def _classes(x: Column, paths: list) -> Column:
+    return F.transform(F.array(*[at_path(x, keys) for keys in paths]), class_of)
+
+
+def measure(records: DataFrame, value: str, order: Column, wanted: list[tuple[Place, int]],
+            group: tuple = ()) -> DataFrame:
+    """One row per group and entry of `wanted`, a place and the classes to look for there.
+
+    Columns: the group, `no` (index in `wanted`), `n` (values of these classes), `seen` (their
+    classes) and `first` (order of the record, position in it, class). For the rows of a table `n`
+    counts elements. All entries are measured by one aggregate.
+    """
+    df, of = _with_elements(records.select(*group, order.alias("_ord"), value), value, [*group, "_ord"],
+                            {p.arrays for p, _ in wanted})
+    # The classes of all values of a record or element in one array, so that the plan holds the rule once.
+    codes, column, index = {}, {}, {}
+    for place in dict.fromkeys(p for p, _ in wanted if p.keys is not None):
+        inside = codes.setdefault(place.arrays, [])
+        column[place], index[place] = f"_c{list(codes).index(place.arrays)}", len(inside)
+        inside.append(place.keys)
+    df = df.withColumns({f"_c{i}": _classes(F.col(value), keys) if not arrays else
+                         F.transform(of[arrays], lambda e: _classes(e, keys)) for i, (arrays, keys) in enumerate(codes.items())})
+    facts, rows = [], []
+    for i, (place, classes) in enumerate(wanted):       # as SQL text, which Spark takes in at once
+        at, found = index.get(place), column.get(place)
+        if place.keys is None:
+            n = f"sum(size({of[place.arrays]}))" if place.arrays else "count(1)"
+            seen, first = "0", "null"
+        elif place.arrays:
+            hits = f"transform({found}, c -> c[{at}] & {classes})"
+            position = f"cast(array_position(transform({hits}, c -> c != 0), true) AS int)"
+            n = f"sum(size(filter({hits}, c -> c != 0)))"
+            seen = f"bit_or(aggregate({hits}, 0, (a, c) -> a | c))"
+            first = f"min(if({position} > 0, struct(_ord, {position} AS pos, {hits}[{position} - 1] AS code), null))"
+        else:
+            hit = f"{found}[{at}] & {classes}"
+            n, seen = f"count_if(({hit}) != 0)", f"bit_or({hit})"
+            first = f"min(if(({hit}) != 0, struct(_ord, 0 AS pos, {hit} AS code), null))"
+        facts += [F.expr(f"coalesce({n}, 0) AS n{i}"), F.expr(f"{seen} AS seen{i}"), F.expr(f"{first} AS first{i}")]
+        rows.append(f"struct({i} AS no, n{i} AS n, seen{i} AS seen, "
+                    f"cast(first{i} AS struct<_ord:{{order}},pos:int,code:int>) AS first)")
+    order_type = df.schema["_ord"].dataType.simpleString()
+    rows = ", ".join(rows).replace("{order}", order_type)
+    return df.groupBy(*group).agg(*facts).select(*group, F.expr(f"inline(array({rows}))"))
+
+
+def measure_all(records: DataFrame, value: str, order: Column, found: list[Place], group: tuple = ()) -> DataFrame:
+    """`measure` every place for values of any class."""
+    return measure(records, value, order, [(p, NULL if p.opened else ANY) for p in found], group)
+
+
+def over_all_groups(measured: DataFrame) -> DataFrame:
+    """Combine measures taken per group, for example per load."""
+    return measured.groupBy("no").agg(F.sum("n").alias("n"), F.bit_or("seen").alias("seen"), F.min("first").alias("first"))
+
+
+def discover(records: DataFrame, value: str, order: Column, table: str, stored: dict | None = None,
+             found: list[Place] | None = None, measured: DataFrame | None = None) -> RecordSchema:
+    """Infer the normalized schema of the variant column `value` of `records`.
 
     stored: {(table, column): type} of columns already stored; they keep their type and only
-    values that do not fit it go to variant columns.
+    values that do not fit it go to variant columns. `found` and `measured` hand over places and
+    their measures, if they are known.
     """
     stored = stored or {}
-    schema = RecordSchema(root, {root: TableSchema(root, None, ())})
-    by_col: dict = {}
-    for r in fact_rows:
-        root_name, arrays = _decode_table(r["_t"])
-        tname = root_name
-        parent = None
-        for a in arrays:
-            parent = tname
-            tname = names.child_table_name(tname, a if a else ("list",))
-        if tname not in schema.tables:
-            schema.tables[tname] = TableSchema(tname, parent, arrays[-1] if arrays else ())
-        if r["_k"] == "_rows":
-            schema.tables[tname].n_rows += r["n"]
+    found = places(records, value) if found is None else found
+    measured = measure_all(records, value, order, found) if measured is None else measured
+    schema = RecordSchema(table, {table: TableSchema(table, None, ())})
+    columns, drifting = [], []
+    facts = {r["no"]: r for r in measured.collect()}    # a row per place
+    for i, place in enumerate(found):
+        name, r = place.table(table), facts.get(i)
+        if place.keys is None:
+            if place.arrays and r and r["n"]:
+                schema.tables[name] = TableSchema(name, Place(place.arrays[:-1], None).table(table), place.arrays[-1])
+            if name in schema.tables and r:
+                schema.tables[name].n_rows = r["n"]
             continue
-        by_col.setdefault((tname, tuple(r["_p"])), []).append(r)
-    for (tname, path), rows in by_col.items():
-        non_null = [r for r in rows if r["_k"] != "null"]
-        col = names.join_path(path) if path else "value"
-        if not non_null:
-            cs = ColumnSchema(tname, path, col, "null")
-        else:
-            first = min(non_null, key=lambda r: _order_key(r["first"]))
-            base = stored.get((tname, col), first["_k"])
-            variants = sorted({r["_k"] for r in non_null if not _fits(base, r["_k"], r)})
-            counts, firsts = {}, {}
-            for r in non_null:
-                if r["_k"] in variants:
-                    n, f = _misfits(base, r)
-                    counts[r["_k"]] = counts.get(r["_k"], 0) + n
-                    cand = [x for x in (firsts.get(r["_k"]), _order_key(f)) if x]
-                    if cand:
-                        firsts[r["_k"]] = min(cand)
-            cs = ColumnSchema(tname, path, col, base, variants, sum(r["n"] for r in non_null) - sum(counts.values()),
-                              first=_order_key(first["first"]), variant_counts=counts, variant_first=firsts)
-        schema.tables[tname].columns[path] = cs
+        if name not in schema.tables or not place.arrays and not place.keys:
+            continue        # an array that was always empty, or the records themselves
+        c = ColumnSchema(name, place.keys, place.column(), "null")
+        if place.opened:
+            if not r or not r["n"]:
+                continue        # never null, so nothing but its own fields or elements
+        elif r and r["n"]:
+            c.data_type = stored.get((name, c.column), _kind(r["first"]["code"]))
+            c.n_values, c.first = r["n"], _order_key(r["first"])
+            misfit = r["seen"] & ~HOLDS.get(c.data_type, 0)
+            drifting += [(c, kind, place, misfit & classes) for kind, classes in OF_KIND.items() if misfit & classes]
+        columns.append(c)
+    if drifting:
+        for r in measure(records, value, order, [(place, classes) for *_, place, classes in drifting]).collect():
+            c, kind = drifting[r["no"]][:2]
+            c.variant_counts[kind], c.variant_first[kind] = r["n"], _order_key(r["first"])
+            c.n_values -= r["n"]
+    for c in columns:
+        c.variants = sorted(c.variant_counts)
+        c.n_nulls = schema.tables[c.table].n_rows - c.n_values
+        schema.tables[c.table].columns[c.path] = c
     names.check_unique((c.path, t.name, c.column) for t, c in schema.column_rows() if c.data_type != "null")
-    for t in schema.tables.values():
-        for c in t.columns.values():
-            c.n_nulls = t.n_rows - c.n_values
     return schema
 
 
-def _order_key(first):
-    if first is None:
-        return ()
-    o = first["_ord"]
-    o = tuple(o) if isinstance(o, (tuple, list)) else (o,)
-    return (o, tuple(first["_pos"]))
-
+def _kind(code: int) -> str:
+    return next(kind for kind, classes in OF_KIND.items() if code & classes)
 
-def merge_groups(fact_rows: list, group: str, exclude=frozenset()) -> list:
-    """Combine per-group facts (for example per load) into facts over all kept groups."""
-    out: dict = {}
-    for r in fact_rows:
-        if r.get(group) in exclude:
-            continue
-        k = (r["_t"], tuple(r["_p"]) if r["_p"] is not None else None, r["_k"])
-        m = out.get(k)
-        if m is None:
-            m = dict(r)
-            m.pop(group, None)
-            out[k] = m
-            continue
-        for f in ("n", "n_frac", "n_not_int", "n_not_num"):
-            m[f] = (m[f] or 0) + (r[f] or 0)
-        for f in ("first", "first_frac", "first_not_int", "first_not_num"):
-            a, b = m.get(f), r.get(f)
-            m[f] = b if a is None else (a if b is None or _order_key(a) <= _order_key(b) else b)
-    return list(out.values())
 
-
-def discover(records: DataFrame, value: str, order: Column, table: str,
-             stored: dict | None = None) -> RecordSchema:
-    """Infer the normalized schema of the variant column `value` of `records`."""
-    return build_schema(path_facts(records, value, order, table), table, stored)
+def _order_key(first) -> tuple:
+    o = first["_ord"]
+    return (tuple(o) if isinstance(o, tuple) else (o,), (first["pos"],))
 
 
 def stored_types(tables: dict) -> dict:
@@ -300,18 +349,9 @@ def convert(x: Column, kind: str) -> Column:
     return F.try_variant_get(x, "$", kind)
 
 
-def fits_expr(x: Column, base: str) -> Column:
-    """Row-level form of the fit rule, for columns whose values drift."""
-    k = kind_of(x)
-    if base == "bigint":
-        return (k == "bigint") | ((k == "double") & (F.try_variant_get(x, "$", "double") % 1 == 0)) | (
-            k.isin("string", "timestamp") & _is_number(F.try_variant_get(x, "$", "string"), base))
-    if base == "double":
-        return k.isin("bigint", "double") | (k.isin("string", "timestamp")
-                                             & _is_number(F.try_variant_get(x, "$", "string"), base))
-    if base == "string":
-        return k.isin("string", "timestamp")
-    return k == base
+def holds(x: Column, base: str) -> Column:
+    """Whether a column of type `base` keeps the value unchanged."""
+    return class_of(x).bitwiseAND(HOLDS.get(base, 0)) != 0
 
 
 def _scalar_fields(x: Column, c: ColumnSchema, key: str) -> list[tuple[str, Column]]:
@@ -319,9 +359,10 @@ def _scalar_fields(x: Column, c: ColumnSchema, key: str) -> list[tuple[str, Colu
         return []
     if not c.variants:
         return [(key, convert(x, c.data_type))]
-    out = [(key, F.when(fits_expr(x, c.data_type), convert(x, c.data_type)))]
+    out = [(key, F.when(holds(x, c.data_type), convert(x, c.data_type)))]
     for v in c.variants:
-        out.append((f"{key}__v_{v}", F.when(~fits_expr(x, c.data_type) & (kind_of(x) == v), convert(x, v))))
+        classes = OF_KIND[v] & ~HOLDS.get(c.data_type, 0)
+        out.append((f"{key}__v_{v}", F.when(class_of(x).bitwiseAND(classes) != 0, convert(x, v))))
     return out
 
 
@@ -351,8 +392,8 @@ def _struct_for(elem: Column, table: TableSchema, schema: RecordSchema, prefix:
             if tables:
                 for k in ([c.data_type] if c.data_type != "null" else []) + list(c.variants):
                     fields.append((f"{key}__v_{k}", F.when(kind_of(x) == k, convert(x, k))))
-            else:
-                fields.extend(_scalar_fields(x, c, key))
+            else:   # an object's text is no value of the column beside it
+                fields.extend(_scalar_fields(F.when(class_of(x).between(1, ANY), x) if deeper or nested_tables else x, c, key))
         if deeper or nested_tables:
             inner = _struct_for(x, table, schema, prefix + (key,))
             if inner and leaf:
@@ -370,18 +411,30 @@ def _first_of(e):
     return ((),)
 
 
+def _needs_map(key: str) -> bool:
+    """Whether a path cannot name the key."""
+    return "'" in key or "\\" in key
+
+
 def value_at(x: Column, key: str) -> Column:
     """The value of an object's field, whatever the field is called."""
-    if "'" in key or "\\" in key:   # a path cannot name every key
+    if _needs_map(key):
         return F.try_variant_get(x, "$", "map<string,variant>")[key]
     return F.try_variant_get(x, f"$['{key}']", "variant")
 
 
+def at_path(x: Column, keys: tuple) -> Column:
+    """The value that `keys` lead to, one object after another."""
+    if any(map(_needs_map, keys)):
+        return at_path(value_at(x, keys[0]), keys[1:])
+    return F.try_variant_get(x, "$" + "".join(f"['{key}']" for key in keys), "variant") if keys else x
+
+
 def _array_for(x: Column, child: TableSchema, schema: RecordSchema) -> Column:
     arr = F.try_variant_get(x, "$", "array<variant>")
     scalar = child.columns.get(())
-    if scalar is not None and scalar.data_type != "null" and not scalar.variants and not any(
-            len(p) for p in child.columns):
+    if scalar is not None and scalar.data_type != "null" and not scalar.variants and len(child.columns) == 1 and not any(
+            t.parent == child.name for t in schema.tables.values()):
         return F.transform(arr, lambda e: convert(e, scalar.data_type))
     return F.transform(arr, lambda e: F.struct(*[c.alias(n) for n, c in _element_fields(e, child, schema)]))
 
@@ -391,6 +444,8 @@ def _element_fields(e: Column, child: TableSchema, schema: RecordSchema) -> list
     scalar = child.columns.get(())
     if scalar is not None and scalar.data_type != "null":
         fields.extend(_scalar_fields(e, scalar, "value"))
+    fields.extend(("list", _array_for(e, inner, schema)) for inner in schema.tables.values()
+                  if inner.parent == child.name and not inner.path)
     fields.extend(_struct_for(e, child, schema, ()))
     if not fields:
         fields.append(("value", F.lit(None).cast("string")))

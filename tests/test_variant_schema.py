@@ -88,3 +88,38 @@ def test_no_value_is_lost_to_range_calendar_or_names(spark):
     for _ in range(12):
         inner = inner["a"]
     assert inner == 7
+
+
+def _conformed(spark, lines):
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, payload string").select("n", F.parse_json("payload").alias("rec"))
+    schema = vs.discover(df, "rec", F.struct("n"), "t")
+    return [r.asDict(recursive=True) for r in vs.to_struct(df, "rec", schema, ["n"]).orderBy("n").collect()], schema
+
+
+def test_values_that_a_column_would_change_go_to_variant_columns(spark):
+    rows, schema = _conformed(spark, [
+        '{"i": 1, "d": 0.5}', '{"i": 1e20, "d": 9007199254740993}', '{"i": 3.0, "d": "1e999"}', '{"i": "7", "d": 9007199254740992}',
+        '{"i": 4.5, "d": "2.5"}', '{"i": null, "d": "9007199254740993"}'])
+    assert [r["i"] for r in rows] == [1, None, 3, 7, None, None]
+    assert [r["i__v_double"] for r in rows] == [None, 1e20, None, None, 4.5, None]
+    assert [r["d"] for r in rows] == [0.5, None, None, 9007199254740992.0, 2.5, None]
+    assert [r["d__v_bigint"] for r in rows] == [None, 9007199254740993, None, None, None, None]
+    assert [r["d__v_string"] for r in rows] == [None, None, "1e999", None, None, "9007199254740993"]
+    i, d = schema.tables["t"].columns[("i",)], schema.tables["t"].columns[("d",)]
+    assert (i.n_values, i.n_nulls, i.variant_counts) == (3, 3, {"double": 2})
+    assert (d.n_values, d.variant_counts, d.variant_first["string"]) == (3, {"bigint": 1, "string": 2}, ((2,), (0,)))
+
+
+def test_arrays_of_arrays_and_mixed_elements_keep_every_element(spark):
+    rows, schema = _conformed(spark, ['{"w": [[1, 2], [], [3]]}', '{"w": [{"k": "x"}, 5, [4.5]], "z": [], "o": null}', '{"o": {"p": 1}}'])
+    assert [e["list"] for e in rows[0]["w"]] == [[{"value": 1, "value__v_double": None}, {"value": 2, "value__v_double": None}], [],
+                                                [{"value": 3, "value__v_double": None}]]
+    assert [(e["k"], e["value"]) for e in rows[1]["w"]] == [("x", None), (None, 5), (None, None)]
+    assert rows[1]["w"][2]["list"] == [{"value": None, "value__v_double": 4.5}]
+    assert {t: s.n_rows for t, s in schema.tables.items()} == {"t": 3, "t__w": 6, "t__w__list": 4}
+    assert schema.tables["t"].columns[("o",)].data_type == "null"
+
+
+def test_no_records_give_an_empty_root(spark):
+    rows, schema = _conformed(spark, [])
+    assert rows == [] and list(schema.tables) == ["t"] and schema.tables["t"].n_rows == 0
