@@ -53,3 +53,23 @@ def final_bookmarks(records: DataFrame, scope: list, load: str, cursor: Column,
 def lookback_window(day: Column, as_of: Column, days: Column) -> Column:
     """True when `day` lies in the reload window [as_of - days, as_of]."""
     return day.between(F.date_sub(as_of, days.cast("int")), as_of)
+
+
+def coverage(windows: DataFrame, key: list, start: Column, end: Column, covers: Column) -> DataFrame:
+    """How many windows of days cover each day, as spans of equal coverage per `key`.
+
+    Every window opens at `start` and closes after `end`; those where `covers` is false only
+    stretch the time looked at. Openings and closings are added up per day before they are put in
+    order, so what a key's task sorts is bounded by the calendar, not by the windows.
+    Columns: the key, span_start, span_end, n_covering (0 for a gap).
+    """
+    step = covers.cast("int")
+    edges = windows.where(start <= end).select(*key, F.inline(F.array(
+        F.struct(start.alias("day"), step.alias("step")), F.struct(F.date_add(end, 1).alias("day"), (-step).alias("step")))))
+    days = Window.partitionBy(*key).orderBy("day")
+    counted = (edges.groupBy(*key, "day").agg(F.sum("step").alias("step"))
+               .withColumn("n_covering", F.sum("step").over(days)))
+    turns = (counted.withColumn("_before", F.lag("n_covering").over(days)).withColumn("_next", F.lead("day").over(days))
+             .where("_next is null or not _before <=> n_covering"))
+    return (turns.withColumn("_next", F.lead("day").over(days)).where("_next is not null")
+            .select(*key, F.col("day").alias("span_start"), F.date_sub("_next", 1).alias("span_end"), "n_covering"))

@@ -153,6 +153,55 @@ def _unnest(df: DataFrame, parent_table: str, etype: T.DataType, path: tuple, co
                 tables, parents)
 
 
+def nest(tables: dict, root: str) -> DataFrame:
+    """Fold child tables of any depth back into one nested record per root row.
+
+    The inverse of `normalize`: columns `a__b` become fields of objects, and the rows of a child
+    table an array in list order at the place its name tells; missing children give an empty
+    array. Tables are folded from the deepest up, each grouped by its parents' ids, so that
+    every join meets one row. `_sys_id` of the root stays; other system columns go.
+    Splitting the result again gives the same tables.
+    """
+    children: dict = {name: [] for name in tables}
+    for name in tables:
+        if name != root:
+            parents = [t for t in tables if name.startswith(t + names.PATH_SEPARATOR)]
+            if not parents:
+                raise ValueError(f"no parent of {name} among the tables")
+            children[max(parents, key=len)].append(name)
+
+    def folded(name: str) -> DataFrame:
+        df, arrays = tables[name], {}
+        columns = [c for c in df.columns if not c.startswith(SYSTEM_PREFIX)]
+        for child in children[name]:
+            path = child[len(name) + len(names.PATH_SEPARATOR):]
+            inner = folded(child)
+            element = F.col("value") if inner.columns[0] == "value" and len(inner.columns) == 4 else F.struct(
+                *[F.col(f"`{c}`") for c in inner.columns if not c.startswith(SYSTEM_PREFIX)])
+            lists = inner.groupBy(F.col(SYS_PARENT_ID).alias(SYS_ID)).agg(
+                F.sort_array(F.collect_list(F.struct(SYS_LIST_IDX, element.alias("e")))).getField("e").alias("_list"))
+            kind = lists.schema["_list"].dataType
+            df = df.join(lists, SYS_ID, "left").withColumn(f"_list_{len(arrays)}", F.coalesce("_list", F.array().cast(kind))).drop("_list")
+            arrays[path] = F.col(f"_list_{len(arrays)}")
+        leaves = {**{c: F.col(f"`{c}`") for c in columns}, **arrays}
+        system = [c for c in (SYS_ID, SYS_PARENT_ID, SYS_LIST_IDX) if c in df.columns]
+        return df.select(*_objects(leaves), *system)
+
+    return folded(root)
+
+
+def _objects(leaves: dict) -> list[Column]:
+    """Columns named `a__b` as fields of an object `a`, unless `a` is a column itself."""
+    out, groups = [], {}
+    for name, column in leaves.items():
+        head, _, rest = name.partition(names.PATH_SEPARATOR)
+        if rest and head and head not in leaves:
+            groups.setdefault(head, {})[rest] = column
+        else:
+            out.append(column.alias(name))
+    return out + [F.struct(*_objects(inner)).alias(head) for head, inner in groups.items()]
+
+
 def drop_system_columns(df: DataFrame, prefix: str = SYSTEM_PREFIX) -> DataFrame:
     """Drop top-level columns whose name starts with the system prefix."""
     return df.drop(*[c for c in df.columns if c.startswith(prefix)])

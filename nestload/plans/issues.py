@@ -14,15 +14,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestload.functions import keys
+from nestload.functions import dates, keys
 from nestload.functions.dates import iso_cursor
 from nestload.operators import incremental
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
-                                          latest_per_key, normalize)
+                                          Hints, latest_per_key, normalize)
 from nestload.operators.profile import hints_from_profile, typed_profile
+from nestload.operators.reconcile import RANGE, differences, snapshot
 from nestload.session import INITIAL_CURSOR, cut_lineage, new_run_dir, read_table
 from nestload.sinks.warehouse import Warehouse
 
@@ -399,6 +400,112 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "state", "first_fetched_at")
 
 
+REFRESH_CHANGES = "refresh_changes"
+
+
+def _as_stored(wh: Warehouse, profile: list[dict]) -> Hints:
+    """Hints of a batch's profile, but text columns of the root that are stored keep their stored type."""
+    hints = hints_from_profile(profile)
+    stored = dict(wh.raw(ROOT).dtypes)
+    for p in profile:
+        if p["table_name"] == ROOT and stored.get(p["column_name"]) == "timestamp":
+            hints.timestamps.add(p["_path"])
+        elif p["column_name"] in stored:
+            hints.timestamps.discard(p["_path"])
+    return hints
+
+
+def refresh_differing(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Reload the archive, but write only the issues whose stored version differs; returns their list.
+
+    Store and reload are compared by digests of key ranges, and only ranges that differ are
+    read. Corrected issues are one more merge load, so their labels and assignees are replaced
+    with them and other issues stay as they are. The list is kept in a table of its own.
+    """
+    folder = new_run_dir(spark, "issues-refresh")
+    kept = incremental.cursor_filter(records(spark, data_dir), F.col("_updated"), iso_cursor(INITIAL_CURSOR))
+    reload = snapshot(latest_per_key(kept, KEY, version_order()), f"{folder}/reload", KEY, ["_updated"])
+    stored = wh.merged(ROOT, KEY).select("id", F.col("updated_at").alias("_updated"))
+    changes = cut_lineage(differences(snapshot(stored, f"{folder}/stored", KEY, ["_updated"]), reload, KEY, ["_updated"]))
+    seq = wh.last_seq() + 1
+    load_id = f"issues-reconciled-{seq}"
+    listed = changes.select("id", "change", F.col("old._updated").alias("stored_updated_at"),
+                            F.col("new._updated").alias("reloaded_updated_at"))
+    ranges = [r[0] for r in changes.select(RANGE).distinct().collect()]
+    corrected = (reload.rows.where(F.col(RANGE).isin(ranges))
+                 .join(changes.where("new is not null").select("id"), "id", "left_semi").drop(RANGE, "_updated").persist())
+    profile = typed_profile(corrected, ROOT)
+    norm = normalize(corrected, ROOT, keys.merged_root_id(ROOT, F.col("id")), load_id=F.lit(load_id),
+                     hints=_as_stored(wh, profile))
+    wh.write_all({ROOT: norm[ROOT], LABELS: norm[LABELS], ASSIGNEES: norm[ASSIGNEES],
+                  REFRESH_CHANGES: listed.withColumn(SYS_LOAD_ID, F.lit(load_id))})
+    wh.commit([{SYS_LOAD_ID: load_id, "load_seq": seq, "n_root_rows": corrected.count(), "tag": "reconciled"}])
+    corrected.unpersist()
+    return listed
+
+
+def reconciled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive run by run, then correct and list the issues that a full reload shows differently."""
+    return refresh_differing(spark, data_dir, incremental_merge_load(spark, data_dir).warehouse)
+
+
+def backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened, closed and still open at the end of each day, per repository.
+
+    Changes are added up per day first; a running sum over the days of the calendar does the rest.
+    """
+    r = records(spark, data_dir)
+    day = [dates.run_date(F.to_timestamp(c)).cast("date") for c in ("created_at", "closed_at")]
+    fetched = dates.run_date(F.col("fetched_at")).cast("date")
+    first, last = r.agg(F.min(fetched), F.max(fetched)).first()
+    issues = latest_per_key(r.select("id", "repository", "created_at", "closed_at", "_updated", "fetched_at", "page", "position"),
+                            KEY, version_order()).select("repository", day[0].alias("created"), day[1].alias("closed"))
+    one, none = F.lit(1), F.lit(0)
+
+    def change(on: Column, opened: Column, closed: Column, still_open: Column) -> Column:
+        return F.struct(on.alias("day"), opened.alias("opened"), closed.alias("closed"), still_open.alias("open"))
+
+    changes = issues.select("repository", F.inline(F.array(
+        change(F.col("created"), one, none, one), change(F.col("closed"), none, one, none),
+        change(F.greatest("created", F.when(F.col("closed").isNotNull(), F.col("closed"))), none, none,
+               F.when(F.col("closed").isNotNull(), -1).otherwise(0))))).where(F.col("day") <= F.lit(last))
+    before = F.col("day") < F.lit(first)
+    daily = changes.groupBy("repository", F.greatest("day", F.lit(first)).alias("day")).agg(
+        F.sum(F.when(before, 0).otherwise(F.col("opened"))).alias("n_opened"),
+        F.sum(F.when(before, 0).otherwise(F.col("closed"))).alias("n_closed"), F.sum("open").alias("open"))
+    calendar = issues.select("repository").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    until = Window.partitionBy("repository").orderBy("day")
+    return calendar.join(daily, ["repository", "day"], "left").select(
+        "repository", "day", F.coalesce("n_opened", F.lit(0)).alias("n_opened"), F.coalesce("n_closed", F.lit(0)).alias("n_closed"),
+        F.coalesce(F.sum("open").over(until), F.lit(0)).alias("n_open"))
+
+
+def people_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who occurs in any role in the archive, once, with current login and activity.
+
+    Mentions are merged per person and issue first, so an account that writes a large share of
+    all issues is counted by many tasks.
+    """
+    r = records(spark, data_dir)
+
+    def person(who: Column, authored: bool, assigned: bool) -> Column:
+        return F.struct(who["id"].alias("person_id"), who["login"].alias("login"), F.lit(authored).alias("authored"),
+                        F.lit(assigned).alias("assigned"))
+
+    assignees = F.transform(F.coalesce("assignees", F.array()), lambda a: person(a, False, True))
+    people = F.concat(F.array(person(F.col("user"), True, False), person(F.col("assignee"), False, True),
+                              person(F.col("milestone.creator"), False, False)), assignees)
+    mentions = r.select("id", "fetched_at", F.inline(people)).where("person_id is not null")
+    latest_first = F.struct((-F.unix_micros("fetched_at")).alias("age"), "login")
+    per_issue = mentions.groupBy("person_id", "id").agg(
+        F.max("authored").alias("authored"), F.max("assigned").alias("assigned"),
+        F.min(F.when(F.col("login").isNotNull(), latest_first)).alias("login"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    return per_issue.groupBy("person_id").agg(
+        F.min("login")["login"].alias("login"), F.count_if("authored").alias("n_authored"), F.count_if("assigned").alias("n_assigned"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 # ---- reference SQL (DuckDB) over the flat archive, used by the tests -----------------------
 
 # Current issues after the incremental merge load: per-repository bookmarks as a running
@@ -547,3 +654,32 @@ SELECT id, repository, job_run_id, fetched_at, number, title, state, u AS update
        'issues-refresh-' || ((SELECT count(DISTINCT job_run_id) FROM issue_records) + 1) AS _sys_load_id
 FROM k
 """
+
+RECONCILED_REFRESH_SQL = CURRENT_ISSUES_CTE + """
+, reload AS (SELECT id, u FROM r WHERE u >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY u DESC, fetched_at DESC) = 1)
+SELECT l.id, CASE WHEN c.id IS NULL THEN 'new' ELSE 'changed' END AS change, c.u AS stored_updated_at, l.u AS reloaded_updated_at
+FROM reload l LEFT JOIN cur c ON c.id = l.id WHERE c.u IS DISTINCT FROM l.u
+"""
+
+BACKLOG_DAILY_SQL = """
+WITH i AS (SELECT repository, CAST(CAST(created_at AS TIMESTAMPTZ) AS DATE) AS created, CAST(CAST(closed_at AS TIMESTAMPTZ) AS DATE) AS closed
+           FROM issue_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(updated_at AS TIMESTAMPTZ) DESC, fetched_at DESC) = 1),
+d AS (SELECT CAST(unnest(generate_series(CAST(min(fetched_at) AS DATE), CAST(max(fetched_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM issue_records)
+SELECT repository, day, count_if(created = day) AS n_opened, count_if(coalesce(closed = day, false)) AS n_closed,
+       count_if(created <= day AND (closed IS NULL OR closed > day)) AS n_open
+FROM i, d GROUP BY repository, day
+"""
+
+PEOPLE_DIMENSION_SQL = """
+WITH m AS (SELECT id, fetched_at, "user".id AS person_id, "user".login AS login, true AS authored, false AS assigned FROM issue_records
+           UNION ALL SELECT id, fetched_at, assignee.id, assignee.login, false, true FROM issue_records
+           UNION ALL SELECT id, fetched_at, milestone.creator.id, milestone.creator.login, false, false FROM issue_records
+           UNION ALL SELECT id, fetched_at, a.id, a.login, false, true FROM (SELECT id, fetched_at, unnest(assignees) AS a FROM issue_records)),
+named AS (SELECT person_id, login FROM m WHERE person_id IS NOT NULL AND login IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY fetched_at DESC, login) = 1)
+SELECT m.person_id, any_value(named.login) AS login, count(DISTINCT CASE WHEN authored THEN id END) AS n_authored,
+       count(DISTINCT CASE WHEN assigned THEN id END) AS n_assigned, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM m LEFT JOIN named USING (person_id) WHERE m.person_id IS NOT NULL GROUP BY m.person_id
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nestload.functions import dates, keys
 from nestload.operators import variant_schema as vs
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
-                                          latest_per_key, normalize)
+                                          latest_per_key, nest, normalize)
 from nestload.session import new_run_dir, read_table
 from nestload.sinks.files import JSONL_SUFFIXES
 from nestload.sinks.warehouse import Warehouse
@@ -370,6 +370,61 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "version_hash string")
 
 
+def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root columns that each load adds, no longer fills, or fills with other types than the load before.
+
+    The profile of all loads is joined to itself, each load to the next one.
+    """
+    recs = parsed_lines(lines(spark, data_dir)).where("is_record").select(load_day().alias("load_date"), "rec").persist()
+    found = vs.places(recs, "rec")
+    measured = vs.measure_all(recs, "rec", F.struct("load_date"), found, ("load_date",)).persist()
+    names = spark.createDataFrame([(i, p.column()) for i, p in enumerate(found) if p.keys and not p.arrays and not p.opened],
+                                  "no int, column_name string")
+    loads = measured.where("n > 0").select("load_date").distinct().withColumn(
+        "load", F.row_number().over(Window.orderBy("load_date")))        # one row per load
+    seen = F.bit_or("seen")
+    text, number = vs.OF_KIND["string"] | vs.MOMENT, vs.OF_KIND["bigint"] | vs.OF_KIND["double"]
+    types = F.array_compact(F.array(
+        F.when(seen.bitwiseAND(number & ~vs.FRACTION) != 0, F.when(seen.bitwiseAND(vs.FRACTION) == 0, F.lit("bigint"))),
+        F.when(seen.bitwiseAND(vs.BOOLEAN) != 0, F.lit("boolean")), F.when(seen.bitwiseAND(vs.FRACTION) != 0, F.lit("double")),
+        F.when(seen.bitwiseAND(text) != 0, F.lit("string"))))
+    profile = (measured.where("n > 0").join(F.broadcast(names), "no").groupBy("load_date", "column_name")     # schema-sized
+               .agg(types.alias("types"), F.sum("n").alias("n_records")).join(loads, "load_date"))
+    later = profile.select("load", "column_name", F.col("types").alias("new_types"), "n_records")
+    earlier = profile.select((F.col("load") + 1).alias("load"), "column_name", F.col("types").alias("old_types"))
+    none = F.array().cast("array<string>")
+    change = (F.when(F.col("old_types").isNull(), "added").when(F.col("new_types").isNull(), "vanished")
+              .when(F.col("old_types") != F.col("new_types"), "retyped"))
+    return (later.join(earlier, ["load", "column_name"], "full").withColumn("change", change)
+            .where("change is not null and load > 1").join(loads, "load")
+            .select("load_date", "column_name", "change", F.coalesce("old_types", none).alias("old_types"),
+                    F.coalesce("new_types", none).alias("new_types"), F.coalesce("n_records", F.lit(0)).alias("n_records")))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of every listing, in the order of its versions, however late they landed."""
+    recs = parsed_lines(lines(spark, data_dir)).where("is_record")
+    price = vs.at_path(F.col("rec"), ("price_information", "price_data", "price"))
+    price = F.when(vs.class_of(price).bitwiseAND(vs.HOLDS["double"] | vs.OF_KIND["bigint"] | vs.LONG_AS_TEXT) != 0,
+                   vs.convert(price, "double"))
+    versions = recs.select(F.try_variant_get("rec", "$.id", "string").alias("id"),
+                           F.try_to_timestamp(F.try_variant_get("rec", "$.updated_at", "string")).alias("changed_at"),
+                           price.alias("new_price"), "landed_at", "line_id").where("id is not null and changed_at is not null")
+    versions = versions.groupBy("id", "changed_at").agg(F.max_by("new_price", F.struct("landed_at", "line_id")).alias("new_price"))
+    order = Window.partitionBy("id").orderBy("changed_at")
+    return (versions.where("new_price is not null").withColumn("old_price", F.lag("new_price").over(order))
+            .withColumn("change_from_first", F.col("new_price") - F.first("new_price").over(order))
+            .where("old_price != new_price").select("id", "changed_at", "old_price", "new_price", "change_from_first"))
+
+
+def listings_renested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings as nested records again, with all their child tables folded in."""
+    load = drift_merge_load(spark, data_dir)
+    roots = load.roots()
+    tables = {t: load.warehouse.children_of(t, roots) for t in load.warehouse.tables() if t.startswith(ROOT + "__")}
+    return nest({ROOT: roots, **tables}, ROOT)
+
+
 def contract_discard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load with columns frozen by the first load; the records discarded for bringing new ones."""
     rejects = drift_merge_load(spark, data_dir, new_columns="discard_row").warehouse.appended(SET_ASIDE)
@@ -405,3 +460,17 @@ FROM listing_lines
 WHERE (file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz')
   AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 """
+
+PRICE_CHANGES_SQL = """
+WITH l AS (SELECT CASE WHEN json_valid(payload) THEN payload END AS payload, landed_at, line_id FROM listing_lines
+           WHERE file_path LIKE '%.jsonl.gz' OR file_path LIKE '%.json.gz'),
+r AS (SELECT json_extract_string(payload, '$.id') AS id, landed_at, line_id,
+                  TRY_CAST(json_extract_string(payload, '$.updated_at') AS TIMESTAMPTZ) AS changed_at,
+                  TRY_CAST(json_extract_string(payload, '$.price_information.price_data.price') AS DOUBLE) AS price
+           FROM l WHERE json_type(payload) = 'OBJECT'),
+v AS (SELECT * FROM r WHERE id IS NOT NULL AND changed_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY landed_at DESC, line_id DESC) = 1),
+p AS (SELECT id, changed_at, lag(price) OVER w AS old_price, price AS new_price, price - first_value(price) OVER w AS change_from_first
+      FROM v WHERE price IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY changed_at))
+SELECT * FROM p WHERE old_price != new_price
+"""
