@@ -10,6 +10,7 @@ vector is indexed and searched.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -163,7 +164,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98, recall: float = REC
     rows = stored(rows.withColumn("sig", sig), "unit-vectors")
     distinct = rows.where("sig is not null").groupBy("sig", "label", "vector").agg(F.count("*").alias("copies"))
     n = rows.where("sig is not null").count()
-    draw = F.pmod(F.col("sig"), F.lit(1 << 20)) < int(min(1.0, SAMPLE_ROWS / max(1, n)) * (1 << 20))
+    draw = F.pmod(F.col("sig"), F.lit(1 << 20)) < math.ceil(min(1.0, SAMPLE_ROWS / max(1, n)) * (1 << 20))
     sample = rows.where("sig is not null").where(draw).select("vector").orderBy("sig").limit(2 * SAMPLE_ROWS).toArrow()
     if not len(sample):
         found = rows.sparkSession.createDataFrame([], "sig bigint, root bigint, links bigint")

@@ -62,9 +62,7 @@ def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The fingerprint of two texts taken together."""
-    limit = min(_limit(a), _limit(b))
-    both = np.union1d(a, b)
-    return both[:max(min(LEAST, len(both)), int(np.searchsorted(both, limit, "right")))]
+    return sketch(np.union1d(a, b))
 
 
 def encode(kept: np.ndarray) -> str:

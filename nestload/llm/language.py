@@ -97,8 +97,13 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
                                          names=["lang", "counts"])
 
     total: dict[str, np.ndarray] = {}
-    for row in drawn.select("text", "lang").coalesce(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
-        total[row["lang"]] = total.get(row["lang"], 0) + np.frombuffer(row["counts"])
+    def add(table: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(c.as_buffer()) for c in table["counts"])
+        return pa.table({"lang": table["lang"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    counted = drawn.select("text", "lang").mapInArrow(run, "lang string, counts binary")
+    for row in counted.groupBy("lang").applyInArrow(add, "lang string, counts binary").collect():     # a row per language
+        total[row["lang"]] = np.frombuffer(row["counts"])
     languages = sorted(total)
     return LanguageModel(languages, np.array([total[k] for k in languages]).reshape(-1, BUCKETS))
 
@@ -122,7 +127,7 @@ def text_evidence(rows: DataFrame, model: LanguageModel) -> DataFrame:
 def _sums(rows: DataFrame, by: list[str], n: int) -> DataFrame:
     """Expected rows of each language per group, as one array."""
     named = rows.groupBy(*by).agg(*[F.sum(F.col("chances")[i]).alias(f"_{i}") for i in range(n)])
-    return named.select(*by, F.array(*[f"_{i}" for i in range(n)]).alias("sums"))
+    return named.select(*by, F.array(*[F.coalesce(f"_{i}", F.lit(0.0)) for i in range(n)]).alias("sums"))
 
 
 def _smoothed(own: Column, above: Column) -> Column:

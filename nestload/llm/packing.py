@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from nestload.session import read_table
 
@@ -35,25 +36,33 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a `tokenizers` JSON file, for the faster tiktoken library.
 
-    Gives the same ids, as the file numbers its tokens in the order of their merges. Special
-    tokens that occur in a text are ordinary text.
+    Gives the same ids, as the file numbers its tokens in the order of their merges. A special
+    token that occurs in a text is that token.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     if (content.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or content.get("normalizer"):
         raise ValueError(f"{path} is not a byte-level BPE tokenizer")
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     # The file writes a byte as its Latin-1 character, or from U+0100 on if that is not printable.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
+def token_ids(encoding: tiktoken.Encoding, path: str, text: str) -> np.ndarray:
+    """The ids of a text. Runs of white space too long for the faster library go to `tokenizers`."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    except ValueError:
+        return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class WindowPacker:
     """Open windows of one task; `add` and `finish` yield closed sequences as lists of pieces.
 
@@ -124,7 +133,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
                 for lo in range(0, batch.num_rows, 256):
                     ids, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
                     for doc_id, text in zip(ids, texts):
-                        tokens = encoding.encode_to_numpy(text or "", disallowed_special=())
+                        tokens = token_ids(encoding, tokenizer_path, text or "")
                         yield from packer.add(doc_id, np.concatenate([tokens, end]))
             yield from packer.finish()
 

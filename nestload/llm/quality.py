@@ -9,6 +9,7 @@ model is a small table and whole texts are scored by vectorised look-ups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,7 +86,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray
     """
     labelled = labelled.where("label in (0, 1)").select("text", "label")
     share = min(1.0, sample_rows / max(1, labelled.count()))
-    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) < int(share * (1 << 20))
+    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
@@ -106,6 +107,8 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray
 
     sample = labelled.where(draw).repartition(1)
     row = sample.mapInArrow(run, "model binary, bias double").first()
+    if row is None:
+        return np.zeros(BUCKETS, np.float32), 0.0
     return np.frombuffer(row["model"], np.float32), row["bias"]
 
 

@@ -45,7 +45,6 @@ def test_packing_holds_every_token_once(docs, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = collections.Counter(
         (r[0], tuple(tokenizer.encode(r[1] or "", add_special_tokens=False).ids) + (0,)) for r in rows() if r[0] != 0)
     pieces = collections.defaultdict(list)
@@ -136,9 +135,10 @@ def test_fingerprints_meet_their_next_document(docs, empty):
 
 def test_merged_fingerprint_is_that_of_the_joined_sets():
     rng = np.random.default_rng(2)
-    a, b = (rng.integers(0, 2 ** 64, n, np.uint64) for n in (5000, 9))
-    assert fingerprints.merge(fingerprints.sketch(a), fingerprints.sketch(b)).tolist() == fingerprints.sketch(
-        np.concatenate([a, b])).tolist()
+    for _ in range(300):
+        a, b = (rng.integers(0, 2 ** 64, rng.integers(0, 400), np.uint64) for _ in "ab")
+        assert fingerprints.merge(fingerprints.sketch(a), fingerprints.sketch(b)).tolist() == fingerprints.sketch(
+            np.concatenate([a, b])).tolist()
 
 
 def test_url_rules(spark):
