@@ -116,6 +116,8 @@ def normalize(
     for c, etype, path, col_parts in arrays:
         _unnest(base.select(*parent_cols, c.alias("_arr")), table, etype, path, col_parts, hints, carry,
                 tables, parents)
+    for name, df in tables.items():
+        names.check_unique((i, name, column) for i, column in enumerate(df.columns))
     return Normalized(table, tables, parents)
 
 
@@ -153,6 +155,12 @@ def _unnest(df: DataFrame, parent_table: str, etype: T.DataType, path: tuple, co
                 tables, parents)
 
 
+def with_columns(df: DataFrame, wanted: dict) -> DataFrame:
+    """Select `wanted` columns, typing absent ones (never seen with a value) as null."""
+    return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                       for c, t in wanted.items()])
+
+
 def nest(tables: dict, root: str) -> DataFrame:
     """Fold child tables of any depth back into one nested record per root row.
 

@@ -453,7 +453,10 @@ def _element_fields(e: Column, child: TableSchema, schema: RecordSchema) -> list
 
 
 def to_struct(records: DataFrame, value: str, schema: RecordSchema, keep: list) -> DataFrame:
-    """Records as typed columns (one per top-level field) following `schema`, plus `keep`."""
+    """Records as typed columns (one per top-level field) following `schema`, plus `keep`.
+
+    A field named like a kept column becomes `record__<name>`.
+    """
     root = schema.tables[schema.root]
     fields = _struct_for(F.col(value), root, schema, ())
-    return records.select(*keep, *[c.alias(n) for n, c in fields])
+    return records.select(*keep, *[c.alias(f"record__{n}" if n in keep else n) for n, c in fields])

@@ -21,7 +21,7 @@ from nestload.functions import dates, keys
 from nestload.functions.dates import iso_cursor
 from nestload.operators import incremental
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
-                                          Hints, latest_per_key, normalize)
+                                          Hints, latest_per_key, normalize, with_columns)
 from nestload.operators.profile import hints_from_profile, typed_profile
 from nestload.operators.reconcile import RANGE, differences, snapshot
 from nestload.session import INITIAL_CURSOR, cut_lineage, new_run_dir, read_table
@@ -209,7 +209,9 @@ def label_usage_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-repository counts over current issues."""
-    roots = incremental_merge_load(spark, data_dir).roots()
+    roots = with_columns(incremental_merge_load(spark, data_dir).roots(), {
+        "repository": "string", "state": "string", "pull_request__url": "string", "milestone__id": "bigint",
+        "comments": "bigint", "updated_at": "timestamp"})
     return roots.groupBy("repository").agg(
         F.count(F.lit(1)).alias("n_issues"),
         F.count_if(F.col("state") == "open").alias("n_open"),
@@ -222,7 +224,8 @@ def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_time_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of hours to close per repository."""
-    roots = incremental_merge_load(spark, data_dir).roots()
+    roots = with_columns(incremental_merge_load(spark, data_dir).roots(), {
+        "repository": "string", "state": "string", "created_at": "timestamp", "closed_at": "timestamp"})
     closed = roots.filter((F.col("state") == "closed") & F.col("closed_at").isNotNull())
     hours = (F.unix_micros("closed_at") - F.unix_micros("created_at")) / F.lit(3.6e9)
     return (closed.select("repository", hours.alias("hours")).groupBy("repository").agg(
@@ -360,8 +363,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.write_all({ROOT: norm[ROOT], LABELS: norm[LABELS], ASSIGNEES: norm[ASSIGNEES], BOOKMARKS: bm})
     n = survivors.count()
     wh.commit([{SYS_LOAD_ID: load_id, "load_seq": seq, "n_root_rows": n, "tag": "refresh"}])
-    return wh.merged(ROOT, KEY).select("id", "repository", "job_run_id", "fetched_at", "number", "title", "state",
-                                       "updated_at", "closed_at", "comments", "body", SYS_LOAD_ID)
+    return with_columns(wh.merged(ROOT, KEY), {
+        "id": "bigint", "repository": "string", "job_run_id": "bigint", "fetched_at": "timestamp", "number": "bigint",
+        "title": "string", "state": "string", "updated_at": "timestamp", "closed_at": "timestamp", "comments": "bigint",
+        "body": "string", SYS_LOAD_ID: "string"})
 
 
 def resumed_load(spark: SparkSession, data_dir: str, second_call_from: int = MERGE_BATCH_FROM_RUN) -> DataFrame:

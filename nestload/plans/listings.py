@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nestload.functions import dates, keys
 from nestload.operators import variant_schema as vs
 from nestload.operators.normalize import (SYS_ID, SYS_LIST_IDX, SYS_LOAD_ID, SYS_PARENT_ID, SYS_ROOT_ID,
-                                          latest_per_key, nest, normalize)
+                                          latest_per_key, nest, normalize, with_columns)
 from nestload.session import new_run_dir, read_table
 from nestload.sinks.files import JSONL_SUFFIXES
 from nestload.sinks.warehouse import Warehouse
@@ -154,12 +154,6 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "n_nulls bigint")
 
 
-def with_columns(df: DataFrame, wanted: dict) -> DataFrame:
-    """Select `wanted` columns, typing absent ones (never seen with a value) as null."""
-    return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                       for c, t in wanted.items()])
-
-
 def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed base and variant columns of the drifting fields, one row per record."""
     ls = prepare(spark, data_dir)
@@ -172,13 +166,19 @@ def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the merged load -----------------------------------------------------------------------
 
+def current(wh: Warehouse) -> DataFrame:
+    """The latest version of every listing; loads may have brought no `updated_at` yet."""
+    known = wh.raw(ROOT).columns
+    return wh.merged(ROOT, ["id"], order=[F.col(c) for c in ("updated_at", "landed_at", "line_id") if c in known])
+
+
 @dataclass
 class ListingLoad:
     warehouse: Warehouse
     listings: Listings
 
     def roots(self) -> DataFrame:
-        return self.warehouse.merged(ROOT, ["id"], order=[F.col("updated_at"), F.col("landed_at"), F.col("line_id")])
+        return current(self.warehouse)
 
     def children(self, table: str) -> DataFrame:
         return self.warehouse.children_of(table, self.roots())
@@ -293,7 +293,8 @@ def price_percentiles_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price summary of current active listings per make."""
-    roots = drift_merge_load(spark, data_dir).roots().filter(F.col("status") == "ACTIVE")
+    roots = with_columns(drift_merge_load(spark, data_dir).roots(), {
+        "status": "string", "make__label": "string", "price_information__price_data__price": "bigint"}).filter(F.col("status") == "ACTIVE")
     price = F.col("price_information__price_data__price")
     return roots.groupBy("make__label").agg(
         F.count(F.lit(1)).alias("n_listings"), F.avg(price).cast("double").alias("avg_price"),

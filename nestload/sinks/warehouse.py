@@ -14,8 +14,8 @@ The current contents of a table follow from its write disposition:
            child rows survive only with the load that wrote their root's surviving row, so a
            replaced root's old children disappear from every child table
 
-The ledger is one row per load and stays small (loads are days or micro-batches, not rows),
-so it is broadcast behind a row-count check.
+The ledger is one row per load and stays small (loads are days or micro-batches, not rows);
+Spark knows its size and broadcasts it as long as that is cheap.
 """
 
 from __future__ import annotations
@@ -41,13 +41,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("schema_hash", T.StringType(), True),
     T.StructField("tag", T.StringType(), True),
 ])
-# The ledger is broadcast to table scans only while it holds at most this many loads.
-BROADCAST_LEDGER_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` when it has at most `max_rows` rows; otherwise let Spark shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 class Warehouse:
@@ -179,7 +172,7 @@ class Warehouse:
             led = led.filter(F.col("load_seq") >= min_seq)
         if max_seq is not None:
             led = led.filter(F.col("load_seq") <= max_seq)
-        return df.join(checked_broadcast(led, BROADCAST_LEDGER_MAX_ROWS), SYS_LOAD_ID)
+        return df.join(led, SYS_LOAD_ID)
 
     def with_load_seq(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Stored rows of completed loads with their `load_seq`."""
@@ -187,8 +180,7 @@ class Warehouse:
 
     def appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         raw = self.raw(table, schema)
-        return raw.join(checked_broadcast(self.completed().select(SYS_LOAD_ID), BROADCAST_LEDGER_MAX_ROWS),
-                        SYS_LOAD_ID, "left_semi")
+        return raw.join(self.completed().select(SYS_LOAD_ID), SYS_LOAD_ID, "left_semi")
 
     def replaced(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Rows of the latest completed load that wrote `table`, or emptied it explicitly."""
@@ -219,8 +211,7 @@ class Warehouse:
         """
         raw = self.raw(table, schema)
         seq = self.completed().select(SYS_LOAD_ID, "load_seq", "replaces")
-        seq_b = checked_broadcast(seq, BROADCAST_LEDGER_MAX_ROWS)
-        written = raw.select(part, SYS_LOAD_ID).distinct().join(seq_b.drop("replaces"), SYS_LOAD_ID)
+        written = raw.select(part, SYS_LOAD_ID).distinct().join(seq.drop("replaces"), SYS_LOAD_ID)
         emptied = seq.select(F.explode("replaces").alias(part), SYS_LOAD_ID, "load_seq")
         latest = (written.unionByName(emptied).groupBy(part)
                   .agg(F.max_by(SYS_LOAD_ID, "load_seq").alias(SYS_LOAD_ID)))

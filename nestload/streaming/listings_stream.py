@@ -43,10 +43,6 @@ def load_batch(wh: Warehouse):
     return load
 
 
-def current(wh: Warehouse) -> DataFrame:
-    return wh.merged(L.ROOT, ["id"], order=[F.col("updated_at"), F.col("landed_at"), F.col("line_id")])
-
-
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     root = root or new_run_dir(spark, "listings-stream")
     wh = Warehouse(spark, f"{root}/warehouse", dataset="carvago")
@@ -67,4 +63,4 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "listings-stream")
     ingest(spark, data_dir, root)
     wh = ingest(spark, data_dir, root)  # a restart finds nothing new and changes nothing
-    return L.with_columns(current(wh), STREAM_COLUMNS)
+    return L.with_columns(L.current(wh), STREAM_COLUMNS)
