@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestload.llm.linking import classes, components, in_block_pairs, small_side, stored
@@ -73,13 +73,15 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
     """doc_id, text_key, n_shingles, sig (null without words), smallest hashes and how many must be shared.
 
-    A task gives the hashes of equal sets once.
+    A task gives the hashes of equal sets once. Hashes that several sets of one batch have are
+    known to be shared: they are only counted (`near`), and one row of the batch tells the other
+    tasks (`told`). So a passage that a large share of all documents has is not sent for each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             counts, sigs, lists, needs = [], [], [], []
-            for members in _sets(batch.column(2), size):
+            for members in _sets(batch.column(2), size):    # a set's members are distinct
                 n = len(members)
                 sig = _signature(members) if n else None
                 counts.append(n)
@@ -87,13 +89,28 @@ def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
                 needs.append(threshold.least_shared(n, False) if n else 0)
                 lists.append(None if sig is None or sig in seen else members[:threshold.prefix(n, False)])
                 seen.add(sig)
+            single, told, near = _split_shared(lists)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(sigs, pa.int64()),
-                 _hash_lists(lists), pa.array(needs, pa.int64())],
-                names=["doc_id", "text_key", "n_shingles", "sig", "hashes", "need"])
+                 _hash_lists(single), _hash_lists(told), pa.array(near, pa.int64()), pa.array(needs, pa.int64())],
+                names=["doc_id", "text_key", "n_shingles", "sig", "hashes", "told", "near", "need"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id bigint, text_key bigint, n_shingles bigint, sig bigint, hashes array<bigint>, need bigint")
+        run, "doc_id bigint, text_key bigint, n_shingles bigint, sig bigint, hashes array<bigint>, told array<bigint>, "
+             "near bigint, need bigint")
+
+
+def _split_shared(lists: list[np.ndarray | None]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Per list: hashes no other list has, those it is the first to share, and how many it shares."""
+    sizes = [0 if x is None else len(x) for x in lists]
+    flat = np.concatenate([np.zeros(0, np.uint64), *(x for x in lists if x is not None)])
+    _, first, which, counts = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+    shared = counts[which] > 1
+    tells = shared & (first[which] == np.arange(len(flat)))
+    cuts = np.cumsum(sizes)[:-1]
+    near = np.bincount(np.repeat(np.arange(len(lists)), sizes)[shared], minlength=len(lists))
+    return ([x[~s] for x, s in zip(np.split(flat, cuts), np.split(shared, cuts))],
+            [x[t] for x, t in zip(np.split(flat, cuts), np.split(tells, cuts))], near)
 
 
 def _hash_lists(lists: list[np.ndarray | None]) -> pa.ListArray:
@@ -111,11 +128,22 @@ def shared_hashes(sets: DataFrame) -> DataFrame:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """sig, text_key, doc_id and copies of the sets that share enough of their smallest hashes."""
+    """sig, text_key, doc_id and copies of the sets that share enough of their smallest hashes.
+
+    Each hash is sent once, to where all sets that have it are compared. Copies of a set in several
+    tasks may count a shared hash twice, which makes candidates but loses none.
+    """
     known = (sets.where("sig is not null").groupBy("sig")
-             .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("row"), F.first("need").alias("need")))
-    counts = shared_hashes(sets).groupBy("sig").agg(F.count_distinct("hash").alias("found"))
-    return known.join(counts, "sig").where("found >= need").select("sig", "row.text_key", "row.doc_id", "copies")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("row"), F.first("need").alias("need"),
+                  F.max("near").alias("near")))
+    sent = F.concat(F.transform("hashes", lambda h: F.struct(h.alias("hash"), F.col("sig").alias("sig"))),
+                    F.transform("told", lambda h: F.struct(h.alias("hash"), F.lit(None).cast("long").alias("sig"))))
+    same = Window.partitionBy("hash")
+    shared = (F.min("sig").over(same) != F.max("sig").over(same)) | (F.count("sig").over(same) < F.count("*").over(same))
+    counts = (sets.select(F.inline(sent)).withColumn("shared", shared).where("shared and sig is not null")
+              .groupBy("sig").agg(F.count_distinct("hash").alias("found")))
+    return (known.join(counts, "sig", "left").where("near + coalesce(found, 0) >= need")
+            .select("sig", "row.text_key", "row.doc_id", "copies"))
 
 
 def families(sets: DataFrame) -> DataFrame:
