@@ -15,6 +15,7 @@ enough, their smallest members have a known number of hashes in common. So:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -236,11 +237,15 @@ def link_sets(left: list[np.ndarray], right: list[np.ndarray] | None, threshold:
                 yield from ((i, numbers[first + q]) for q in found.tolist() if right is not None or i < numbers[first + q])
 
 
-def _join_family(size_threshold: Threshold):
+def _join_family(size_threshold: Threshold, within_right: bool = False):
+    """Link the sets of two blocks with each other, or those of one (left = right) within it.
+
+    `within_right` also links the right block's own sets.
+    """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
-        _, first = np.unique(table.column("sig").to_numpy(), return_index=True)     # repeated rows
-        table = table.take(pa.array(first))
+        _, first = np.unique(np.stack([table.column(n).to_numpy() for n in ("sig", "block")]), axis=1, return_index=True)
+        table = table.take(pa.array(first))     # without repeated rows
         sigs, copies, blocks = (table.column(n).to_numpy() for n in ("sig", "copies", "block"))
         sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table.column("members").combine_chunks()]
         order = np.argsort(blocks != left, kind="stable")
@@ -254,9 +259,13 @@ def _join_family(size_threshold: Threshold):
                 i = root[i]
             return i
 
-        pairs = link_sets(parts, None, size_threshold) if left == right else (
-            (i, n_left + j) for i, j in link_sets(parts[:n_left], parts[n_left:], size_threshold)
-        ) if 0 < n_left < len(parts) else ()
+        if left == right:
+            pairs = link_sets(parts, None, size_threshold)
+        else:
+            pairs = ((i, n_left + j) for i, j in (link_sets(parts[:n_left], parts[n_left:], size_threshold)
+                                                  if 0 < n_left < len(parts) else ()))
+            if within_right and n_left < len(parts):
+                pairs = chain(pairs, ((n_left + i, n_left + j) for i, j in link_sets(parts[n_left:], None, size_threshold)))
         for i, j in pairs:
             i, j = order[i], order[j]
             links[i] += copies[j]
@@ -268,13 +277,54 @@ def _join_family(size_threshold: Threshold):
     return run
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def connected_sets(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """(sig, root, links) edges that connect all linked sets of each family, without counting links.
+
+    Families too large for a task are split into blocks. First every block is joined with itself
+    and the first block, which connects nearly all copies of a text. Only sets outside the
+    family's largest component then visit all blocks: two sets within one component need no
+    further comparison, and every other pair still meets. So a large family is sent about three
+    times, not once for each of its blocks.
+    """
+    edges = "sig bigint, root bigint, links bigint"
+    weight = F.length("members") / 8
+    blocks = stored(members.groupBy("family").agg(F.ceil(F.sum(weight) / FAMILY_HASHES).cast("int").alias("blocks"))
+                    .where("blocks > 1"), "family-blocks")
+    dealt = members.join(blocks, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
+        "block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
+    own = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    first = (dealt.withColumn("right", F.explode(own)).withColumn("left", F.lit(0)).drop("blocks").repartition("family", "right")
+             .groupBy("family", "left", "right").applyInArrow(_join_family(threshold, within_right=True), edges))
+    if blocks.isEmpty():
+        return first
+    first = stored(first, "first-links")
+    large = dealt.where("blocks > 1")
+    roots = components(first.select(F.col("sig").alias("a"), F.col("root").alias("b")))
+    label = F.coalesce("root", "sig").alias("component")
+    placed = cut_lineage(large.select("sig", "family", weight.alias("weight")).join(roots, F.col("sig") == F.col("node"), "left")
+                         .select("sig", "family", "weight", label))
+    largest = placed.groupBy("family", "component").agg(F.sum("weight").alias("weight")).groupBy("family").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"))
+    outside = cut_lineage(placed.join(largest, "family").where("component != largest").select("sig", "family", "weight"))
+    tours = outside.groupBy("family").agg(F.ceil(F.sum("weight") / FAMILY_HASHES).cast("int").alias("tours"))
+    large = large.join(tours, "family")
+    # Visitors come in blocks of their own, numbered from -1 down; each meets every block of the family.
+    visitor = (large.join(outside.select("sig"), "sig", "left_semi")
+               .withColumn("block", -1 - F.pmod(F.xxhash64("sig", F.lit("tour")), F.col("tours")).cast("int"))
+               .withColumn("left", F.col("block")).withColumn("right", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    resident = large.withColumn("left", F.explode(F.sequence(-F.col("tours"), F.lit(-1)))).withColumn("right", F.col("block"))
+    met = visitor.unionByName(resident).drop("blocks", "tours").repartition("family", "left", "right")
+    return first.union(met.groupBy("family", "left", "right").applyInArrow(_join_family(threshold), edges))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """doc_id, n_shingles, component_id, n_links and text_key of every row of `docs` (doc_id, text).
 
     Two rows link if the Jaccard similarity of their sets of `size`-word shingles is at least
     `percent` / 100. A text of fewer words is one shingle as a whole; a null or empty text has
     none and links with nothing. Repeated rows and copies link with each other and appear
     each. `component_id` is the smallest doc_id that links reach. Other columns are ignored.
+    Without `count_links`, n_links is left out and pairs that are connected anyway are not compared.
     """
     threshold = Threshold(percent)
     sets = stored(prefixes(docs, size, threshold), "shingle-sets")
@@ -296,11 +346,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         run, "sig bigint, copies bigint, members binary, hashes array<bigint>, need bigint"), "family-sets")
     family = cut_lineage(families(members))
     members = members.select("sig", "copies", "members").join(small_side(family, 16), "sig")
-    blocks = in_block_pairs(members, ["family"], F.length("members") / 8, FAMILY_HASHES)
-    found = blocks.groupBy("family", "left_block", "right_block").applyInArrow(
-        _join_family(threshold), "sig bigint, root bigint, links bigint")
+    if count_links:
+        blocks = in_block_pairs(members, ["family"], F.length("members") / 8, FAMILY_HASHES)
+        found = blocks.groupBy("family", "left_block", "right_block").applyInArrow(
+            _join_family(threshold), "sig bigint, root bigint, links bigint")
+    else:
+        found = connected_sets(members, threshold)
     return classes(sets.select("doc_id", "text_key", "n_shingles", "sig"), found, "doc_id").select(
-        "doc_id", "n_shingles", "component_id", "n_links", "text_key")
+        "doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []), "text_key")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -310,7 +363,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     one. Different texts under one doc_id count as versions of one document and share its fate.
     """
     names = [F.col(f"`{n}`") for n in docs.columns]
-    special = (similar_documents(docs, size, percent).groupBy("doc_id", "text_key")
+    special = (similar_documents(docs, size, percent, count_links=False).groupBy("doc_id", "text_key")
                .agg(F.min("component_id").alias("lowest"), F.count("*").alias("rows"))
                .withColumn("dropped", ~F.col("lowest").eqNullSafe(F.col("doc_id"))).where("dropped or rows > 1")
                .select(F.col("doc_id").alias("_near_id"), F.col("text_key").alias("_near_key"), F.col("dropped").alias("_near_dropped")))
@@ -322,4 +375,4 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_documents(read_table(spark, data_dir, "documents"), 3, 90).drop("text_key")
+    return similar_documents(read_table(spark, data_dir, "documents"), 3, 90, count_links=False).drop("text_key")
