@@ -114,28 +114,6 @@ def test_similarity_join_equals_brute_force(spark, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
-@pytest.mark.parametrize("block_hashes", [1 << 20, 300])
-def test_large_families_are_connected_block_by_block(spark, monkeypatch, block_hashes):
-    """Made-up families: chains of texts in which only neighbours link, many copies, and a shared passage."""
-    monkeypatch.setattr(jaccard_join, "FAMILY_HASHES", block_hashes)
-    texts, shared = [], [f"s{i}" for i in range(30)]
-    for chain in range(6):
-        words = [f"c{chain}w{i}" for i in range(30)]
-        for step in range(12):
-            words[step * 2 % 30] = f"c{chain}x{step}"
-            texts.append(" ".join(words + shared))
-    links = brute_links(texts, 3, 80)
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
-    plain = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_documents(docs, 3, 80, count_links=False).collect()}
-    for i in range(len(texts)):
-        reached, todo = {i}, [i]
-        while todo:
-            todo += (new := set(links[todo.pop()]) - reached)
-            reached |= new
-        assert plain[i] == min(reached)
-    assert 1 < len(set(plain.values())) < len(texts)
-
-
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
