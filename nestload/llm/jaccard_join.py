@@ -14,6 +14,7 @@ enough, their smallest members have a known number of hashes in common. So:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestload.llm.linking import classes, components, in_block_pairs, small_side, stored
+from nestload.llm.linking import classes, components, small_side, stored
 from nestload.llm.textspans import split_words
 from nestload.session import cut_lineage, read_table
 
@@ -268,6 +269,34 @@ def _join_family(size_threshold: Threshold):
     return run
 
 
+def fitting_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Deal the sets (sig, family, members) to pairs of blocks, so that all sets that may link meet once.
+
+    A family too large for a task is split by size, in steps of the greatest ratio that two linked
+    sets can have, and steps that are still too large by signature. Only blocks of the same or
+    neighbouring steps meet, so a set is sent a few times however large its family is, unless
+    one size makes up most of it. Adds `block`, `left_block` and `right_block`.
+    """
+    weight = F.length("members") / 8
+    large = stored(members.groupBy("family").agg(F.sum(weight).alias("hashes")).where(F.col("hashes") > FAMILY_HASHES)
+                   .select("family", F.lit(True).alias("large")), "large-families")
+    step = F.when(F.col("large"), F.floor(F.log(weight) / (math.log(100 / percent) + 1e-9))).otherwise(0).cast("int")
+    placed = members.join(large, "family", "left").withColumn("step", step)
+    counts = (placed.where("large").groupBy("family", "step").agg(F.ceil(F.sum(weight) / FAMILY_HASHES).cast("int").alias("parts")))
+    counts = stored(counts, "family-steps")
+    blocks = counts.select("family", "step", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    number = (F.col("step").cast("long") * (1 << 32) + F.col("part")).alias("number")
+    meets = (blocks.select("family", number, F.explode(F.array(*[F.col("step") + i for i in (-1, 0, 1)])).alias("step"))
+             .groupBy("family", "step").agg(F.collect_list("number").alias("others")).join(counts, ["family", "step"]))
+    part = F.pmod(F.xxhash64("sig"), F.coalesce("parts", F.lit(1)))
+    return (placed.join(stored(meets, "family-meetings"), ["family", "step"], "left")
+            .withColumn("block", F.col("step").cast("long") * (1 << 32) + part)
+            .withColumn("other", F.explode(F.coalesce("others", F.array(F.lit(0).cast("long")))))
+            .withColumn("left_block", F.least("block", "other")).withColumn("right_block", F.greatest("block", "other"))
+            .select("family", "left_block", "right_block", "block", "sig", "copies", "members")
+            .repartition("family", "left_block", "right_block"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id, n_links and text_key of every row of `docs` (doc_id, text).
 
@@ -296,8 +325,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         run, "sig bigint, copies bigint, members binary, hashes array<bigint>, need bigint"), "family-sets")
     family = cut_lineage(families(members))
     members = members.select("sig", "copies", "members").join(small_side(family, 16), "sig")
-    blocks = in_block_pairs(members, ["family"], F.length("members") / 8, FAMILY_HASHES)
-    found = blocks.groupBy("family", "left_block", "right_block").applyInArrow(
+    found = fitting_blocks(members, percent).groupBy("family", "left_block", "right_block").applyInArrow(
         _join_family(threshold), "sig bigint, root bigint, links bigint")
     return classes(sets.select("doc_id", "text_key", "n_shingles", "sig"), found, "doc_id").select(
         "doc_id", "n_shingles", "component_id", "n_links", "text_key")

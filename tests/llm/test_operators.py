@@ -114,6 +114,29 @@ def test_similarity_join_equals_brute_force(spark, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_hashes", [1 << 20, 300])
+def test_large_families_are_linked_block_by_block(spark, monkeypatch, block_hashes):
+    """Made-up families: chains of texts in which only neighbours link, of different lengths, with a shared passage."""
+    monkeypatch.setattr(jaccard_join, "FAMILY_HASHES", block_hashes)
+    texts, shared = [], [f"s{i}" for i in range(30)]
+    for chain in range(6):
+        words = [f"c{chain}w{i}" for i in range(20 + 9 * chain)]
+        for step in range(12):
+            words[step * 2 % 20] = f"c{chain}x{step}"
+            words.append(f"more{step}")
+            texts.append(" ".join(words + shared))
+    links = brute_links(texts, 3, 80)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in jaccard_join.similar_documents(docs, 3, 80).collect()}
+    for i, near in enumerate(links):
+        reached, todo = {i}, [i]
+        while todo:
+            todo += (new := set(links[todo.pop()]) - reached)
+            reached |= new
+        assert (found[i]["n_links"], found[i]["component_id"]) == (len(near), min(reached))
+    assert 1 < len({r["component_id"] for r in found.values()}) < len(texts)
+
+
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
