@@ -242,7 +242,7 @@ def _join_family(size_threshold: Threshold):
         left, right = key[1].as_py(), key[2].as_py()
         _, first = np.unique(table.column("sig").to_numpy(), return_index=True)     # repeated rows
         table = table.take(pa.array(first))
-        sigs, copies, blocks = (table.column(n).to_numpy() for n in ("sig", "copies", "block"))
+        sigs, copies, blocks, homes = (table.column(n).to_numpy() for n in ("sig", "copies", "block", "home"))
         sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table.column("members").combine_chunks()]
         order = np.argsort(blocks != left, kind="stable")
         n_left = int((blocks == left).sum())
@@ -255,10 +255,16 @@ def _join_family(size_threshold: Threshold):
                 i = root[i]
             return i
 
-        pairs = link_sets(parts, None, size_threshold) if left == right else (
-            (i, n_left + j) for i, j in link_sets(parts[:n_left], parts[n_left:], size_threshold)
-        ) if 0 < n_left < len(parts) else ()
-        for i, j in pairs:
+        sides = [(0, n_left, right), (n_left, len(parts), left)]        # a block's sets, and the block it meets
+
+        def pairs() -> Iterator[tuple[int, int]]:
+            for lo, hi, other in sides:
+                if lo < hi and homes[order[lo]] == other:
+                    yield from ((lo + i, lo + j) for i, j in link_sets(parts[lo:hi], None, size_threshold))
+            if 0 < n_left < len(parts):
+                yield from ((i, n_left + j) for i, j in link_sets(parts[:n_left], parts[n_left:], size_threshold))
+
+        for i, j in pairs():
             i, j = order[i], order[j]
             links[i] += copies[j]
             links[j] += copies[i]
@@ -275,7 +281,8 @@ def fitting_blocks(members: DataFrame, percent: int) -> DataFrame:
     A family too large for a task is split by size, in steps of the greatest ratio that two linked
     sets can have, and steps that are still too large by signature. Only blocks of the same or
     neighbouring steps meet, so a set is sent a few times however large its family is, unless
-    one size makes up most of it. Adds `block`, `left_block` and `right_block`.
+    one size makes up most of it. Adds `block`, `left_block`, `right_block`, and `home`: in the pair
+    with this block, a block's own sets are compared with each other too.
     """
     weight = F.length("members") / 8
     large = stored(members.groupBy("family").agg(F.sum(weight).alias("hashes")).where(F.col("hashes") > FAMILY_HASHES)
@@ -289,11 +296,13 @@ def fitting_blocks(members: DataFrame, percent: int) -> DataFrame:
     meets = (blocks.select("family", number, F.explode(F.array(*[F.col("step") + i for i in (-1, 0, 1)])).alias("step"))
              .groupBy("family", "step").agg(F.collect_list("number").alias("others")).join(counts, ["family", "step"]))
     part = F.pmod(F.xxhash64("sig"), F.coalesce("parts", F.lit(1)))
+    elsewhere = F.array_remove("others", F.col("block"))
     return (placed.join(stored(meets, "family-meetings"), ["family", "step"], "left")
             .withColumn("block", F.col("step").cast("long") * (1 << 32) + part)
-            .withColumn("other", F.explode(F.coalesce("others", F.array(F.lit(0).cast("long")))))
+            .withColumn("others", F.when(F.size(elsewhere) > 0, elsewhere).otherwise(F.array("block")))
+            .withColumn("home", F.array_max("others")).withColumn("other", F.explode("others"))
             .withColumn("left_block", F.least("block", "other")).withColumn("right_block", F.greatest("block", "other"))
-            .select("family", "left_block", "right_block", "block", "sig", "copies", "members")
+            .select("family", "left_block", "right_block", "block", "home", "sig", "copies", "members")
             .repartition("family", "left_block", "right_block"))
 
 
