@@ -9,12 +9,18 @@ responses are meant to be archived before anything parses them.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 RESPONSE_SCHEMA = "status int, body string, attempts int, error string, fetched_at timestamp"
+RESPONSE_TYPES = (pa.int32(), pa.string(), pa.int32(), pa.string(), pa.timestamp("us", "UTC"))
+RESPONSES_HELD = 64         # responses that a task holds before it passes them on
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,7 @@ class RetryPolicy:
 # Two attempts, 60 s apart (issue and indicator APIs); three attempts waiting 5 s, then 10 s (trends).
 FIXED = RetryPolicy(attempts=2, waits=(60,))
 BACKOFF = RetryPolicy(attempts=3, waits=(5, 10))
+POLICIES = {"fixed": FIXED, "backoff": BACKOFF}
 
 
 class UrllibTransport:
@@ -52,7 +59,7 @@ class UrllibTransport:
 
 
 def fetch_one(url: str, transport, policy: RetryPolicy, timeout: float, sleep=time.sleep):
-    """(status, body, attempts, error) after retrying by `policy`."""
+    """(status, body, attempts, error) after retrying by `policy`; statuses from 400 on and lost connections are failures."""
     status, body, error = None, None, None
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
@@ -60,34 +67,57 @@ def fetch_one(url: str, transport, policy: RetryPolicy, timeout: float, sleep=ti
         try:
             status, body = transport(url, timeout)
             error = None
-            if status == 200 or (policy.retry_on is not None and status not in policy.retry_on):
+            if 200 <= status < 400 or (policy.retry_on is not None and status not in policy.retry_on):
                 return status, body, attempt, None
         except Exception as e:  # network errors become data
             status, body, error = None, None, f"{type(e).__name__}: {e}"
     return status, body, policy.attempts, error
 
 
-def fetch(requests: DataFrame, url_col: str, policy: RetryPolicy, transport=None, timeout: float = 30.0,
-          partitions: int = 8, sleep=time.sleep) -> DataFrame:
-    """One response row per request row, fetched on the executors."""
-    import datetime as dt
+class Recorded:
+    """Answers a request's tries from a recording: a list of (attempt, status, body)."""
 
-    import pandas as pd
+    def __init__(self, answers: list[dict] | None):
+        self.answers = {a["attempt"]: a for a in answers or []}
+        self.tries = 0
 
-    transport = transport or UrllibTransport()
-    in_schema = requests.schema.simpleString()[len("struct<"):-1]
+    def __call__(self, url: str, timeout: float):
+        self.tries += 1
+        answer = self.answers.get(self.tries)
+        if answer is None or answer["status"] is None:
+            raise ConnectionError("no response")
+        return answer["status"], answer["body"]
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for url in pdf[url_col]:
-                status, body, attempts, error = fetch_one(url, transport, policy, timeout, sleep)
-                out.append((status, body, attempts, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            res = pd.DataFrame(out, columns=["status", "body", "attempts", "error", "fetched_at"])
-            res["status"] = res["status"].astype("Int32")
-            yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
-    return requests.repartition(partitions).mapInPandas(run, f"{in_schema}, {RESPONSE_SCHEMA}")
+def fetch(requests: DataFrame, url_col: str, policy: RetryPolicy | str, transport=None, timeout: float = 30.0,
+          partitions: int | None = 8, sleep=time.sleep, answers_col: str | None = None) -> DataFrame:
+    """One response row per request row, fetched on the executors.
+
+    `policy` is one for all requests, or the column that names each request's own (see
+    `POLICIES`; other names and null mean `FIXED`). With `answers_col`, an array of recorded
+    answers is replayed in place of the server, without waiting, and left out of the result.
+    `partitions=None` keeps the tasks that `requests` has.
+    """
+    transport = transport or UrllibTransport()
+    kept = [f for f in requests.schema.fields if f.name != answers_col]
+    schema = T.StructType(kept + T.StructType.fromDDL(RESPONSE_SCHEMA).fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for lo in range(0, whole.num_rows, RESPONSES_HELD):
+                batch = whole.slice(lo, RESPONSES_HELD)
+                rows = batch.num_rows
+                rules = ([POLICIES.get(name, FIXED) for name in batch.column(policy).to_pylist()]
+                         if isinstance(policy, str) else [policy] * rows)
+                recordings = batch.column(answers_col).to_pylist() if answers_col else None
+                found = []
+                for i, url in enumerate(batch.column(url_col).to_pylist()):
+                    call, wait = (Recorded(recordings[i]), lambda _: None) if recordings else (transport, sleep)
+                    found.append((*fetch_one(url, call, rules[i], timeout, wait), dt.datetime.now(dt.timezone.utc)))
+                fetched = [pa.array(values, kind) for values, kind in zip(zip(*found), RESPONSE_TYPES)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *fetched], names=schema.names)
+
+    return (requests.repartition(partitions) if partitions else requests).mapInArrow(run, schema)
 
 
 def _with_page(url_template, page):
@@ -128,7 +158,6 @@ def open_pages(requests: DataFrame, url_col: str, per_page_col: str, policy: Ret
     once it has yielded that many records (the exact cap is applied to the records later).
     Returns one row per fetched page.
     """
-    import datetime as dt
     import itertools
     import json as _json
 

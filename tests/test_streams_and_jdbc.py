@@ -91,6 +91,17 @@ def test_fetch_with_backoff_and_fixed_policies(spark):
     assert waits == [5, 10]
 
 
+def test_recorded_answers_follow_each_requests_policy(spark):
+    big = (1 << 53) + 1
+    rows = [(big, "fixed", [(1, 503, "busy"), (2, 204, ""), (3, 200, "late")]), (None, "backoff", [(1, 429, "wait"), (3, 200, "[]")]),
+            (3, "unheard", [(1, 404, "gone"), (2, 404, "still gone"), (3, 200, "late")]), (4, "backoff", None)]
+    requests = spark.createDataFrame(rows, "id bigint, rule string, answers array<struct<attempt int, status int, body string>>")
+    got = http.fetch(requests.selectExpr("*", "'https://api.example.test' as url"), "url", "rule", answers_col="answers").collect()
+    assert {(r.id, r.status, r.body, r.attempts, r.error) for r in got} == {
+        (big, 204, "", 2, None), (None, 200, "[]", 3, None), (3, 404, "still gone", 2, None),
+        (4, None, None, 3, "ConnectionError: no response")}
+
+
 class PagedApi:
     """Made-up API: `n` records served `per_page` at a time as JSON arrays, or as XML pages."""
 
