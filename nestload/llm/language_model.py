@@ -7,8 +7,8 @@ learned by stochastic gradient descent in all tasks at once: each round, every t
 from the same weights, goes through its documents, and the results are averaged by tokens.
 Each document is used in one round. Within a class, the words form a tree by their hashes. At
 each node the corpus counts below the branches are the bias, and weights for the same kinds of
-feature let the context favour single words. The few words that share a leaf, and words
-unknown in training, are told apart by their counts alone.
+feature let the context favour single words. Words that share a leaf, and words unknown in
+training, are told apart by their counts alone.
 
 Word counts cover all training texts. Frequent words, of a fixed number, go to every task; the
 rest are looked up by a join.
@@ -38,6 +38,7 @@ END = np.uint64(0x5EED)     # hash of the token that ends a text
 AT_ONCE = 2048              # tokens per gradient step
 FAN_BITS = 4                # a node of a class's word tree has 2 ** FAN_BITS branches
 FAN = 1 << FAN_BITS
+MOST_LEVELS = 4             # of a tree, so that it has 2M leaves or fewer and fits every task
 WORD_BUCKETS = 1 << 14      # per kind of feature, for the branches
 COUNTS = "token bigint, class int, n bigint"
 
@@ -108,13 +109,11 @@ class WordTree:
         """Chances of all branches of the nodes, (leaves * depth, FAN), and the active rows of `weights`."""
         at = nodes.astype(np.uint64)[:, :, None] * np.uint64(0x9E3779B97F4A7C15)
         active = _rows(((contexts[:, None] ^ at) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(40), WORD_BUCKETS).reshape(-1, KINDS)
-        raw = weights[active[:, 0]]
-        for kind in range(1, KINDS):
-            raw += weights[active[:, kind]]
+        raw = summed_rows(weights, active)
         np.clip(raw, -20, 20, out=raw)
         np.exp(raw, out=raw)
-        raw *= self.branches[nodes.ravel()]
-        raw /= np.maximum(raw.sum(1, keepdims=True), np.float32(1e-30))
+        raw *= self.branches.take(nodes.ravel(), 0)
+        raw /= np.maximum(raw @ np.ones((FAN, 1), np.float32), np.float32(1e-30))
         return raw, active
 
     def descend(self, weights: np.ndarray, tokens: Tokens, rate: float) -> None:
@@ -139,8 +138,12 @@ class WordTree:
 
 
 def word_tree(counts: DataFrame) -> WordTree:
-    """The tree of all counted words, with about as many leaves as words."""
-    depth = max(2, round(np.log2(max(1, counts.count()) / CLASSES) / FAN_BITS))
+    """The tree of all counted words, with about as many leaves as words.
+
+    Beyond `MOST_LEVELS` leaves hold several words each. Those keep their own counts, which
+    `score` looks up by a join, so that the chances of all words still add up to one.
+    """
+    depth = min(max(2, round(np.log2(max(1, counts.count()) / CLASSES) / FAN_BITS)), MOST_LEVELS)
     bits = FAN_BITS * depth
     leaf = F.shiftleft(F.col("class").cast("long"), bits).bitwiseOR(F.shiftrightunsigned("token", 64 - bits))
     found = counts.groupBy(leaf.alias("leaf")).agg(F.sum(F.col("n") + 1).alias("size")).toArrow()
@@ -165,25 +168,29 @@ class Model:
         return self.weights[(KINDS * BUCKETS + 1) * CLASSES:].reshape(-1, FAN)
 
 
+def summed_rows(weights: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """The sum of the active rows of all kinds of feature, one for each row of `active`."""
+    raw = weights.take(active[:, 0], 0)
+    for kind in range(1, KINDS):
+        raw += weights.take(active[:, kind], 0)
+    return raw
+
+
 def class_weights(weights: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unnormalised chances of the classes for each token, and their sums; the last row of `weights` is the bias."""
-    raw = weights[active[:, 0]]
-    for kind in range(1, KINDS):
-        raw += weights[active[:, kind]]
+    raw = summed_rows(weights, active)
     raw += weights[-1]
     np.clip(raw, -40, 40, out=raw)
     np.exp(raw, out=raw)
-    return raw, raw.sum(1)
+    return raw, raw @ np.ones(CLASSES, np.float32)
 
 
 def move(weights: np.ndarray, active: np.ndarray, error: np.ndarray, rate: float) -> None:
     """Move every active row of each kind of feature by its mean gradient."""
+    flat, across = weights.reshape(-1), np.arange(weights.shape[1])
     for rows in active.T:
-        order = np.argsort(rows.astype(np.uint16), kind="stable")       # a radix sort; equal rows stay together
-        rows = rows[order]
-        last = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]]))
-        sums = np.diff(np.cumsum(error[order], 0)[last], axis=0, prepend=np.float32(0))
-        weights[rows[last]] -= rate / np.diff(last, prepend=-1)[:, None].astype(np.float32) * sums
+        share = (rate / np.bincount(rows)[rows]).astype(np.float32)
+        np.subtract.at(flat, (rows[:, None] * len(across) + across).ravel(), (error * share[:, None]).ravel())
 
 
 def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
