@@ -113,7 +113,7 @@ class WordTree:
         np.clip(raw, -20, 20, out=raw)
         np.exp(raw, out=raw)
         raw *= self.branches.take(nodes.ravel(), 0)
-        raw /= np.maximum(raw @ np.ones((FAN, 1), np.float32), np.float32(1e-30))
+        raw /= np.maximum(np.einsum("ij->i", raw), np.float32(1e-30))[:, None]
         return raw, active
 
     def descend(self, weights: np.ndarray, tokens: Tokens, rate: float) -> None:
@@ -182,7 +182,7 @@ def class_weights(weights: np.ndarray, active: np.ndarray) -> tuple[np.ndarray,
     raw += weights[-1]
     np.clip(raw, -40, 40, out=raw)
     np.exp(raw, out=raw)
-    return raw, raw @ np.ones(CLASSES, np.float32)
+    return raw, np.einsum("ij->i", raw)
 
 
 def move(weights: np.ndarray, active: np.ndarray, error: np.ndarray, rate: float) -> None:
