@@ -13,6 +13,7 @@ from nestload.operators.reconcile import differences, differing_ranges, snapshot
 from nestload.plans import jdbc_loads, listings, sources_run, trends
 from nestload.sinks.jdbc import JdbcTarget, merge_statements
 from nestload.sinks.warehouse import Warehouse
+from nestload.sources.custom import register_table_function, resource
 
 # Made-up runs (table, run, key, record): repeats, a key without value, a table only the first run has.
 RUNS = [("a", 9, "k1", '{"v": 1, "xs": [1, 2]}'), ("a", 9, "k1", '{"v": 1, "xs": [1, 2]}'), ("a", 9, "k2", '{"v": 2}'),
@@ -114,3 +115,16 @@ def test_a_failed_merge_leaves_the_tables_unchanged(spark, tmp_path):
     target.transaction(statements)
     back = target.read("main", "t")
     assert back.rdd.getNumPartitions() == 4 and sorted(r.v for r in back.collect()) == list(range(30))
+
+
+def test_generator_called_from_sql_runs_in_order(spark):
+    @resource("seen_runs")
+    def seen_runs(params):
+        yield {"repo": params["repo"], "run": params["run"], "extra": 1}
+
+    register_table_function(spark, seen_runs, "repo string, run int, absent string")
+    runs = spark.createDataFrame([("a", 3), ("b", 1), ("a", 1), ("a", 2)], "repo string, run int")
+    got = spark.sql("SELECT * FROM seen_runs(TABLE(SELECT * FROM {runs}) PARTITION BY (repo) ORDER BY (run))",
+                    runs=runs).collect()
+    assert [r.run for r in got if r.repo == "a"] == [1, 2, 3]
+    assert {(r.repo, r.absent) for r in got} == {("a", None), ("b", None)}
