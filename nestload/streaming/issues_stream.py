@@ -17,7 +17,7 @@ from nestload.operators.normalize import latest_per_key, normalize
 from nestload.operators.profile import hints_from_profile, typed_profile
 from nestload.session import INITIAL_CURSOR, new_run_dir
 from nestload.sinks.warehouse import Warehouse
-from nestload.streaming.loads import as_loads, run_available
+from nestload.streaming.loads import PART_FILES_PER_BATCH, as_loads, landed, run_available
 
 ROOT = "issues"
 CHILDREN = ("issues__labels", "issues__assignees")
@@ -58,21 +58,18 @@ def current(wh: Warehouse) -> DataFrame:
     return wh.merged(ROOT, ["id"], order=[F.col(c) for c in ORDER])
 
 
-def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+def ingest(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1) -> Warehouse:
     """Run (or resume) the stream over `issue_records` until all available data is loaded."""
     root = root or new_run_dir(spark, "issues-stream")
     wh = Warehouse(spark, f"{root}/warehouse", dataset="github")
-    schema = spark.read.option("pathGlobFilter", "issue_records*.parquet").parquet(data_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "issue_records*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(data_dir))
-    run_available(stream, as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)
+    run_available(landed(spark, data_dir, "issue_records", files_per_batch), as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)
     return wh
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all archived issue records into merged tables; returns the root table."""
     root = new_run_dir(spark, "issues-stream")
-    ingest(spark, data_dir, root)
-    wh = ingest(spark, data_dir, root)  # a restart finds nothing new and changes nothing
+    ingest(spark, data_dir, root, PART_FILES_PER_BATCH)
+    wh = ingest(spark, data_dir, root, PART_FILES_PER_BATCH)  # a restart finds nothing new and changes nothing
     return current(wh).select("id", "repository", "job_run_id", "fetched_at", "number", "title", "state", "updated_at",
                               "closed_at", "comments", "_sys_load_id")

@@ -17,7 +17,7 @@ from nestload.operators.normalize import SYS_LOAD_ID, latest_per_key, normalize
 from nestload.plans import listings as L
 from nestload.session import new_run_dir
 from nestload.sinks.warehouse import Warehouse
-from nestload.streaming.loads import as_loads, run_available
+from nestload.streaming.loads import PART_FILES_PER_BATCH, as_loads, landed, run_available
 
 QUERY_NAME = "listings_stream"
 
@@ -43,13 +43,10 @@ def load_batch(wh: Warehouse):
     return load
 
 
-def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+def ingest(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1) -> Warehouse:
     root = root or new_run_dir(spark, "listings-stream")
     wh = Warehouse(spark, f"{root}/warehouse", dataset="carvago")
-    schema = spark.read.option("pathGlobFilter", "listing_lines*.parquet").parquet(data_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "listing_lines*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(data_dir))
-    run_available(stream, as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)
+    run_available(landed(spark, data_dir, "listing_lines", files_per_batch), as_loads(wh, QUERY_NAME, load_batch(wh)), f"{root}/checkpoint", QUERY_NAME)
     return wh
 
 
@@ -61,6 +58,6 @@ STREAM_COLUMNS = {"id": "string", "status": "string", "mileage": "bigint", "sell
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed lines into the merged listing tables; returns the root table."""
     root = new_run_dir(spark, "listings-stream")
-    ingest(spark, data_dir, root)
-    wh = ingest(spark, data_dir, root)  # a restart finds nothing new and changes nothing
+    ingest(spark, data_dir, root, PART_FILES_PER_BATCH)
+    wh = ingest(spark, data_dir, root, PART_FILES_PER_BATCH)  # a restart finds nothing new and changes nothing
     return L.with_columns(L.current(wh), STREAM_COLUMNS)

@@ -11,11 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nestload.sinks.warehouse import Warehouse
 
 
+def landed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream over the files of `table` below `data_dir`, `files_per_batch` of them in a micro-batch.
+
+    `<table>*.parquet` can be files or folders of part files, and further ones may land later.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}*.parquet"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+
+
+# A table in many part files: a micro-batch costs the same few jobs for one file as for many.
+PART_FILES_PER_BATCH = 64
+
+
 def batch_load_id(query_name: str, batch_id: int) -> str:
     return f"{query_name}-{batch_id:012d}"
 

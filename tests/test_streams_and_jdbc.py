@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nestload.plans import issues, jdbc_loads
 from nestload.sinks.jdbc import JdbcTarget, merge_statements
 from nestload.sources import http
-from nestload.streaming import issues_stream
+from nestload.streaming import issues_stream, listings_stream
 
 
 def test_issue_stream_batches_and_restart(spark, tiny, tmp_path):
@@ -34,6 +34,14 @@ def test_issue_stream_batches_and_restart(spark, tiny, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streams_read_tables_of_part_files(spark, tiny, tmp_path):
+    for table in ("issue_records", "listing_lines"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for stream in (issues_stream, listings_stream):
+        got, want = (stream.stream_ingest(spark, str(d)).select("id", "updated_at") for d in (tmp_path, tiny))
+        assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_jdbc_merge_in_one_transaction(spark, tmp_path):
     t = JdbcTarget(spark, f"jdbc:derby:{tmp_path}/db;create=true", {"driver": jdbc_loads.DERBY_DRIVER})
     root = spark.createDataFrame([(1, "a", "r1"), (2, "b", "r2")], "id bigint, v string, _sys_id string")
