@@ -91,3 +91,19 @@ def _view(wh, max_seq=None):
     got_roots = sorted((r.id, r.updated_at) for r in roots.collect())
     got_labels = sorted((r._sys_root_id, r.name) for r in wh.children_of("issues__labels", roots).collect())
     return got_roots, got_labels
+
+
+def test_loads_replayed_together_share_a_folder(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([(i, f"l{i % 50}") for i in range(100)], "id int, _sys_load_id string")
+    loads = rows.select("_sys_load_id").distinct().selectExpr("_sys_load_id", "cast(substr(_sys_load_id, 2) as bigint) + 1 as load_seq")
+    Warehouse(spark, wh.root).write("t", rows, many_loads=True)      # never committed, so its rows must not count
+    assert wh.appended("t").count() == 0
+    wh.write("t", rows, many_loads=True)
+    wh.commit(loads)
+    assert len([f for f in os.listdir(wh.path("t")) if f.startswith("_sys_load_id=")]) == 2
+    assert sorted((r.id, r._sys_load_id) for r in wh.appended("t").collect()) == sorted(map(tuple, rows.collect()))
+    assert sorted(r.id for r in wh.replaced("t").collect()) == [49, 99]
+    wh.write("t", spark.createDataFrame([(7, "later")], rows.schema))
+    wh.commit([{"_sys_load_id": "later", "load_seq": 51}])
+    assert {r.id: r._sys_load_id for r in wh.merged("t", ["id"]).where("id in (7, 8)").collect()} == {7: "later", 8: "l8"}
