@@ -35,6 +35,9 @@ def with_bookmarks(records: DataFrame, scope: list, load: str, cursor: Column, i
         per_load = per_load.join(saved.select(*scope, F.col("bookmark").alias("_saved")), scope, "left")
         start = F.coalesce("_saved", initial)
     per_load = per_load.select(*scope, load, F.greatest(start, F.max("_load_max").over(before)).alias("_bookmark"))
+    # Kept first, so that Spark knows how small it is and need not move the records to join it.
+    per_load = per_load.persist()
+    per_load.count()
     out = records.join(per_load, [*scope, load])
     return out.withColumn("_kept", cursor >= F.col("_bookmark"))
 
