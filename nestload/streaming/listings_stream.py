@@ -32,10 +32,14 @@ def load_batch(wh: Warehouse):
         typed = vs.to_struct(recs, "rec", schema, L.LINE_COLUMNS)
         fields = [c for c in typed.columns if c not in L.LINE_COLUMNS]
         upd = F.col("updated_at") if "updated_at" in typed.columns else F.lit(None).cast("timestamp")
-        survivors = latest_per_key(typed, ["id"], [upd, F.col("landed_at"), F.col("line_id")]).persist()
-        norm = normalize(survivors, L.ROOT, keys.merged_root_id(L.ROOT, F.col("id")), load_id=F.lit(load_id),
+        # A batch can lack ids, or any record; then it brings no `id` column, and a later batch gives its type.
+        typed = typed.withColumn("_key", F.col("id") if "id" in fields else F.lit(None).cast("string"))
+        survivors = latest_per_key(typed, ["_key"], [upd, F.col("landed_at"), F.col("line_id")]).persist()
+        norm = normalize(survivors, L.ROOT, keys.merged_root_id(L.ROOT, F.col("_key")), load_id=F.lit(load_id),
                          record_columns=L.LINE_COLUMNS + fields)
-        wh.write_all(norm.tables)
+        # Nor does an array of nothing but nulls tell the type of its values.
+        untyped = {t.name for t in schema.tables.values() if all(c.data_type == "null" for c in t.columns.values())}
+        wh.write_all({name: df.drop("value") if name in untyped else df for name, df in norm.tables.items()})
         n = survivors.count()
         survivors.unpersist()
         parsed.unpersist()

@@ -42,6 +42,23 @@ def test_streams_read_tables_of_part_files(spark, tiny, tmp_path):
         assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_listing_batches_without_records_ids_or_values(spark, tmp_path):
+    # Made-up lines, a file and so a micro-batch each: the first and third hold no record, others no id or only nulls.
+    payloads = ["cut off {", '{"id": "a", "n": [null]}', "", '{"id": "a", "n": [1, 2]}', '{"n": [null]}', '{"id": "b", "n": [3]}']
+    rows = [(i, "cars/x.jsonl.gz", i, p) for i, p in enumerate(payloads)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no int, payload string").selectExpr(
+        "line_id", "file_path", "line_no", "timestamp_seconds(line_id) AS landed_at", "payload")
+    for i in range(len(rows)):
+        folder = tmp_path / f"listing_lines_{i}.parquet"
+        lines.where(F.col("line_id") == i).coalesce(1).write.parquet(str(folder))
+        for f in folder.glob("*.parquet"):
+            os.utime(f, (1e9 + i, 1e9 + i))     # files are read in the order of their times
+    wh = listings_stream.ingest(spark, str(tmp_path))
+    assert wh.ledger().count() == len(rows) and wh.appended("listedcars_quarantine").count() == 2
+    assert {(r.id, r.line_id) for r in listings_stream.L.current(wh).collect()} == {("a", 3), (None, 4), ("b", 5)}
+    assert sorted(r.value for r in wh.appended("listedcars__n").where("value is not null").collect()) == [1, 2, 3]
+
+
 def test_jdbc_merge_in_one_transaction(spark, tmp_path):
     t = JdbcTarget(spark, f"jdbc:derby:{tmp_path}/db;create=true", {"driver": jdbc_loads.DERBY_DRIVER})
     root = spark.createDataFrame([(1, "a", "r1"), (2, "b", "r2")], "id bigint, v string, _sys_id string")
