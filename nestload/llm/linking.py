@@ -6,29 +6,10 @@ copies cost one comparison. What they find comes here as rows (sig, root, links)
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestload.session import cut_lineage, new_run_dir
-
-BROADCAST_BYTES = 16 << 20
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet below the shared folder and read it back."""
-    path = f"{new_run_dir(df.sparkSession, name)}/{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a finished table of fixed-width rows for broadcast if it is small enough.
-
-    Beyond that Spark joins by shuffle and splits skewed keys.
-    """
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+from nestload.session import cut_lineage, small_side, stored
 
 
 def in_block_pairs(items: DataFrame, group: list[str], weight: Column, limit: int) -> DataFrame:

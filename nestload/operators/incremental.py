@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestload.session import small_side
+
 
 def cursor_filter(df: DataFrame, cursor: Column, start: Column) -> DataFrame:
     """Rows changed at or after `start`; compare timestamps, not text."""
@@ -35,10 +37,8 @@ def with_bookmarks(records: DataFrame, scope: list, load: str, cursor: Column, i
         per_load = per_load.join(saved.select(*scope, F.col("bookmark").alias("_saved")), scope, "left")
         start = F.coalesce("_saved", initial)
     per_load = per_load.select(*scope, load, F.greatest(start, F.max("_load_max").over(before)).alias("_bookmark"))
-    # Kept first, so that Spark knows how small it is and need not move the records to join it.
-    per_load = per_load.persist()
-    per_load.count()
-    out = records.join(per_load, [*scope, load])
+    # Counted first: as long as it is small, the records need not move to join it.
+    out = records.join(small_side(per_load.persist(), 64), [*scope, load])
     return out.withColumn("_kept", cursor >= F.col("_bookmark"))
 
 

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from nestload.functions import keys
-from nestload.operators.normalize import latest_per_key, normalize
+from nestload.operators.normalize import latest_in_place, latest_per_key, normalize
 from nestload.operators.profile import hints_from_profile, typed_profile
 
 SCHEMA = ("id bigint, meta struct<priority: string, `+1`: bigint>, created string, gone string, "
@@ -58,3 +58,14 @@ def test_latest_per_key_matches_brute_force(spark):
         if k not in want or (w, v) > (want[k][1], want[k][0]):
             want[k] = (v, w)
     assert got == want
+
+
+def test_latest_in_place_keeps_wide_rows_where_they_are(spark):
+    rows = [(i % 40, i % 3, i, "x" * 50) for i in range(300)] + [(7, 2, 999, "repeat")] * 3 + [(1000, None, 1000, None)]
+    df = spark.createDataFrame(rows, "id bigint, version int, n bigint, text string").withColumn("place", F.monotonically_increasing_id())
+    order = [F.col("version"), F.col("n")]
+    got = latest_in_place(df, ["id"], order, ["id", "place"])
+    want = latest_per_key(df, ["id"], order)
+    assert sorted(r.n for r in got.collect()) == sorted(r.n for r in want.collect()) and got.where("n = 999").count() == 1
+    moved = got.select("text")._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "hashpartitioning" not in moved
