@@ -123,3 +123,17 @@ def test_arrays_of_arrays_and_mixed_elements_keep_every_element(spark):
 def test_no_records_give_an_empty_root(spark):
     rows, schema = _conformed(spark, [])
     assert rows == [] and list(schema.tables) == ["t"] and schema.tables["t"].n_rows == 0
+
+
+def test_class_of_a_value_with_its_schema_at_hand(spark):
+    """Values at the edges of each class, made up for the test."""
+    expected = {
+        '"abc"': vs.TEXT, '""': vs.TEXT, '"-"': vs.TEXT, '" +12 "': vs.INT_AS_TEXT, '"9007199254740993"': vs.LONG_AS_TEXT, '".5"': vs.NUMBER_AS_TEXT,
+        '"-1e3"': vs.NUMBER_AS_TEXT, '"1e999"': vs.TEXT, '"2026-01-01T00:00:00Z"': vs.MOMENT, '"2026-02-30T00:00:00Z"': vs.TEXT,
+        '"2026-01-01"': vs.TEXT, "9007199254740992": vs.INT, "-9007199254740993": vs.LONG, "9223372036854775808": vs.TEXT,
+        "1.5": vs.FRACTION, "true": vs.BOOLEAN, "null": vs.NULL, "{}": 0, "[1]": 0}
+    values = spark.createDataFrame([(v,) for v in [*expected, None]], "text string").withColumn("v", F.parse_json("text"))
+    found = values.select("text", vs.class_of(F.col("v")).alias("alone"),
+                          vs.class_of(F.col("v"), F.schema_of_variant("v")).alias("known")).collect()
+    for text, alone, known in found:
+        assert alone == known == expected.get(text, 0), text
