@@ -121,9 +121,9 @@ def _hash_lists(lists: list[np.ndarray | None]) -> pa.ListArray:
 
 
 def shared_hashes(sets: DataFrame) -> DataFrame:
-    """(hash, sig, first): the hashes that other sets have too, with the smallest signature that has them."""
+    """(hash, sig, first, n): the hashes that other sets have too, the smallest signature that has them, and how many do."""
     rows = sets.select(F.explode("hashes").alias("hash"), "sig")
-    shared = (rows.groupBy("hash").agg(F.min("sig").alias("first"), F.max("sig").alias("last"))
+    shared = (rows.groupBy("hash").agg(F.min("sig").alias("first"), F.max("sig").alias("last"), F.count("*").alias("n"))
               .where("first != last").drop("last"))
     return rows.join(shared, "hash")
 
@@ -153,10 +153,8 @@ def families(sets: DataFrame) -> DataFrame:
     Hashes are ordered by how many sets have them. Two linked sets have `need` or more in
     common, so both keep the rarest of those when they leave out their last `need` - 1.
     """
-    rows = cut_lineage(shared_hashes(sets))
-    often = rows.groupBy("hash").agg(F.count("*").alias("n"))
     kept = F.expr("slice(places, 1, cast(size(places) - need + 1 as int))")
-    near = (rows.join(often, "hash").groupBy("sig").agg(F.array_sort(F.collect_set(F.struct("n", "hash", "first"))).alias("places"))
+    near = (shared_hashes(sets).groupBy("sig").agg(F.array_sort(F.collect_set(F.struct("n", "hash", "first"))).alias("places"))
             .join(sets.select("sig", "need").distinct(), "sig").where("size(places) >= need")
             .select("sig", F.explode(F.array_distinct(F.transform(kept, lambda p: p["first"]))).alias("first")))
     near = cut_lineage(near)
@@ -243,7 +241,8 @@ def _join_family(size_threshold: Threshold):
         _, first = np.unique(table.column("sig").to_numpy(), return_index=True)     # repeated rows
         table = table.take(pa.array(first))
         sigs, copies, blocks, homes = (table.column(n).to_numpy() for n in ("sig", "copies", "block", "home"))
-        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table.column("members").combine_chunks()]
+        lists = table.column("members").combine_chunks()
+        sets = np.split(lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())[:-1])
         order = np.argsort(blocks != left, kind="stable")
         n_left = int((blocks == left).sum())
         parts = [sets[i] for i in order]
@@ -284,7 +283,7 @@ def fitting_blocks(members: DataFrame, percent: int) -> DataFrame:
     one size makes up most of it. Adds `block`, `left_block`, `right_block`, and `home`: in the pair
     with this block, a block's own sets are compared with each other too.
     """
-    weight = F.length("members") / 8
+    weight = F.size("members")
     large = stored(members.groupBy("family").agg(F.sum(weight).alias("hashes")).where(F.col("hashes") > FAMILY_HASHES)
                    .select("family", F.lit(True).alias("large")), "large-families")
     step = F.when(F.col("large"), F.floor(F.log(weight) / (math.log(100 / percent) + 1e-9))).otherwise(0).cast("int")
@@ -322,17 +321,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         for batch in batches:
             members = list(_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("sig"), batch.column("copies"), pa.array([m.tobytes() for m in members], pa.binary()),
-                 _hash_lists([m[:threshold.prefix(len(m), True)] for m in members]),
+                [batch.column("sig"), batch.column("copies"), _hash_lists(members),
+                 pa.array([threshold.prefix(len(m), True) for m in members], pa.int32()),
                  pa.array([threshold.least_shared(len(m), True) for m in members], pa.int64())],
-                names=["sig", "copies", "members", "hashes", "need"])
+                names=["sig", "copies", "members", "looked_at", "need"])
 
     right = small_side(wanted.withColumnRenamed("doc_id", "of"), 40)
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(right, "text_key")
              .where(F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "sig", "copies"))
     members = stored(texts.mapInArrow(
-        run, "sig bigint, copies bigint, members binary, hashes array<bigint>, need bigint"), "family-sets")
-    family = cut_lineage(families(members))
+        run, "sig bigint, copies bigint, members array<bigint>, looked_at int, need bigint"), "family-sets")
+    family = cut_lineage(families(members.select("sig", F.slice("members", 1, F.col("looked_at")).alias("hashes"), "need")))
     members = members.select("sig", "copies", "members").join(small_side(family, 16), "sig")
     found = fitting_blocks(members, percent).groupBy("family", "left_block", "right_block").applyInArrow(
         _join_family(threshold), "sig bigint, root bigint, links bigint")

@@ -114,6 +114,12 @@ def test_similarity_join_equals_brute_force(spark, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_shared_hashes_tell_how_many_sets_have_them(spark):
+    sets = spark.createDataFrame([(5, [1, 2]), (7, [2, 3]), (9, [2, 3])], "sig bigint, hashes array<bigint>")
+    rows = jaccard_join.shared_hashes(sets).select("hash", "sig", "first", "n").collect()
+    assert sorted(map(tuple, rows)) == [(2, 5, 5, 3), (2, 7, 5, 3), (2, 9, 5, 3), (3, 7, 7, 2), (3, 9, 7, 2)]
+
+
 @pytest.mark.parametrize("block_hashes", [1 << 20, 300])
 def test_large_families_are_linked_block_by_block(spark, monkeypatch, block_hashes):
     """Made-up families: chains of texts in which only neighbours link, of different lengths, with a shared passage."""
