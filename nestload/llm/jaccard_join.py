@@ -1,12 +1,13 @@
 """Find all documents whose sets of word n-grams overlap by a Jaccard threshold, exactly.
 
-Sets are ordered by hash, which is one order for the whole corpus. If two sets are similar
-enough, their smallest members have a known number of hashes in common. So:
-
-1. Each distinct set gives its smallest hashes. A set that shares too few of them with
-   other sets is finished: it links with nothing. Most documents end here.
-2. The others are tested again with more of their hashes, and connected over the rarest that
-   they share, into families that hold all possible links.
+Sets are ordered by hash, which is one order for the whole corpus. So:
+
+1. Each distinct set is cut into slices by hash. Two similar sets differ in a known number of
+   members at most, so one more slice than that holds an equal one. A set without a slice that
+   another set has too is finished: it links with nothing. Most documents end here. A slice holds
+   several shingles, which unrelated texts seldom share, however large the corpus is.
+2. The others have a known number of all their slices in common with each partner. They are
+   connected over the rarest that they share into families that hold all possible links.
 3. Within a family the sets are stored in a prefix tree and searched in it. Overlaps of a
    path are computed once for all sets below it, and a subtree is left when what remains of
    its sets cannot reach the threshold.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestload.llm.linking import classes, components, small_side, stored
-from nestload.llm.textspans import split_words
+from nestload.llm.textspans import mix, split_words
 from nestload.session import cut_lineage, read_table
 
 FAMILY_HASHES = 1 << 20     # hashes that one block of a family holds
@@ -36,6 +38,50 @@ class Threshold:
     def __init__(self, percent: int):
         self.percent = percent
 
+    def differing(self, n: int) -> int:
+        """How many members at most only one of two linked sets has, if the smaller one has n."""
+        return (n + 100 * n // self.percent) * (100 - self.percent) // (100 + self.percent)
+
+    @cache
+    def slice_bits(self, length: int) -> int | None:
+        """How many leading bits of a hash name its slice, for sets whose size has `length` binary digits.
+
+        As few as leave a chance below 2 ** -64, that of two equal hashes, that a set fills no more
+        slices than linked sets may differ in. None if slices would hold less than two members or so each.
+        """
+        low, high = 1 << (length - 1), (1 << length) - 1
+        sizes = {*range(low, high, -(-low // 64)), high}
+
+        def crowded(n: int, slices: int) -> bool:
+            d = self.differing(n)
+            if d == 0 or d >= slices:
+                return d > 0
+            ways = math.lgamma(slices + 1) - math.lgamma(d + 1) - math.lgamma(slices - d + 1)
+            return ways + n * math.log(d / slices) > -64 * math.log(2)
+
+        return next((bits for bits in range(length - 1) if not any(crowded(n, 1 << bits) for n in sizes)), None)
+
+    def slices(self, members: np.ndarray, wide: bool) -> tuple[np.ndarray, int]:
+        """Keys of a set's slices, and how many of them it has in common with each set it links with.
+
+        The first slices in hash order suffice for one in common; a wide look takes all. Linked sets
+        are cut alike: as sets of the smaller one's number of binary digits are. Where slices are
+        too small for that, the smallest hashes are the keys.
+        """
+        n, keys, needs = len(members), [], []
+        for length in range((-(-self.percent * n // 100)).bit_length(), n.bit_length() + 1):
+            bits = self.slice_bits(length)
+            if bits is None:
+                keys.append(members[:self.prefix(n, wide)])
+                needs.append(self.least_shared(n, wide))
+                continue
+            of = members >> np.uint64(64 - bits) if bits else np.zeros(n, np.uint64)
+            sums = np.add.reduceat(members, np.concatenate([[0], np.flatnonzero(of[1:] != of[:-1]) + 1]))
+            differing = self.differing(min(n, (1 << length) - 1))
+            keys.append(mix((sums if wide else sums[:differing + 1]) + np.uint64(length)))
+            needs.append(max(1, len(sums) - differing) if wide else 1)
+        return np.unique(np.concatenate(keys)), min(needs)
+
     def reach(self, n):
         """How many of the smallest hashes of a set of n hold one in common with any partner."""
         return n - -(-self.percent * n // 100) + 1
@@ -71,12 +117,12 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[lo:hi])
 
 
-def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
-    """doc_id, text_key, n_shingles, sig (null without words), smallest hashes and how many must be shared.
+def sliced_sets(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
+    """doc_id, text_key, n_shingles, sig (null without words), the keys of the set's slices and how many must be shared.
 
-    A task gives the hashes of equal sets once. Hashes that several sets of one batch have are
+    A task gives the keys of equal sets once. Keys that several sets of one batch have are
     known to be shared: they are only counted (`near`), and one row of the batch tells the other
-    tasks (`told`). So a passage that a large share of all documents has is not sent for each.
+    tasks (`told`). So a slice that a large share of all documents has is not sent for each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -87,17 +133,18 @@ def prefixes(docs: DataFrame, size: int, threshold: Threshold) -> DataFrame:
                 sig = _signature(members) if n else None
                 counts.append(n)
                 sigs.append(sig)
-                needs.append(threshold.least_shared(n, False) if n else 0)
-                lists.append(None if sig is None or sig in seen else members[:threshold.prefix(n, False)])
+                keys, need = threshold.slices(members, wide=False) if n else (None, 0)
+                needs.append(need)
+                lists.append(None if sig in seen else keys)
                 seen.add(sig)
             single, told, near = _split_shared(lists)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(sigs, pa.int64()),
                  _hash_lists(single), _hash_lists(told), pa.array(near, pa.int64()), pa.array(needs, pa.int64())],
-                names=["doc_id", "text_key", "n_shingles", "sig", "hashes", "told", "near", "need"])
+                names=["doc_id", "text_key", "n_shingles", "sig", "slices", "told", "near", "need"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id bigint, text_key bigint, n_shingles bigint, sig bigint, hashes array<bigint>, told array<bigint>, "
+        run, "doc_id bigint, text_key bigint, n_shingles bigint, sig bigint, slices array<bigint>, told array<bigint>, "
              "near bigint, need bigint")
 
 
@@ -129,20 +176,20 @@ def shared_hashes(sets: DataFrame) -> DataFrame:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """sig, text_key, doc_id and copies of the sets that share enough of their smallest hashes.
+    """sig, text_key, doc_id and copies of the sets that have enough slices in common with others.
 
-    Each hash is sent once, to where all sets that have it are compared. Copies of a set in several
-    tasks may count a shared hash twice, which makes candidates but loses none.
+    Each key is sent once, to where all sets that have it are compared. Copies of a set in several
+    tasks may count a shared key twice, which makes candidates but loses none.
     """
     known = (sets.where("sig is not null").groupBy("sig")
              .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("row"), F.first("need").alias("need"),
                   F.max("near").alias("near")))
-    sent = F.concat(F.transform("hashes", lambda h: F.struct(h.alias("hash"), F.col("sig").alias("sig"))),
-                    F.transform("told", lambda h: F.struct(h.alias("hash"), F.lit(None).cast("long").alias("sig"))))
-    same = Window.partitionBy("hash")
+    sent = F.concat(F.transform("slices", lambda k: F.struct(k.alias("key"), F.col("sig").alias("sig"))),
+                    F.transform("told", lambda k: F.struct(k.alias("key"), F.lit(None).cast("long").alias("sig"))))
+    same = Window.partitionBy("key")
     shared = (F.min("sig").over(same) != F.max("sig").over(same)) | (F.count("sig").over(same) < F.count("*").over(same))
     counts = (sets.select(F.inline(sent)).withColumn("shared", shared).where("shared and sig is not null")
-              .groupBy("sig").agg(F.count_distinct("hash").alias("found")))
+              .groupBy("sig").agg(F.count_distinct("key").alias("found")))
     return (known.join(counts, "sig", "left").where("near + coalesce(found, 0) >= need")
             .select("sig", "row.text_key", "row.doc_id", "copies"))
 
@@ -314,24 +361,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     each. `component_id` is the smallest doc_id that links reach. Other columns are ignored.
     """
     threshold = Threshold(percent)
-    sets = stored(prefixes(docs, size, threshold), "shingle-sets")
+    sets = stored(sliced_sets(docs, size, threshold), "shingle-sets")
     wanted = cut_lineage(candidates(sets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = list(_sets(batch.column("text"), size))
+            looks = [threshold.slices(m, wide=True) for m in members]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("sig"), batch.column("copies"), _hash_lists(members),
-                 pa.array([threshold.prefix(len(m), True) for m in members], pa.int32()),
-                 pa.array([threshold.least_shared(len(m), True) for m in members], pa.int64())],
-                names=["sig", "copies", "members", "looked_at", "need"])
+                 _hash_lists([keys for keys, _ in looks]), pa.array([need for _, need in looks], pa.int64())],
+                names=["sig", "copies", "members", "hashes", "need"])
 
     right = small_side(wanted.withColumnRenamed("doc_id", "of"), 40)
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(right, "text_key")
              .where(F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "sig", "copies"))
     members = stored(texts.mapInArrow(
-        run, "sig bigint, copies bigint, members array<bigint>, looked_at int, need bigint"), "family-sets")
-    family = cut_lineage(families(members.select("sig", F.slice("members", 1, F.col("looked_at")).alias("hashes"), "need")))
+        run, "sig bigint, copies bigint, members array<bigint>, hashes array<bigint>, need bigint"), "family-sets")
+    family = cut_lineage(families(members.select("sig", "hashes", "need")))
     members = members.select("sig", "copies", "members").join(small_side(family, 16), "sig")
     found = fitting_blocks(members, percent).groupBy("family", "left_block", "right_block").applyInArrow(
         _join_family(threshold), "sig bigint, root bigint, links bigint")

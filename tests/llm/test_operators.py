@@ -143,6 +143,33 @@ def test_large_families_are_linked_block_by_block(spark, monkeypatch, block_hash
     assert 1 < len({r["component_id"] for r in found.values()}) < len(texts)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_slices(percent):
+    threshold, rng, linked = jaccard_join.Threshold(percent), np.random.default_rng(percent), 0
+    for _ in range(1500):
+        n = int(rng.integers(1, 600))
+        a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        new = rng.integers(0, 1 << 64, rng.integers(0, n * (100 - percent) // percent + 2), np.uint64)
+        b = np.unique(np.concatenate([a[rng.integers(0, n * (100 - percent) // 100 + 1):], new]))
+        if threshold.met(len(np.intersect1d(a, b)), len(a) + len(b)):
+            linked += 1
+            for wide in (False, True):
+                (left, least), (right, most) = threshold.slices(a, wide), threshold.slices(b, wide)
+                assert len(np.intersect1d(left, right)) >= max(least, most)
+    assert linked > 300
+
+
+def test_common_phrases_do_not_make_candidates(spark):
+    """Made-up texts of 80 phrases out of 400: all share phrases with others, but only two are alike."""
+    rng = np.random.default_rng(5)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(5)) for i in range(400)]
+    texts = [" ".join(phrases[i] for i in rng.choice(400, 80, replace=False)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "doc_id bigint, text string")
+    sets = jaccard_join.sliced_sets(docs, 3, jaccard_join.Threshold(90))
+    found = {r["doc_id"] for r in jaccard_join.candidates(sets).collect()}
+    assert {7, 60} <= found and len(found) < 10
+
+
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
@@ -265,8 +292,7 @@ def test_base_scores_equal_plain_counts(docs, empty):
 
 
 def test_every_kind_of_feature_learns_from_a_short_text():
-    import pyarrow as pa
-
+    
     tokens = language_model.Tokens(next(language_model.split_words(pa.array([PROSE]))))
     weights = np.zeros((language_model.KINDS * language_model.BUCKETS + 1, language_model.CLASSES), np.float32)
     language_model.descend(weights, tokens, 1.0)
