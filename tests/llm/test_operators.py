@@ -4,14 +4,17 @@ import collections
 import io
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nestload.llm import (embedding_links, fingerprints, jaccard_join, language, language_model, mixing, packing, quality,
                           url_filter, warc)
+from nestload.llm.textspans import split_words
 
 DOCS = "doc_id bigint, text string, lang string, source string, sig string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -170,6 +173,17 @@ def test_common_phrases_do_not_make_candidates(spark):
     assert {7, 60} <= found and len(found) < 10
 
 
+def test_shingles_of_a_large_column_need_little_memory():
+    texts = pa.array([f"{PROSE} {i} " * 20 for i in range(4000)])       # 9 MB
+    tracemalloc.start()
+    try:
+        total = sum(len(words.shingles(5)[0]) for words in split_words(texts))
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
+    assert total == 4000 * (23 * 20 - 4)
+
+
 def test_one_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
@@ -292,7 +306,8 @@ def test_base_scores_equal_plain_counts(docs, empty):
 
 
 def test_every_kind_of_feature_learns_from_a_short_text():
-    
+    import pyarrow as pa
+
     tokens = language_model.Tokens(next(language_model.split_words(pa.array([PROSE]))))
     weights = np.zeros((language_model.KINDS * language_model.BUCKETS + 1, language_model.CLASSES), np.float32)
     language_model.descend(weights, tokens, 1.0)
